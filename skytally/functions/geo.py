@@ -30,6 +30,13 @@ def bearing(lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng2: Co
     return F.degrees(F.atan2(east, north))
 
 
+def eastward_share(lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng2: ColumnOrName) -> Column:
+    """How much of the way between two points leads east, from -1 to 1; 0 if they are equal or unknown."""
+    lat1, lng1, lat2, lng2 = map(as_column, (lat1, lng1, lat2, lng2))
+    east = wrap_degrees(lng2 - lng1) * F.cos(F.radians(lat1 + lat2) / 2)
+    return F.zeroifnull(F.try_divide(east, F.hypot(east, lat2 - lat1)))
+
+
 def on_globe(lat: ColumnOrName, lng: ColumnOrName) -> Column:
     """True if latitude and longitude lie in their ranges."""
     return as_column(lat).between(-90, 90) & as_column(lng).between(-180, 180)

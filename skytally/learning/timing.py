@@ -12,14 +12,23 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import bearing
-from skytally.functions.text import epoch_time, manufacturer_of, or_missing
+from skytally.functions.geo import eastward_share
+from skytally.functions.text import epoch_time, known, manufacturer_of, or_missing
 from skytally.functions.times import HOUR
 from skytally.learning.holdout import split_flights
-from skytally.plans.flights import LATE_AFTER_SECONDS, ROUTE, located_airports, with_airport_positions
+from skytally.operators.ranking import most_frequent
+from skytally.plans.flights import (
+    DESTINATION,
+    LATE_AFTER_SECONDS,
+    ORIGIN,
+    ROUTE,
+    ROUTE_ENDS,
+    located_airports,
+    with_airport_positions,
+)
 from skytally.sources.folders import child, output_folder
 from skytally.sources.metrics import report_metrics
-from skytally.sources.tables import materialize
+from skytally.sources.tables import materialize, write_table
 
 # Taxiing, climbing and approaching take about as long as cruising this far.
 _OVERHEAD_KM = 300.0
@@ -73,7 +82,6 @@ def _duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     km = F.col("direct_km")
     in_cruise = km / (km + _OVERHEAD_KM)
-    eastward = F.sin(F.radians(bearing("origin_lat", "origin_lng", "destination_lat", "destination_lng")))
     traits = {"airline": F.col("airline"), "model": F.col("model"), "manufacturer": manufacturer_of("model")}
     return with_airport_positions(flights, located_airports(spark, data_dir)).select(
         "flight_id",
@@ -83,7 +91,7 @@ def _duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.log("actual_seconds").alias("label"),
         F.log1p(km / _OVERHEAD_KM).alias("log_distance"),
         in_cruise.alias("in_cruise"),
-        (eastward * in_cruise).alias("tail_wind"),
+        (eastward_share(*ROUTE_ENDS) * in_cruise).alias("tail_wind"),
         F.array(*(F.concat(F.lit(f"{kind}="), value) for kind, value in traits.items())).alias("traits"),
     )
 
@@ -103,21 +111,14 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, output_dir: str | N
     """For each of the last day's flights, the probability at take-off that it arrives over 15 minutes late.
 
     A logistic regression on how far the departure delay is from that limit, measured against how much a
-    flight of that length can still gain or lose. The baselines are the training share of late flights and
-    the rule that a late departure means a late arrival; the rule also answers until both outcomes were seen.
+    flight of that length can still gain or lose, and on whether the route runs with the prevailing west wind.
+    The baselines are the training share of late flights and the rule that a late departure means a late
+    arrival; the rule also answers until both outcomes have been seen.
     """
     folder = output_folder(spark, output_dir, "late_arrival")
-    due_out, due_in, went_out, came_in = (
-        epoch_time(f"time_details.{kind}.{end}") for kind in ("scheduled", "real") for end in ("departure", "arrival")
-    )
-    flights = split_flights(
-        spark,
-        data_dir,
-        excess_delay=went_out - due_out - LATE_AFTER_SECONDS,
-        scheduled_seconds=due_in - due_out,
-        arrived_late=came_in - due_in > LATE_AFTER_SECONDS,
-    )
-    flights = materialize(flights.dropna(subset=["excess_delay", "scheduled_seconds"])).withColumns(
+    flights = materialize(_departed_flights(spark, data_dir))
+    airports = write_table(_airports_from_trails(flights.where(~F.col("is_test"))), child(folder, "model", "airports"))
+    flights = with_airport_positions(flights, airports, "left").withColumns(
         {"label": F.col("arrived_late").cast("double"), "features": _lateness_features()}
     )
     training = flights.where(~F.col("is_test") & F.col("label").isNotNull())
@@ -127,8 +128,8 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, output_dir: str | N
     left_late = (F.col("excess_delay") > 0).cast("double")
     if training_flights and 0 < late_share < 1:
         learner = LogisticRegression(regParam=1 / training_flights, tol=1e-5)
-        learner.fit(training).write().overwrite().save(child(folder, "model"))
-        scored = LogisticRegressionModel.load(child(folder, "model")).transform(test)
+        learner.fit(training).write().overwrite().save(child(folder, "model", "regression"))
+        scored = LogisticRegressionModel.load(child(folder, "model", "regression")).transform(test)
         scored = scored.withColumn("late_probability", vector_to_array(F.col("probability"))[1])
     else:
         scored = test.withColumn("late_probability", left_late)
@@ -146,8 +147,36 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored.select("flight_id", "arrived_late", "late_probability")
 
 
+def _departed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    def trail_end(code: str, index: int) -> Column:
+        position = (F.round(F.try_element_at(f"trail.{name}", F.lit(index)), 1).alias(name) for name in ("lat", "lng"))
+        return F.struct(known(code).alias("airport_iata"), *position)
+
+    due_out, due_in, went_out, came_in = (
+        epoch_time(f"time_details.{kind}.{end}") for kind in ("scheduled", "real") for end in ("departure", "arrival")
+    )
+    flights = split_flights(
+        spark,
+        data_dir,
+        *ROUTE,
+        excess_delay=went_out - due_out - LATE_AFTER_SECONDS,
+        scheduled_seconds=due_in - due_out,
+        arrived_late=came_in - due_in > LATE_AFTER_SECONDS,
+        trail_ends=F.array(trail_end(ORIGIN, -1), F.when(came_in.isNotNull(), trail_end(DESTINATION, 1))),
+    )
+    return flights.dropna(subset=["excess_delay", "scheduled_seconds"])
+
+
+def _airports_from_trails(flights: DataFrame) -> DataFrame:
+    """Each airport's position, taken to be where most of its trails start or end; listed or not."""
+    sightings = flights.select(F.inline("trail_ends")).dropna().groupBy("airport_iata", "lat", "lng").count()
+    position = most_frequent(F.struct("lat", "lng"), "count").alias("position")
+    return sightings.groupBy("airport_iata").agg(position).select("airport_iata", "position.*")
+
+
 def _lateness_features() -> Column:
     """Bounded features, so that a garbled time cannot dominate the fit."""
     hours = F.least(F.greatest(F.col("scheduled_seconds") / HOUR, F.lit(0.5)), F.lit(24.0))
     excess = F.col("excess_delay") / LATE_AFTER_SECONDS / F.sqrt(hours)
-    return array_to_vector(F.array(F.tanh(excess), F.tanh(excess / 4), F.log(hours)))
+    tail_wind = eastward_share(*ROUTE_ENDS) * F.sqrt(hours)
+    return array_to_vector(F.array(F.tanh(excess), F.tanh(excess / 4), F.log(hours), tail_wind))

@@ -2,8 +2,10 @@
 
 import logging
 import posixpath
+from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,9 @@ from pyspark.sql.types import StructType
 from skytally.functions.times import utc_day
 from skytally.plans.days import day_fingerprints
 from skytally.plans.reports import REPORTS, archived_flights
+from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, find, output_folder, touch
-from skytally.sources.tables import read_parts, replace_partitions
+from skytally.sources.tables import materialize, read_parts, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +35,28 @@ def backfill_daily_reports(
     root = output_folder(spark, output_dir, "daily_reports")
     flights = archived_flights(spark, data_dir)
     fingerprints = day_fingerprints(flights, "captured_at")
-    complete = {posixpath.basename(mark) for mark in find(spark, root, "_complete/*")}
-    pending = [day for day, fingerprint in fingerprints.items() if fingerprint not in complete]
+    folders = {day: child(root, f"report_day={day}") for day in fingerprints}
+    marks = {posixpath.basename(mark) for mark in find(spark, root, "report_day=*/_complete_*")}
+    pending = [day for day, fingerprint in fingerprints.items() if f"_complete_{fingerprint}" not in marks]
     log.info("%d of %d days need their reports", len(pending), len(fingerprints))
 
-    for start in range(0, len(pending), days_per_pass):
-        days = pending[start : start + days_per_pass]
-        _store_reports(flights, days, root)
-        for day in days:
-            touch(spark, child(root, "_complete", fingerprints[day]))
-        log.info("Stored the reports of %s to %s", days[0], days[-1])
+    def store(lines: DataFrame, day: date) -> None:
+        write_table(lines.where(F.col("report_day") == day).drop("report_day"), folders[day], ["job"])
+        touch(spark, child(folders[day], f"_complete_{fingerprints[day]}"))
+        log.info("Stored the reports of %s", day)
 
-    folders = [child(root, f"report_day={day}") for day in fingerprints]
-    return read_parts(spark, root, folders, StructType.fromDDL(_LINES))
+    for days in batched(pending, days_per_pass):
+        map_concurrently(spark, partial(store, materialize(daily_report_lines(flights, days))), days)
+    return read_parts(spark, root, list(folders.values()), StructType.fromDDL(_LINES))
 
 
-def _store_reports(flights: DataFrame, days: list[date], root: str) -> None:
-    since, until = (F.lit(day).cast("timestamp_ntz") for day in (days[0], days[-1] + timedelta(days=1)))
+def daily_report_lines(flights: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows of all ten reports for each of the given days of capture."""
+    since, until = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + timedelta(days=1)))
     chosen = (
         flights.where((F.col("captured_at") >= since) & (F.col("captured_at") < until))
         .withColumn("report_day", utc_day("captured_at"))
-        .where(F.col("report_day").isin(days))
+        .where(F.col("report_day").isin(*days))
     )
     by = ["report_day"]
-    lines = (report.as_lines(report.answer(chosen, by), by) for report in REPORTS)
-    replace_partitions(reduce(DataFrame.unionByName, lines), root, ["report_day", "job"])
+    return reduce(DataFrame.unionByName, (report.as_lines(report.answer(chosen, by), by) for report in REPORTS))

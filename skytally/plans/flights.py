@@ -13,6 +13,7 @@ from skytally.sources.tables import read_table
 ORIGIN = "origin_airport_iata"
 DESTINATION = "destination_airport_iata"
 ROUTE = [ORIGIN, DESTINATION]
+ROUTE_ENDS = ("origin_lat", "origin_lng", "destination_lat", "destination_lng")
 
 # A flight is late if it arrives more than this many seconds behind its schedule.
 LATE_AFTER_SECONDS = 900
@@ -59,6 +60,4 @@ def with_airport_positions(rows: DataFrame, airports: DataFrame, how: str = "inn
     for end, code in (("origin", ORIGIN), ("destination", DESTINATION)):
         positions = airports.select("airport_iata", "lat", "lng").toDF(code, f"{end}_lat", f"{end}_lng")
         rows = rows.join(positions, code, how)
-    return rows.withColumn(
-        "direct_km", great_circle_km("origin_lat", "origin_lng", "destination_lat", "destination_lng")
-    )
+    return rows.withColumn("direct_km", great_circle_km(*ROUTE_ENDS))

@@ -24,7 +24,7 @@ _EXPORTED_TEXT = (
 def land_records(records: DataFrame, landing_dir: str) -> None:
     """Write raw records as JSON lines without their null fields, in one folder per day of storing."""
     by_day = records.withColumn("stored_day", utc_day("stored_at")).write.partitionBy("stored_day")
-    by_day.json(landing_dir, mode="overwrite", ignoreNullFields=True)
+    by_day.option("partitionOverwriteMode", "static").json(landing_dir, mode="overwrite", ignoreNullFields=True)
 
 
 def load_records(spark: SparkSession, landing_dir: str, table_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Jobs on the current snapshot: the whole run from live list to reports, and what changed since the last."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from skytally.operators.ranking import first_per_key
 from skytally.plans.extraction import extract_live_flights
 from skytally.plans.flights import latest_flights
 from skytally.plans.reports import REPORTS, Report
+from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, output_folder
 from skytally.sources.tables import read_table
 
@@ -34,10 +33,7 @@ def snapshot_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None
         log.info("Published %s to %s", report.answer.__name__, child(output_dir, report.folder))
         return report.as_lines(published)
 
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        # Each thread gets its own copy of the caller's job group and scheduler pool.
-        runs = [pool.submit(inheritable_thread_target(spark)(publish), report) for report in REPORTS]
-        lines = [run.result() for run in runs]
+    lines = map_concurrently(spark, publish, REPORTS)
     log.info("Snapshot run finished")
     return reduce(DataFrame.unionByName, lines)
 

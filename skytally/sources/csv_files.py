@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -21,7 +22,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV folder at ``path``, leaving no file of an earlier run in it."""
-    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

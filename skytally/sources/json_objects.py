@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -20,9 +20,9 @@ def with_json_object(rows: DataFrame, text_column: str, schema: StructType, name
     element comes out second, and last, only if the text is one complete object.
     """
     text = F.col(text_column)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    item = StructType([*schema.fields, StructField("_seal", LongType())])
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    item = StructType([*schema.fields, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("unreadable", StringType())])
     parsed = F.when(text.rlike(_OPENS_AN_OBJECT), F.from_json(sealed, envelope, _STANDARD_JSON))
 

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import itertools
 import json
 import math
 from datetime import UTC, datetime, timedelta
@@ -139,3 +140,19 @@ def _is_close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=5e-8, abs_tol=1e-9)
     return got == wanted
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_at_call(monkeypatch, module, name, *numbers):
+    """Make the calls of a function with these numbers, counted from 1, fail before they have any effect."""
+    original, calls = getattr(module, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) in numbers:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, failing)

@@ -18,3 +18,8 @@ def test_job_returns_what_its_sql_states(spark, request, name, tables):
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_give_every_job_something_to_find(awkward, name):
     assert sql_table(awkward, statement_of(JOBS[name])).num_rows > 0
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty, name):
+    assert JOBS[name](spark, empty).collect() == []
