@@ -1,16 +1,19 @@
 """Every job by name. A job takes a session and the folder of the input tables, and returns a DataFrame."""
 
-from skytally.learning import imputation, paths, profiles, timing
+from skytally.learning import arrivals, imputation, paths, profiles, timing
 from skytally.plans import (
     airlines,
     airports,
     backfill,
     cleaning,
     current_flights,
+    directories,
     estimates,
     extraction,
     interchange,
+    monitoring,
     network,
+    operations,
     positions,
     quality,
     questions,
@@ -78,6 +81,16 @@ _JOBS = (
     positions.reports_with_known_details,
     positions.traffic_density_grid,
     positions.close_encounters,
+    monitoring.detail_call_health,
+    monitoring.feed_delay_profile,
+    monitoring.coverage_gaps,
+    monitoring.missed_flights,
+    directories.aircraft_registry,
+    directories.complete_airport_directory,
+    operations.flight_diversions,
+    operations.delay_propagation,
+    operations.airport_connections,
+    operations.route_competition,
     records.stream_clean_records,
     records.stream_enrich_flights,
     flights.stream_active_flights_by_airline,
@@ -97,6 +110,7 @@ _JOBS = (
     estimates.approx_frequent_routes,
     timing.predict_flight_duration,
     timing.predict_late_arrival,
+    arrivals.predict_arrival_time,
     imputation.predict_destination,
     imputation.infer_missing_manufacturer,
     profiles.cluster_flight_profiles,

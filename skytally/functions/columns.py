@@ -19,6 +19,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda both, condition: both & condition, conditions, F.lit(True))
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value limited to a range; null gives its lower end."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row however often ``use`` mentions it.
 

@@ -7,6 +7,8 @@ from skytally.functions.columns import ColumnOrName, as_column
 
 # Mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0
+# A knot is one nautical mile per hour.
+KM_PER_NAUTICAL_MILE = 1.852
 
 
 def great_circle_km(lat1: ColumnOrName, lng1: ColumnOrName, lat2: ColumnOrName, lng2: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ ON_THE_GROUND = "1"
 
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_AIRPORT_CODE = r"\A *+[A-Za-z0-9]{3} *+\z"
 _EPOCH_SECONDS = r"\A *+[0-9]{10} *+\z"
 
 
@@ -42,6 +43,12 @@ def continent_of(timezone_name: ColumnOrName) -> Column:
     return F.substring_index(timezone_name, "/", 1)
 
 
+def airport_code(text: ColumnOrName) -> Column:
+    """An airport code in capitals and without padding; null unless the text is three letters or digits."""
+    text = as_column(text)
+    return F.when(text.rlike(_AIRPORT_CODE), F.upper(F.trim(text)))
+
+
 def manufacturer_of(model: ColumnOrName) -> Column:
     """The first word of an aircraft model."""
     return F.substring_index(model, " ", 1)

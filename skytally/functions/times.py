@@ -7,6 +7,7 @@ from skytally.functions.columns import ColumnOrName, as_column
 
 MINUTE = 60
 HOUR = 3600
+DAY = 86_400
 
 
 def to_epoch(timestamp: ColumnOrName) -> Column:

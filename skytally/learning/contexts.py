@@ -12,18 +12,19 @@ from skytally.operators.ranking import most_frequent
 # Named groupings, each a list of features. The empty list is the group of all rows.
 Contexts = Mapping[str, Sequence[ColumnOrName]]
 
-GROUP = ["context", "group"]
-
 
 def in_contexts(rows: DataFrame, contexts: Contexts, *columns: ColumnOrName) -> DataFrame:
-    """The columns once per ``context`` in which the row has every feature, with a hash of them as ``group``."""
+    """The columns once per context in which the row has every feature.
+
+    ``context`` is the context's place in the mapping, and ``group`` a hash of its name and the features.
+    """
 
-    def membership(name: str, features: Sequence[ColumnOrName]) -> Column:
-        is_complete = all_of(as_column(feature).isNotNull() for feature in features)
-        group = F.when(is_complete, F.xxhash64(F.lit(name), *features))
-        return F.struct(F.lit(name).alias("context"), group.alias("group"))
+    def membership(place: int, name: str) -> Column:
+        is_complete = all_of(as_column(feature).isNotNull() for feature in contexts[name])
+        group = F.when(is_complete, F.xxhash64(F.lit(name), *contexts[name]))
+        return F.struct(F.lit(place).alias("context"), group.alias("group"))
 
-    memberships = F.array(*(membership(name, features) for name, features in contexts.items()))
+    memberships = F.array(*(membership(place, name) for place, name in enumerate(contexts)))
     return rows.select(*columns, F.inline(memberships)).where(F.col("group").isNotNull())
 
 
@@ -36,9 +37,9 @@ def learn_votes(training: DataFrame, contexts: Contexts, label: str) -> DataFram
     errors, cases = F.sum("count") - F.max("count"), F.sum("count")
     return (
         in_contexts(training.where(F.col(label).isNotNull()), contexts, label)
-        .groupBy(*GROUP, label)
+        .groupBy("group", label)
         .count()
-        .groupBy(*GROUP)
+        .groupBy("group")
         .agg(most_frequent(label, "count").alias("vote"), F.log((cases + 1) / (errors + 1)).alias("strength"))
     )
 
@@ -48,8 +49,9 @@ def count_votes(rows: DataFrame, votes: DataFrame, contexts: Contexts, baseline:
 
     ``baseline`` names contexts. The column of that name holds the vote of the first of them that has one.
     """
-    cast = join_lookup(in_contexts(rows, contexts, "flight_id"), votes, GROUP)
-    precedence = F.nullif(F.array_position(F.lit(list(baseline)), F.col("context")), F.lit(0))
+    cast = join_lookup(in_contexts(rows, contexts, "flight_id"), votes, ["group"])
+    places = F.lit([list(contexts).index(name) for name in baseline])
+    precedence = F.nullif(F.array_position(places, F.col("context")), F.lit(0))
     # Summing decimals makes a tie a tie in whatever order the votes arrive.
     tallies = cast.groupBy("flight_id", "vote").agg(
         F.sum(F.col("strength").cast("decimal(8, 5)")).alias("strength"), F.min(precedence).alias("precedence")

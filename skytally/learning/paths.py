@@ -6,15 +6,15 @@ the median over the points ignores bad fixes and can be taken before the flight
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import clamp
 from skytally.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
 from skytally.functions.text import epoch_time, known
 from skytally.functions.trails import array_median, cruise, is_on_globe, trail_points
-from skytally.learning.contexts import GROUP, Contexts, in_contexts
+from skytally.learning.contexts import Contexts, in_contexts
 from skytally.operators.graphs import connected_components
 from skytally.operators.joins import join_lookup
 from skytally.operators.ranking import first_per_key
@@ -36,6 +36,9 @@ _TERMINAL_SHARE = 0.1
 _MIN_LANE_KM = 3.0
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# The parts of a trajectory: each one's measure, and the least spread of it that is taken to be normal.
+_PARTS = {"path": ("bulge_share", 0.04), "altitude": ("cruise_alt", 2000.0), "speed": ("cruise_spd", 20.0)}
+_BINS_PER_SPREAD = 20
 
 
 def with_bulges(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def with_bulges(flights: DataFrame, airports: DataFrame) -> DataFrame:
         return F.greatest(to_nearer_end, F.abs(place["across"])) >= _TERMINAL_SHARE
 
     def bulge(place: Column) -> Column:
-        progress = F.least(F.greatest(place["along"], F.lit(_TERMINAL_SHARE)), F.lit(1 - _TERMINAL_SHARE))
+        progress = clamp(place["along"], _TERMINAL_SHARE, 1 - _TERMINAL_SHARE)
         side = F.when(place["across"] < 0, -1).otherwise(1)
         offset = side * F.hypot(place["across"], place["along"] - progress) * direct
         return F.struct(progress.alias("progress"), (offset / F.sin(progress * math.pi)).alias("km"))
@@ -181,37 +184,48 @@ def unusual_trajectories(
             F.col("cruise.spd").alias("cruise_spd"),
         )
     )
-    same_aircraft = {"route_model": [*ROUTE, "aircraft_model"], "model": ["aircraft_model"], "route": ROUTE}
-    # Per part: its measure, its peer groups from narrow to wide, and the least spread taken to be normal.
-    parts = {
-        "path": ("bulge_share", {"route": ROUTE, "all": []}, 0.04),
-        "altitude": ("cruise_alt", same_aircraft, 2000.0),
-        "speed": ("cruise_spd", same_aircraft, 20.0),
-    }
-    scores = reduce(
-        DataFrame.unionByName,
-        (_robust_scores(measured, *spec, min_peers).withColumn("part", F.lit(part)) for part, spec in parts.items()),
+    measures = (
+        F.struct(F.lit(part).alias("part"), (F.col(measure) / least_spread).alias("value"))
+        for part, (measure, least_spread) in _PARTS.items()
     )
-    per_flight = scores.groupBy("flight_id").agg(
-        *(F.max(F.when(F.col("part") == part, F.col("score"))).alias(f"{part}_score") for part in parts),
-        F.max("score").alias("score"),
-        F.max(F.struct("score", "part"))["part"].alias("reason"),
+    parts = measured.select("flight_id", *ROUTE, "aircraft_model", F.inline(F.array(*measures)))
+    # The model decides how high and how fast a flight cruises, but not which path it takes.
+    is_path = F.col("part") == "path"
+    model = F.when(~is_path, F.col("aircraft_model"))
+    peers = {
+        "route_model": ["part", *ROUTE, model],
+        "model": ["part", model],
+        "route": ["part", *ROUTE],
+        "all": [F.when(is_path, F.col("part"))],
+    }
+    scores = _robust_scores(parts.where(F.col("value").isNotNull()), peers, min_peers)
+    narrowest = (F.min_by("score", F.when(F.col("part") == part, F.col("context"))) for part in _PARTS)
+    per_flight = scores.groupBy("flight_id").agg(*narrowest).toDF("flight_id", *(f"{part}_score" for part in _PARTS))
+    reasons = (F.when(F.col(f"{part}_score") == F.col("score"), part) for part in _PARTS)
+    return (
+        measured.join(per_flight, "flight_id", "left")
+        .withColumn("score", F.greatest(*per_flight.columns[1:]))
+        .withColumns({"reason": F.coalesce(*reasons), "is_unusual": F.zeroifnull("score") > threshold})
     )
-    is_unusual = F.coalesce(F.col("score") > threshold, F.lit(False))
-    return measured.join(per_flight, "flight_id", "left").withColumn("is_unusual", is_unusual)
 
 
-def _robust_scores(
-    flights: DataFrame, measure: str, contexts: Contexts, least_spread: float, min_peers: int
-) -> DataFrame:
-    """``flight_id`` and ``score``: the measure against the first context in which the flight has enough peers."""
-    members = in_contexts(flights.where(F.col(measure).isNotNull()), contexts, "flight_id", measure)
+def _robust_scores(parts: DataFrame, peers: Contexts, min_peers: int) -> DataFrame:
+    """The ``score`` of each flight's ``part`` in every ``context`` that has enough peers.
+
+    The quartiles are read from a histogram of ``value``. Unlike a quantile sketch, that costs little for the
+    many small groups and does not depend on the order of the rows.
+    """
+    members = in_contexts(parts, peers, "flight_id", "part", "value")
+    group = Window.partitionBy("group")
+    lower, median, upper = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
     norms = (
-        members.groupBy(*GROUP)
-        .agg(F.count("*").alias("peers"), F.percentile_approx(measure, [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+        members.groupBy("group", (F.rint(F.col("value") * _BINS_PER_SPREAD) / _BINS_PER_SPREAD).alias("value"))
+        .count()
+        .withColumn("peers", F.sum("count").over(group))
         .where(F.col("peers") >= min_peers)
+        .withColumn("share", F.sum("count").over(group.orderBy("value")) / F.col("peers"))
+        .groupBy("group")
+        .agg(median.alias("median"), F.greatest((upper - lower) / _NORMAL_IQR, F.lit(1.0)).alias("spread"))
     )
-    lower, median, upper = (F.col("quartiles")[i] for i in range(3))
-    score = F.abs(F.col(measure) - median) / F.greatest((upper - lower) / _NORMAL_IQR, F.lit(least_spread))
-    width = F.array_position(F.lit(list(contexts)), F.col("context"))
-    return join_lookup(members, norms, GROUP).groupBy("flight_id").agg(F.min_by(score, width).alias("score"))
+    score = F.abs(F.col("value") - F.col("median")) / F.col("spread")
+    return join_lookup(members, norms, ["group"]).select("flight_id", "part", "context", score.alias("score"))

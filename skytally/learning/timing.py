@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import clamp
 from skytally.functions.geo import eastward_share
 from skytally.functions.text import epoch_time, known, manufacturer_of, or_missing
 from skytally.functions.times import HOUR
@@ -176,7 +177,7 @@ def _airports_from_trails(flights: DataFrame) -> DataFrame:
 
 def _lateness_features() -> Column:
     """Bounded features, so that a garbled time cannot dominate the fit."""
-    hours = F.least(F.greatest(F.col("scheduled_seconds") / HOUR, F.lit(0.5)), F.lit(24.0))
+    hours = clamp(F.col("scheduled_seconds") / HOUR, 0.5, 24.0)
     excess = F.col("excess_delay") / LATE_AFTER_SECONDS / F.sqrt(hours)
     tail_wind = eastward_share(*ROUTE_ENDS) * F.sqrt(hours)
     return array_to_vector(F.array(F.tanh(excess), F.tanh(excess / 4), F.log(hours), tail_wind))

@@ -1,6 +1,6 @@
 """Community detection by modularity, on undirected graphs given as weighted edges in both directions."""
 
-from itertools import count
+from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,25 +10,26 @@ from skytally.operators.ranking import first_per_key
 from skytally.sources.tables import materialize
 
 _STEPS_PER_PHASE = 6
+# A smaller gain in modularity can come from the order of a floating-point sum alone.
+_NOISE = 1e-12
 
 
 def find_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
     """``node``, its ``degree`` and its ``community``, named after the smallest member and always connected.
 
     A parallel form of the Louvain method: single nodes move to the neighbouring community that raises
-    modularity most, then whole communities do, until one such cycle gains less than ``min_gain``. Every
+    modularity most, then whole communities do, in turns until the latter gains less than ``min_gain``. Every
     choice is decided by whole-number weights and hashes, so the result does not depend on partitioning.
     """
     degrees = graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     total_weight = graph.edges.agg(F.sum("weight")).first()[0] or 1
     best, best_score = degrees.withColumn("community", F.col("node")), -1.0
-    for cycle in count():
-        members = _move_nodes(graph, best, total_weight, cycle)
-        members = _merge_communities(graph, members, total_weight, cycle)
+    for phase, improve in enumerate(cycle([_move_nodes, _merge_communities])):
+        members = improve(graph, best, total_weight, phase)
         gain = modularity(graph, members) - best_score
-        if gain > 0:
+        if gain > _NOISE:
             best, best_score = members, best_score + gain
-        if gain < min_gain:
+        if improve is _merge_communities and gain < min_gain:
             break
     inside = _with_end_communities(graph, best).where(F.col("src_community") == F.col("dst_community"))
     parts = best.join(connected_components(inside), "node", "left")
@@ -47,7 +48,7 @@ def modularity(graph: Graph, members: DataFrame) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, cycle: int) -> DataFrame:
+def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int) -> DataFrame:
     """Move nodes greedily. A changing quarter of them sits each step out, or pairs would swap for ever."""
     community_degree = F.sum("degree").over(Window.partitionBy("community"))
     ties = [
@@ -62,7 +63,7 @@ def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, cycle: int)
     may_move = F.pmod(F.xxhash64("node", "step"), F.lit(4)) != 0
     preference = [~(is_own | may_move), expected - F.col("weight"), ~is_own, F.col("community")]
 
-    members = members.withColumn("step", F.lit(cycle * _STEPS_PER_PHASE))
+    members = members.withColumn("step", F.lit(phase * _STEPS_PER_PHASE))
     for _ in range(_STEPS_PER_PHASE):
         heard = graph.spread(members.withColumn("community_degree", community_degree))
         options = heard.groupBy("node", "community").agg(*ties).withColumn("degree", degree)
@@ -70,7 +71,7 @@ def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, cycle: int)
     return materialize(members.drop("step"))
 
 
-def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, cycle: int) -> DataFrame:
+def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phase: int) -> DataFrame:
     """Move whole communities, as the nodes of the graph that they form."""
     between = (
         _with_end_communities(graph, members)
@@ -79,7 +80,7 @@ def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, cycl
         .agg(F.sum("weight").alias("weight"))
     )
     alone = members.groupBy("community").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("community"))
-    moves = _move_nodes(Graph(between), alone, total_weight, cycle).select(
+    moves = _move_nodes(Graph(between), alone, total_weight, phase).select(
         F.col("node").alias("community"), F.col("community").alias("joins")
     )
     return members.join(moves, "community", "left").select(

@@ -18,14 +18,17 @@ _STEPS_PER_PASS = 8
 
 
 class Graph:
-    """Stored edges without loops, along which the nodes pass their states."""
+    """Stored edges, distinct and without loops, along which the nodes pass their states."""
 
     def __init__(self, edges: DataFrame):
-        self.edges = materialize(edges)
-        self.is_small = self.edges.count() <= SMALL_GRAPH_EDGES
-        ends = self.edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-        loops = ends.withColumn("dst", F.col("src"))
-        self._links = materialize(self.edges.unionByName(loops, allowMissingColumns=True))
+        # Every edge is stored together with a loop, without values, at each of its ends.
+        with_loops = edges.withColumn("_loop", F.explode(F.array(F.lit(None), "src", "dst")))
+        ends = (F.coalesce("_loop", end).alias(end) for end in ("src", "dst"))
+        values = (F.when(F.isnull("_loop"), F.col(name)).alias(name) for name in edges.drop("src", "dst").columns)
+        self._links = materialize(with_loops.select(*ends, *values).distinct())
+        edges = self._links.where(~is_own_state())
+        self.is_small = edges.count() <= SMALL_GRAPH_EDGES
+        self.edges = edges.coalesce(1) if self.is_small else edges
 
     def nodes(self) -> DataFrame:
         """Every ``node`` at either end of an edge."""

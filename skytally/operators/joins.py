@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.times import HOUR
+from skytally.functions.times import HOUR, floor_to
 from skytally.operators.sequences import with_previous
 from skytally.sources.tables import materialize
 
@@ -48,13 +48,13 @@ def join_as_of(events: DataFrame, versions: DataFrame, key: str, at: str, since:
         width = F.ceil((last - first) * _VERSIONS_PER_SLOT / count)
         return F.coalesce(F.floor((F.least(time, last) - first) / width), F.lit(0))
 
-    newest_first = versions.withColumn("_age", -F.col(since))
+    newest_first = versions.withColumns({"_age": -F.col(since), "_hour": floor_to(-F.col(since), HOUR)})
     periods = (
-        with_previous(newest_first, [key], ["_age"], F.floor(F.col("_age") / HOUR), [since])
+        with_previous(newest_first, [key], ["_age"], "_hour", [since])
         .withColumn("_until", F.col("previous")[since])
         .join(long_histories, key, "left")
         .withColumn("_version_slot", F.explode(F.sequence(slot(F.col(since)), slot(F.col("_until")))))
-        .drop("_age", "previous", "_history")
+        .drop("_age", "_hour", "previous", "_history")
         .withColumnRenamed(key, "_version_key")
     )
     is_valid = (

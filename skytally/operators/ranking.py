@@ -20,6 +20,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def newest_numbers(rows: DataFrame, keys: Sequence[str], serial: str) -> DataFrame:
+    """Each key's row with the greatest ``serial``, where rows with the same serial are known to be equal.
+
+    Meant for rows that hold only numbers beside their keys: Spark then picks them in a hash table, without
+    the two sorts of :func:`first_per_key`.
+    """
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.max_by(name, serial).alias(name) for name in others))
+
+
 def drop_copies(rows: DataFrame, *identity: str) -> DataFrame:
     """One row per identity, where rows with the same identity are known to be equal."""
     return first_per_key(rows, identity, identity)

@@ -1,7 +1,7 @@
 """Order-dependent work on a key's rows without bringing the whole key to one task.
 
 A plain window sorts all rows of a key in one task. Here the order is cut into blocks, such as hours. Each
-block is sorted on its own, and only one row per block is used to connect it to the blocks before it.
+block is sorted on its own, and only its first and last rows are used to connect it to the other blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,33 +9,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.ranking import first_per_key
-
 # Values that differ by more than about one part in this many fall in different blocks.
 _BLOCKS_PER_LOG_UNIT = 1000
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: str,
+    columns: Sequence[str],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first row.
 
-    ``order`` must be unique within a key, and ``block`` must never decrease along it.
+    ``order`` must be unique within a key, and the column ``block`` must never decrease along it. With ``keep``,
+    a condition that may use ``previous``, other rows are dropped, most of them before the blocks are connected.
     """
-    rows = rows.withColumn("_block", block)
-    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
-    handed_on = (
-        first_per_key(rows, [*keys, "_block"], [F.desc(name) for name in order])
-        .withColumns({"_block": next_block, "_handed_on": F.lit(True)})
-        .where(F.col("_block").isNotNull())
-    )
-    previous = F.lag(F.struct(*columns)).over(Window.partitionBy(*keys, "_block").orderBy(*order))
+    keep = F.lit(True) if keep is None else keep
+    in_block = Window.partitionBy(*keys, block).orderBy(*order)
+    preceding = F.lag(F.struct(*columns))
+    # The first and last rows of a key's blocks share the null value, and so meet in the second window.
+    inside = F.when(F.isnotnull("previous"), F.col("_next_block"))
+    across_blocks = Window.partitionBy(*keys, "_inside").orderBy(*order)
     return (
-        rows.withColumn("_handed_on", F.lit(False))
-        .unionByName(handed_on)
-        .withColumn("previous", previous)
-        .where(~F.col("_handed_on"))
-        .drop("_block", "_handed_on")
+        rows.withColumns({"previous": preceding.over(in_block), "_next_block": F.lead(block).over(in_block)})
+        .withColumn("_inside", inside)
+        .where(F.isnull("_inside") | keep)
+        .withColumn("previous", F.coalesce("previous", preceding.over(across_blocks)))
+        .where(keep)
+        .drop("_next_block", "_inside")
     )
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.text import continent_of, epoch_time, is_active, is_known, known, manufacturer_of
-from skytally.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch, utc_day
+from skytally.functions.times import HOUR, floor_to, from_epoch, to_epoch, utc_day
 from skytally.operators.ranking import most_frequent, with_rank
-from skytally.operators.sequences import exact_percentiles, with_previous
-from skytally.plans.flights import DESTINATION, LATE_AFTER_SECONDS, ORIGIN, latest_flights
+from skytally.operators.sequences import exact_percentiles
+from skytally.plans.flights import DESTINATION, LATE_AFTER_SECONDS, ORIGIN, chained_flights, latest_flights
 from skytally.sources.tables import read_table
 
 
@@ -100,23 +100,7 @@ def airline_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with its aircraft's previous one: the time on the ground and whether the airports agree."""
-    flights = latest_flights(
-        spark,
-        data_dir,
-        "registration",
-        origin=known(ORIGIN),
-        destination=known(DESTINATION),
-        departure=epoch_time("time_details.real.departure"),
-        arrival=epoch_time("time_details.real.arrival"),
-    )
-    chained = with_previous(
-        flights.where(is_known("registration") & F.col("departure").isNotNull()),
-        keys=["registration"],
-        order=["departure", "flight_id"],
-        block=floor_to("departure", MINUTE),
-        columns=["flight_id", "arrival", "destination"],
-    )
-    return chained.where(F.col("previous").isNotNull()).select(
+    return chained_flights(spark, data_dir).select(
         "flight_id",
         "registration",
         F.col("previous.flight_id").alias("previous_flight_id"),

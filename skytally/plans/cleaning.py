@@ -9,7 +9,7 @@ from skytally.operators.nested import cast_leaves, flatten_structs
 from skytally.operators.ranking import drop_copies
 from skytally.sources.folders import output_folder
 from skytally.sources.schemas import TRAIL_POINT
-from skytally.sources.tables import read_table, write_table
+from skytally.sources.tables import read_table, spread_out, write_table
 
 # Sections of a record that describe the aircraft rather than the flight; cleaning drops them.
 AIRCRAFT_SECTIONS = ("aircraft_history", "aircraft_images")
@@ -44,7 +44,7 @@ def clean_flight_records(
 
     Pass ``null_text="None"`` for consumers that tell a null apart from the source's own 'N/A'.
     """
-    flights = clean_flights(read_table(spark, data_dir, "flight_records"), null_text)
+    flights = clean_flights(spread_out(read_table(spark, data_dir, "flight_records")), null_text)
     return write_table(flights, output_folder(spark, output_dir, "clean_flights"))
 
 

@@ -46,7 +46,7 @@ def merge_day(table: MergedTable, batch: str, updates: DataFrame) -> None:
     is_outdated = F.struct("day_state.captured_at", "day_state.record_id") < F.struct("captured_at", "record_id")
     this_day = F.create_map("stored_day", "day_records")
     by_day = F.map_zip_with(F.coalesce("records_by_day", this_day), this_day, lambda _, a, b: F.greatest(a, b))
-    known = table.read().join(updates, "flight_id", "left_semi")
+    known = table.read(matching=updates.select("flight_id"))
     merged = updates.join(known, "flight_id", "left").select(
         "flight_id",
         F.when(is_outdated, F.struct(*_STATE)).otherwise(F.col("day_state")).alias("state"),

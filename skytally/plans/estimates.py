@@ -22,13 +22,21 @@ def distinct_sketch(text: ColumnOrName) -> Column:
     return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _SKETCH_BITS)
 
 
+def distinct_estimate(sketch: ColumnOrName) -> Column:
+    """The number of distinct values in a sketch, the same in whatever order they were added.
+
+    A sketch that was never merged estimates from the history of its updates. A union makes it forget that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_aircraft_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's position reports, with estimates of the distinct aircraft and flights behind them."""
     reports = read_table(spark, data_dir, "position_reports").where(is_known("airline_icao"))
     return reports.groupBy("airline_icao").agg(
         F.count("*").alias("reports"),
-        F.hll_sketch_estimate(distinct_sketch(known("registration"))).alias("approx_aircraft"),
-        F.hll_sketch_estimate(distinct_sketch("flight_id")).alias("approx_flights"),
+        distinct_estimate(distinct_sketch(known("registration"))).alias("approx_aircraft"),
+        distinct_estimate(distinct_sketch("flight_id")).alias("approx_flights"),
     )
 
 
@@ -49,13 +57,13 @@ def daily_aircraft_sketches(records: DataFrame) -> DataFrame:
 def weekly_aircraft(sketches: DataFrame) -> DataFrame:
     """From daily sketches alone: each airport's distinct aircraft on a day and in the week ending with it."""
     weeks = F.explode(F.sequence("captured_day", F.date_add("captured_day", 6)))
-    own_day = F.when(F.col("week_end") == F.col("captured_day"), F.hll_sketch_estimate("sketch"))
+    own_day = F.when(F.col("week_end") == F.col("captured_day"), distinct_estimate("sketch"))
     return (
         sketches.withColumn("week_end", weeks)
         .groupBy("airport_iata", "week_end")
         .agg(
             F.max(own_day).alias("approx_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_week"),
+            distinct_estimate(F.hll_union_agg("sketch")).alias("approx_week"),
         )
         .where(F.col("approx_day").isNotNull())
         .withColumnRenamed("week_end", "captured_day")

@@ -12,7 +12,7 @@ from skytally.plans.cleaning import AIRCRAFT_SECTIONS, clean_flights
 from skytally.sources.folders import output_folder
 from skytally.sources.json_objects import with_json_object
 from skytally.sources.schemas import FLIGHT_DETAILS
-from skytally.sources.tables import read_table, write_table
+from skytally.sources.tables import read_table, spread_out, write_table
 
 DETAIL_FIELDS = [name for name in FLIGHT_DETAILS.names if name not in AIRCRAFT_SECTIONS]
 
@@ -23,7 +23,7 @@ def with_details(responses: DataFrame, *fields: str) -> DataFrame:
     The HTTP status is no guide: error pages arrive with status 200 too.
     """
     schema = StructType([FLIGHT_DETAILS[name] for name in fields])
-    return with_json_object(responses, "body", schema, "details")
+    return with_json_object(spread_out(responses), "body", schema, "details")
 
 
 def enrich_flights(listed: DataFrame, responses: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName
 from skytally.functions.geo import great_circle_km
-from skytally.functions.text import is_active, is_known
+from skytally.functions.text import epoch_time, is_active, is_known, known
+from skytally.functions.times import MINUTE, floor_to
 from skytally.functions.trails import route_km
 from skytally.operators.ranking import first_per_key
-from skytally.sources.tables import read_table
+from skytally.operators.sequences import with_previous
+from skytally.sources.tables import leaves_cores_idle, read_table
 
 ORIGIN = "origin_airport_iata"
 DESTINATION = "destination_airport_iata"
@@ -28,16 +30,52 @@ def latest_flights(spark: SparkSession, data_dir: str, *columns: ColumnOrName, *
     """One row per flight, from its latest record: ``flight_id``, ``captured_at`` and the given columns.
 
     The columns are computed where the record is read, so a job that needs one number from the trail
-    shuffles that number and not the trail.
+    shuffles that number and not the trail. Only if few tasks can read the archive does that work wait until
+    the shuffle has spread the records.
     """
-    records = read_table(spark, data_dir, "flight_records").select(
-        "flight_id",
-        "captured_at",
-        "record_id",
-        *columns,
-        *(column.alias(name) for name, column in named.items()),
+    records = read_table(spark, data_dir, "flight_records")
+    wanted = ["flight_id", "captured_at", *columns, *(column.alias(name) for name, column in named.items())]
+    if leaves_cores_idle(records):
+        return first_per_key(records, ["flight_id"], newest_capture_first()).select(*wanted)
+    return first_per_key(records.select("record_id", *wanted), ["flight_id"], newest_capture_first()).drop("record_id")
+
+
+def scheduled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights between two airports that have a scheduled ``departure`` and a later ``arrival``."""
+    flights = latest_flights(
+        spark,
+        data_dir,
+        *ROUTE,
+        departure=epoch_time("time_details.scheduled.departure"),
+        arrival=epoch_time("time_details.scheduled.arrival"),
+    )
+    return flights.where(links_two_airports() & (F.col("arrival") > F.col("departure")))
+
+
+def chained_flights(spark: SparkSession, data_dir: str, **named: Column) -> DataFrame:
+    """The departed flights that follow another one of the same ``registration``, which is given as ``previous``.
+
+    Beside the named columns they have ``origin``, ``destination`` and the real ``departure`` and ``arrival``.
+    """
+    flights = latest_flights(
+        spark,
+        data_dir,
+        "registration",
+        origin=known(ORIGIN),
+        destination=known(DESTINATION),
+        departure=epoch_time("time_details.real.departure"),
+        arrival=epoch_time("time_details.real.arrival"),
+        **named,
+    )
+    departed = flights.where(is_known("registration") & F.col("departure").isNotNull())
+    return with_previous(
+        departed.withColumn("minute", floor_to("departure", MINUTE)),
+        keys=["registration"],
+        order=["departure", "flight_id"],
+        block="minute",
+        columns=["flight_id", "arrival", "destination"],
+        keep=F.col("previous").isNotNull(),
     )
-    return first_per_key(records, ["flight_id"], newest_capture_first()).drop("record_id")
 
 
 def active_route_km() -> Column:

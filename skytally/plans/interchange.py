@@ -10,7 +10,7 @@ from skytally.sources.csv_files import read_csv, write_csv
 from skytally.sources.folders import child, output_folder
 from skytally.sources.json_objects import with_json_object
 from skytally.sources.schemas import FLIGHT_RECORDS
-from skytally.sources.tables import read_table, write_table
+from skytally.sources.tables import read_table, spread_out, write_table
 
 _EXPORTED_TEXT = (
     "airline_name",
@@ -62,7 +62,7 @@ def load_landed_records(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = output_folder(spark, output_dir)
     landing_dir = child(output_dir, "landing")
-    land_records(read_table(spark, data_dir, "flight_records"), landing_dir)
+    land_records(spread_out(read_table(spark, data_dir, "flight_records")), landing_dir)
     return load_records(spark, landing_dir, child(output_dir, "loaded_records")).select(
         "record_id",
         "stored_day",

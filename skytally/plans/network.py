@@ -6,7 +6,7 @@ Flights are first reduced to routes, so only that one pass grows with the archiv
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.text import continent_of, epoch_time, is_known, known
+from skytally.functions.text import continent_of, is_known, known
 from skytally.operators.communities import find_communities, modularity
 from skytally.operators.graphs import Graph, connected_components, least_costs, page_rank
 from skytally.operators.ranking import most_frequent
@@ -17,6 +17,7 @@ from skytally.plans.flights import (
     latest_flights,
     links_two_airports,
     located_airports,
+    scheduled_flights,
     with_airport_positions,
 )
 from skytally.sources.folders import output_folder
@@ -67,15 +68,7 @@ def shortest_routes_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_arrival_from_hub(spark: SparkSession, data_dir: str, connection_seconds: int = 1800) -> DataFrame:
     """How early a traveller from the busiest airport can be at each other airport on scheduled flights."""
-    flights = latest_flights(
-        spark,
-        data_dir,
-        *ROUTE,
-        departure=epoch_time("time_details.scheduled.departure"),
-        arrival=epoch_time("time_details.scheduled.arrival"),
-    )
-    scheduled = flights.where(links_two_airports() & (F.col("arrival") > F.col("departure")))
-    timetable = scheduled.groupBy(*ROUTE, "departure").agg(F.min("arrival"), F.count("*"))
+    timetable = scheduled_flights(spark, data_dir).groupBy(*ROUTE, "departure").agg(F.min("arrival"), F.count("*"))
     graph = Graph(timetable.toDF("src", "dst", "departure", "arrival", "weight"))
     hub = _busiest_origin(graph)
     start = graph.nodes().where(F.col("node") == hub)

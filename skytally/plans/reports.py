@@ -20,7 +20,7 @@ from skytally.operators.ranking import first_per_key, top_ranks
 from skytally.plans.cleaning import clean_flights
 from skytally.sources.csv_files import read_csv, write_csv
 from skytally.sources.folders import child, output_folder
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, spread_out
 
 ORIGIN_CONTINENT = "origin_airport_continent"
 DESTINATION_CONTINENT = "destination_airport_continent"
@@ -62,7 +62,7 @@ def continent_pair_counts(flights: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def active_routes(flights: DataFrame) -> DataFrame:
     """The active rows with ``route_distance``, the kilometres flown along the trail so far."""
-    return flights.where(is_active()).withColumn("route_distance", route_km("trail_lat", "trail_lng"))
+    return spread_out(flights.where(is_active())).withColumn("route_distance", route_km("trail_lat", "trail_lng"))
 
 
 def longest_route(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -20,7 +20,7 @@ from skytally.functions.trails import (
     step_seconds,
     track,
 )
-from skytally.operators.ranking import first_per_key
+from skytally.operators.ranking import first_per_key, newest_numbers
 from skytally.plans.flights import DESTINATION, latest_flights, newest_capture_first
 from skytally.sources.schemas import TRAIL_POINT
 from skytally.sources.tables import read_table
@@ -36,7 +36,7 @@ def assemble_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = [name for name in TRAIL_POINT.names if name != "ts"]
     reports = read_table(spark, data_dir, "position_reports").withColumn("ts", to_epoch("seen_at"))
-    points = first_per_key(reports, ["ts", "flight_id"], [F.desc("report_id")])
+    points = newest_numbers(reports.select("flight_id", "ts", "report_id", *measures), ["flight_id", "ts"], "report_id")
     return _gather_trails(points, *measures).select(
         "flight_id",
         F.size("trail").cast("bigint").alias("points"),

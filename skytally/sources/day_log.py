@@ -8,9 +8,8 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.columns import all_of
 from skytally.functions.times import from_epoch, utc_day
-from skytally.operators.ranking import drop_copies
 from skytally.sources.folders import find
-from skytally.sources.tables import empty_table, read_parts, replace_partitions
+from skytally.sources.tables import empty_table, materialize, read_parts, replace_partitions
 
 
 class DayLog:
@@ -32,11 +31,13 @@ class DayLog:
         return read_parts(spark, self._path, find(spark, self._path, f"day=*/batch={batch_id}"), rows.schema)
 
     def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Like :meth:`append`, leaving out copies of rows in this batch or in any earlier one."""
-        moments = rows.select(self._time.alias("since"), self._time.alias("until"))
-        stored = self.earlier(batch_id, moments, rows.schema)
-        new = drop_copies(rows, *identity).join(stored, list(identity), "left_anti")
-        return self.append(batch_id, new.select(*rows.columns))
+        """Like :meth:`append` for distinct rows, leaving out those that an earlier batch has stored."""
+        if batch_id > 0:
+            rows = materialize(rows)
+            moments = rows.select(self._time.alias("since"), self._time.alias("until"))
+            stored = self.earlier(batch_id, moments, rows.schema)
+            rows = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
+        return self.append(batch_id, rows)
 
     def earlier(self, batch_id: int, periods: DataFrame, schema: StructType) -> DataFrame:
         """What earlier batches stored within ``periods``, each from ``since`` to ``until`` inclusive.

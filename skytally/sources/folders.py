@@ -4,8 +4,11 @@ import posixpath
 import re
 import tempfile
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,8 +48,12 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern; none if the folder does not exist."""
-    file_system, glob = _locate(spark, child(escape_glob(folder), pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def count_paths(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths :func:`find` would return, without fetching each of them from the JVM."""
+    return len(_matches(spark, folder, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -55,6 +62,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(file).close()
 
 
+def count_row_groups(rows: DataFrame) -> int | None:
+    """About how many row groups lie behind the rows, judged by their first file; None unless that is Parquet."""
+    spark, files = rows.sparkSession, () if rows.isStreaming else rows._jdf.inputFiles()
+    if not files:
+        return None
+    file_system, first = _locate(spark, unquote(files[0]))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    try:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(first, file_system.getConf()))
+    except Py4JJavaError:
+        return None
+    with closing(reader):
+        return reader.getRowGroups().size() * len(files) or None
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    file_system, glob = _locate(spark, child(escape_glob(folder), pattern))
+    return file_system.globStatus(glob) or ()
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

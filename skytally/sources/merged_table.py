@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.operators.ranking import first_per_key
-from skytally.sources.folders import child, find, touch
+from skytally.sources.folders import child, count_paths, escape_glob, find, touch
 from skytally.sources.tables import read_parts
 
 
@@ -17,13 +17,14 @@ class MergedTable:
 
     A batch writes only the rows it changes, to a folder of its own, and then leaves a marker. Readers take
     each key's newest row from the marked folders, so a stop in the middle of a batch leaves the table as it
-    was. Every ``compact_every``-th folder holds the whole table, and nothing older is read again. There must
-    be one writer at a time.
+    was. There must be one writer at a time.
+
+    Every ``compact_every``-th folder absorbs those since the last such folder, and these are absorbed in the
+    same way in turn. The folders to read, and the times a row is rewritten, therefore grow only with the
+    logarithm of the number of batches. With ``compact_every=1`` every folder holds the whole table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 8):
         self._spark = spark
         self._path = path
         self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean, version bigint")
@@ -36,38 +37,56 @@ class MergedTable:
         markers = find(self._spark, self._path, "_merged/*")
         return [posixpath.basename(marker).partition("_")[2] for marker in markers]
 
-    def read(self) -> DataFrame:
-        """The table after the last complete batch."""
-        versions = self._versions_in_use(len(self.batches()))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table after the last complete batch.
+
+        ``matching`` holds some of the key's columns. Other rows than those are dropped as they are scanned.
+        """
+        versions = self._versions_in_use(self._version())
         stored = self._stored(versions)
-        return (self._newest(stored) if len(versions) > 1 else stored).select(*self._columns)
+        if matching is not None:
+            stored = stored.join(matching.distinct(), matching.columns, "left_semi")
+        newest = self._newest(stored) if len(versions) > 1 else stored
+        return newest.where(~F.col("removed")).select(*self._columns)
 
     def merge(self, batch: int | str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key. Keys in ``replacing`` but not in ``rows`` are removed.
 
         A batch that was merged before is ignored.
         """
-        merged = self.batches()
-        if str(batch) in merged:
+        if count_paths(self._spark, self._path, f"_merged/{'?' * 10}_{escape_glob(batch)}"):
             return
-        version = len(merged)
+        version = self._version() + 1
         changes = rows.select(*self._columns, F.lit(False).alias("removed"))
-        if merged and replacing is not None:
+        if version > 1 and replacing is not None:
             removals = replacing.select(*self._key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if merged and version % self._compact_every == 0:
-            stored = self._stored(self._versions_in_use(version))
-            changes = self._newest(stored.unionByName(changes.withColumn("version", F.lit(version))))
+        staying = self._versions_in_use(version)
+        absorbed = [old for old in self._versions_in_use(version - 1) if old not in staying]
+        if absorbed:
+            changes = self._newest(self._stored(absorbed).unionByName(changes.withColumn("version", F.lit(version))))
+        if staying == [version]:
+            changes = changes.where(~F.col("removed"))
         changes.drop("version").write.parquet(child(self._path, f"version={version}"), mode="overwrite")
         touch(self._spark, child(self._path, "_merged", f"{version:010d}_{batch}"))
 
-    def _versions_in_use(self, count: int) -> range:
-        last_compacted = max(count - 1, 0) // self._compact_every * self._compact_every
-        return range(last_compacted, count)
+    def _version(self) -> int:
+        return count_paths(self._spark, self._path, "_merged/*")
+
+    def _versions_in_use(self, version: int) -> list[int]:
+        """The folders that make up the table after this many batches, newest first."""
+        versions = []
+        while version:
+            versions.append(version)
+            span = version if self._compact_every == 1 else 1
+            while span < version and version % (span * self._compact_every) == 0:
+                span *= self._compact_every
+            version -= span
+        return versions
 
-    def _stored(self, versions: range) -> DataFrame:
+    def _stored(self, versions: Sequence[int]) -> DataFrame:
         folders = [child(self._path, f"version={version}") for version in versions]
         return read_parts(self._spark, self._path, folders, self._stored_schema)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
-        return first_per_key(stored, self._key, [F.desc("version"), "removed"]).where(~F.col("removed"))
+        return first_per_key(stored, self._key, [F.desc("version"), "removed"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.folders import child, escape_glob, new_folder, shared_folder
+from skytally.sources.folders import child, count_row_groups, escape_glob, new_folder, shared_folder
 from skytally.sources.schemas import TABLE_SCHEMAS
 
 
@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """True if the scan behind the rows can occupy at most a quarter of the cores.
+
+    Spark cannot split a Parquet row group, and a collector often lands a whole run as a single one.
+    """
+    row_groups = count_row_groups(rows)
+    return row_groups is not None and 4 * row_groups <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work on each. A scan that already uses them is left alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

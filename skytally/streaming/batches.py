@@ -1,6 +1,8 @@
 """What the streaming jobs share: running micro-batches, and setting late reports aside."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +17,44 @@ FILES_PER_BATCH = 1000
 MAX_DELAY_SECONDS = 30 * MINUTE
 
 
-def run_batches(
-    stream: DataFrame,
-    folder: str,
-    process: Callable[[DataFrame, int], None],
-    poll_seconds: int | None,
-    output_mode: str = "append",
-) -> None:
-    """Hand each micro-batch to ``process``. After a stop, the unfinished batch is handed over again."""
+class Sink(NamedTuple):
+    """A stream and what to do with each of its micro-batches."""
+
+    stream: DataFrame
+    process: Callable[[DataFrame, int], None]
+    name: str = "results"
+    output_mode: str = "append"
+
+
+def run_batches(folder: str, poll_seconds: int | None, *sinks: Sink) -> None:
+    """Run a streaming query per sink, side by side. If one fails, the others are stopped as well.
+
+    Each query keeps its checkpoint under ``folder``, and after a stop is handed its unfinished batch again.
+    """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", child(folder, "checkpoint"))
-    writer.foreachBatch(process).trigger(**trigger).start().awaitTermination()
+    with ExitStack() as running:
+        queries = []
+        for sink in sinks:
+            writer = sink.stream.writeStream.outputMode(sink.output_mode).foreachBatch(sink.process)
+            query = writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoints", sink.name))
+            running.callback(query.stop)
+            queries.append(query)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
 
 
-def without_late_reports(reports: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """The reports that arrived in time. The others are added, each once, to ``late_reports``."""
+def split_off_late(reports: DataFrame, folder: str) -> tuple[DataFrame, Sink]:
+    """The reports that arrived in time, and a sink that adds the others, each once, to ``late_reports``.
+
+    With a query of their own for the late reports, a job scans only the columns that it needs.
+    """
     is_late = seconds_between("seen_at", "received_at") > MAX_DELAY_SECONDS
-    late_reports = DayLog(child(folder, "late_reports"), to_epoch("seen_at"))
-    late_reports.append_new(batch_id, reports.where(is_late), ["report_id"])
-    return reports.where(~is_late)
+    log = DayLog(child(folder, "late_reports"), to_epoch("seen_at"))
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        log.append_new(batch_id, batch.distinct(), ["report_id"])
+
+    return reports.where(~is_late), Sink(reports.where(is_late), set_aside, "late_reports")
 
 
 def instants(rows: DataFrame, key: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import continent_of, is_known
-from skytally.functions.times import HOUR, floor_to, from_epoch, to_epoch
+from skytally.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch
 from skytally.operators.ranking import top_ranks
 from skytally.plans.flights import DESTINATION, ORIGIN
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream, read_table
-from skytally.streaming.batches import FILES_PER_BATCH, run_batches, without_late_reports
+from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
 
 _WINDOWS = """
     window_start timestamp_ntz, continent string, reports bigint, avg_ground_speed double, speed_sum double
@@ -41,18 +41,20 @@ def stream_speed_by_continent(
     key = ["window_start", "continent"]
     counted = DayLog(child(folder, "reports"), F.col("ts"))
     table = MergedTable(spark, child(folder, "windows"), _WINDOWS, key)
+    in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
+    speeds = in_time.where((F.col("on_ground") == 0) & F.col("spd").isNotNull()).select(
+        "report_id", to_epoch("seen_at").alias("ts"), F.col(ORIGIN).alias("airport_iata"), "spd"
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        speeds = (
-            without_late_reports(batch, batch_id, folder)
-            .where((F.col("on_ground") == 0) & F.col("spd").isNotNull())
-            .join(airport_continents(spark, data_dir), F.col(ORIGIN) == F.col("airport_iata"))
-            .select("report_id", to_epoch("seen_at").alias("ts"), "continent", "spd")
-        )
+        placed = batch.join(airport_continents(spark, data_dir), "airport_iata").drop("airport_iata")
+        window = F.window(from_epoch("quarter"), "1 hour", "15 minutes")
         gains = (
-            counted.append_new(batch_id, speeds, ["report_id"])
-            .groupBy(F.window(from_epoch("ts"), "1 hour", "15 minutes")["start"].alias("window_start"), "continent")
-            .agg(F.count("*").alias("new_reports"), F.sum("spd").alias("new_speed"))
+            counted.append_new(batch_id, placed.distinct(), ["report_id"])
+            .groupBy(floor_to("ts", 15 * MINUTE).alias("quarter"), "continent")
+            .agg(F.count("*").alias("reports"), F.sum("spd").alias("speed_sum"))
+            .groupBy(window["start"].alias("window_start"), "continent")
+            .agg(F.sum("reports").alias("new_reports"), F.sum("speed_sum").alias("new_speed"))
         )
         totals = gains.join(table.read(), key, "left").select(
             *key,
@@ -61,7 +63,7 @@ def stream_speed_by_continent(
         )
         table.merge(batch_id, totals.withColumn("avg_ground_speed", F.col("speed_sum") / F.col("reports")))
 
-    run_batches(read_stream(spark, data_dir, "position_reports", files_per_batch), folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(speeds, process), late)
     return table.read().drop("speed_sum")
 
 
@@ -94,8 +96,8 @@ def stream_top_destinations(
             .groupBy(from_epoch("hour").alias("hour_start"), "continent", "airport_iata")
             .agg(F.count("*").alias("flights"))
         )
-        old_leaders = table.read().join(reopened.withColumn("hour_start", from_epoch("since")), contest, "left_semi")
+        old_leaders = table.read(matching=reopened.select(from_epoch("since").alias("hour_start"), "continent"))
         table.merge(batch_id, top_ranks(counts, contest, "flights"), replacing=old_leaders)
 
-    run_batches(sightings, folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(sightings, process))
     return table.read()

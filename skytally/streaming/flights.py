@@ -7,20 +7,14 @@ from skytally.functions.geo import great_circle_km
 from skytally.functions.text import is_known, known
 from skytally.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch
 from skytally.operators.joins import join_lookup
-from skytally.operators.ranking import first_per_key, with_rank
+from skytally.operators.ranking import first_per_key, newest_numbers, with_rank
 from skytally.operators.sequences import with_previous
 from skytally.plans.flights import DESTINATION, ORIGIN
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import materialize, read_stream
-from skytally.streaming.batches import (
-    FILES_PER_BATCH,
-    covering_periods,
-    instants,
-    run_batches,
-    without_late_reports,
-)
+from skytally.streaming.batches import FILES_PER_BATCH, Sink, covering_periods, instants, run_batches, split_off_late
 
 # A longer silence than this ends an aircraft's tracking session.
 SESSION_GAP_SECONDS = 20 * MINUTE
@@ -52,7 +46,7 @@ def stream_active_flights_by_airline(
     The stored list of airborne flights is updated from those, and a flight leaves it when it lands.
     """
     folder = output_folder(spark, output_dir, "active_flights")
-    airborne = MergedTable(spark, child(folder, "airborne"), _AIRBORNE, ["flight_id"])
+    airborne = MergedTable(spark, child(folder, "airborne"), _AIRBORNE, ["flight_id"], compact_every=1)
     leaderboard = MergedTable(spark, child(folder, "leaderboard"), _LEADERBOARD, ["airline_icao"], compact_every=1)
     flying_for = F.when(F.col("on_ground") == 0, known("airline_icao"))
     states = (
@@ -68,27 +62,46 @@ def stream_active_flights_by_airline(
         counts = airborne.read().groupBy("airline_icao").count()
         leaderboard.merge(batch_id, with_rank(counts, [], "count"), replacing=leaderboard.read())
 
-    run_batches(states, folder, process, poll_seconds, output_mode="update")
+    run_batches(folder, poll_seconds, Sink(states, process, output_mode="update"))
     return leaderboard.read()
 
 
-def _with_previous_report(reports: DataFrame, *columns: str) -> DataFrame:
-    """One report per flight and second, the last to be numbered, beside the ``previous`` one's columns."""
-    points = first_per_key(reports, ["ts", "flight_id"], [F.desc("report_id")])
-    return with_previous(points, ["flight_id"], ["ts"], floor_to("ts", HOUR), columns)
+def _by_flight_and_hour(reports: DataFrame) -> DataFrame:
+    """One report per flight and second, the last to be numbered, laid out for windows over flight and ``hour``.
+
+    Each batch is thinned out in the same way before it is stored, so no hour of a flight is large.
+    """
+    hours = reports.withColumn("hour", floor_to("ts", HOUR)).repartition("flight_id", "hour")
+    return first_per_key(hours, ["flight_id", "hour", "ts"], [F.desc("report_id")])
 
 
 def flown_distances(points: DataFrame) -> DataFrame:
-    """Per flight: its points, the times of the first and last, and the distance along them in time order."""
-    step = great_circle_km("previous.lat", "previous.lng", "lat", "lng")
+    """Per flight: its points, the times of the first and last, and the distance along them in time order.
+
+    Every hour of a flight is measured on its own, and then the steps between its hours are added.
+    """
+    in_hour = Window.partitionBy("flight_id", "hour").orderBy("ts")
+    hours = (
+        _by_flight_and_hour(points)
+        .withColumns({f"from_{name}": F.lag(name).over(in_hour) for name in ("lat", "lng")})
+        .groupBy("flight_id", "hour")
+        .agg(
+            F.count("*").alias("points"),
+            F.sum(great_circle_km("from_lat", "from_lng", "lat", "lng")).alias("km"),
+            *(F.min_by(name, "ts").alias(f"first_{name}") for name in ("ts", "lat", "lng")),
+            *(F.max_by(name, "ts").alias(f"last_{name}") for name in ("ts", "lat", "lng")),
+        )
+    )
+    in_flight = Window.partitionBy("flight_id").orderBy("hour")
+    from_hour_before = great_circle_km("from_lat", "from_lng", "first_lat", "first_lng")
     return (
-        _with_previous_report(points, "lat", "lng")
+        hours.withColumns({f"from_{name}": F.lag(f"last_{name}").over(in_flight) for name in ("lat", "lng")})
         .groupBy("flight_id")
         .agg(
-            F.count("*").alias("points"),
-            from_epoch(F.min("ts")).alias("first_seen_at"),
-            from_epoch(F.max("ts")).alias("last_seen_at"),
-            F.coalesce(F.sum(step), F.lit(0.0)).alias("route_distance"),
+            F.sum("points").alias("points"),
+            from_epoch(F.min("first_ts")).alias("first_seen_at"),
+            from_epoch(F.max("last_ts")).alias("last_seen_at"),
+            F.sum(F.zeroifnull("km") + F.zeroifnull(from_hour_before)).alias("route_distance"),
         )
     )
 
@@ -114,20 +127,20 @@ def stream_route_distance(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = log.append(batch_id, batch)
-        known_flights = table.read().join(fresh.select("flight_id").distinct(), "flight_id", "left_semi")
-        flown = known_flights.select(
+        fresh = log.append(batch_id, newest_numbers(batch, ["flight_id", "ts"], "report_id"))
+        flown = table.read(matching=fresh.select("flight_id")).select(
             "flight_id", to_epoch("first_seen_at").alias("since"), to_epoch("last_seen_at").alias("until")
         )
         table.merge(batch_id, flown_distances(fresh.unionByName(log.earlier(batch_id, flown, fresh.schema))))
 
-    run_batches(points, folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(points, process))
     return table.read().drop("first_seen_at")
 
 
 def ground_changes(reports: DataFrame) -> DataFrame:
     """A take-off or landing for each report whose ``on_ground`` differs from the flight's previous one."""
-    changes = _with_previous_report(reports, "on_ground").where(F.col("on_ground") != F.col("previous.on_ground"))
+    differs = F.col("on_ground") != F.col("previous.on_ground")
+    changes = with_previous(_by_flight_and_hour(reports), ["flight_id"], ["ts"], "hour", ["on_ground"], keep=differs)
     movement = F.when(F.col("on_ground") == 0, "takeoff").otherwise("landing")
     return changes.select("flight_id", from_epoch("ts").alias("seen_at"), movement.alias("movement"), "airport_iata")
 
@@ -148,33 +161,31 @@ def stream_takeoffs_and_landings(
     log = DayLog(child(folder, "reports"), F.col("ts"))
     periods = MergedTable(spark, child(folder, "flights"), _PERIODS, ["flight_id"])
     table = MergedTable(spark, child(folder, "events"), _MOVEMENTS, ["flight_id", "seen_at"])
+    in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
+    airport = F.when(F.col("on_ground") == 0, F.col(ORIGIN)).otherwise(F.col(DESTINATION))
+    states = in_time.where(F.col("on_ground").isin(0, 1)).select(
+        "flight_id", to_epoch("seen_at").alias("ts"), "report_id", "on_ground", airport.alias("airport_iata")
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        airport = F.when(F.col("on_ground") == 0, F.col(ORIGIN)).otherwise(F.col(DESTINATION))
-        states = (
-            without_late_reports(batch, batch_id, folder)
-            .where(F.col("on_ground").isin(0, 1))
-            .select("flight_id", to_epoch("seen_at").alias("ts"), "report_id", "on_ground", airport.alias("airport_iata"))
-        )
-        fresh = log.append(batch_id, states)
-        followed = periods.read().join(fresh.select("flight_id").distinct(), "flight_id", "left_semi")
+        fresh = log.append(batch_id, first_per_key(batch, ["ts", "flight_id"], [F.desc("report_id")]))
+        followed = periods.read(matching=fresh.select("flight_id"))
         events = ground_changes(fresh.unionByName(log.earlier(batch_id, followed, fresh.schema)))
-        table.merge(batch_id, events, replacing=table.read().join(followed, "flight_id", "left_semi"))
+        table.merge(batch_id, events, replacing=table.read(matching=fresh.select("flight_id")))
         periods.merge(batch_id, covering_periods(instants(fresh, "flight_id").unionByName(followed), "flight_id"))
 
-    run_batches(read_stream(spark, data_dir, "position_reports", files_per_batch), folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(states, process), late)
     return table.read()
 
 
 def tracking_sessions(reports: DataFrame) -> DataFrame:
-    """Each registration's spells of reports without a long silence.
+    """Each registration's spells without a long silence, from reports that are free of copies.
 
     Reports in one slot as long as the allowed silence always share a session. Sessions are therefore found
     among an aircraft's slots, a few dozen a day, and not among its reports.
     """
     pieces = (
-        reports.distinct()
-        .groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"), "flight_id")
+        reports.groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"), "flight_id")
         .agg(
             F.min("ts").alias("first"),
             F.max("ts").alias("last"),
@@ -217,23 +228,22 @@ def stream_tracking_sessions(
     folder = output_folder(spark, output_dir, "tracking")
     log = DayLog(child(folder, "reports"), F.col("ts"))
     table = MergedTable(spark, child(folder, "sessions"), _SESSIONS, ["registration", "session_start"])
+    in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
+    sightings = in_time.where(is_known("registration")).select(
+        "registration", to_epoch("seen_at").alias("ts"), "report_id", "flight_id", "on_ground"
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sightings = (
-            without_late_reports(batch, batch_id, folder)
-            .where(is_known("registration"))
-            .select("registration", to_epoch("seen_at").alias("ts"), "report_id", "flight_id", "on_ground")
-        )
-        fresh = log.append(batch_id, sightings)
+        fresh = log.append_new(batch_id, batch.distinct(), ["report_id"])
         touched = covering_periods(instants(fresh, "registration"), "registration")
         start, end = to_epoch("session_start"), to_epoch("session_end")
         reopened = (
-            join_lookup(table.read(), touched, ["registration"])
+            join_lookup(table.read(matching=fresh.select("registration")), touched, ["registration"])
             .where((end >= F.col("since") - SESSION_GAP_SECONDS) & (start <= F.col("until") + SESSION_GAP_SECONDS))
             .select("registration", "session_start", start.alias("since"), end.alias("until"))
         )
         earlier = log.earlier(batch_id, reopened.drop("session_start"), fresh.schema)
         table.merge(batch_id, tracking_sessions(fresh.unionByName(earlier)), replacing=reopened)
 
-    run_batches(read_stream(spark, data_dir, "position_reports", files_per_batch), folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(sightings, process), late)
     return table.read()

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from skytally.functions.text import MISSING, or_missing
 from skytally.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch
 from skytally.operators.joins import join_lookup
-from skytally.plans.cleaning import clean_flights
+from skytally.operators.ranking import drop_copies
+from skytally.plans.cleaning import AIRCRAFT_SECTIONS, clean_flights
 from skytally.plans.extraction import with_details
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream
-from skytally.streaming.batches import FILES_PER_BATCH, covering_periods, instants, run_batches
+from skytally.streaming.batches import FILES_PER_BATCH, Sink, covering_periods, instants, run_batches
 
 # An answer belongs to a list entry if it was fetched at most this long after it.
 MAX_WAIT_SECONDS = 30 * MINUTE
@@ -38,13 +39,13 @@ def stream_clean_records(
     """
     folder = output_folder(spark, output_dir, "clean_records")
     table = DayLog(child(folder, "flights"), to_epoch("stored_at"))
-    flights = clean_flights(read_stream(spark, data_dir, "flight_records", files_per_batch), null_text)
+    records = read_stream(spark, data_dir, "flight_records", files_per_batch).drop(*AIRCRAFT_SECTIONS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.append_new(batch_id, batch, ["record_id"])
+        table.append_new(batch_id, clean_flights(drop_copies(batch, "record_id"), null_text), ["record_id"])
 
-    run_batches(flights, folder, process, poll_seconds)
-    return table.read(spark, flights.schema)
+    run_batches(folder, poll_seconds, Sink(records, process))
+    return table.read(spark, clean_flights(records).schema)
 
 
 def match_answers(events: DataFrame) -> DataFrame:
@@ -104,5 +105,5 @@ def stream_enrich_flights(
         is_affected = to_epoch("captured_at").between(F.col("since"), F.col("until"))
         table.merge(batch_id, join_lookup(matches, affected, ["flight_id"]).where(is_affected))
 
-    run_batches(answers.unionByName(entries, allowMissingColumns=True), folder, process, poll_seconds)
+    run_batches(folder, poll_seconds, Sink(answers.unionByName(entries, allowMissingColumns=True), process))
     return table.read()

@@ -14,7 +14,7 @@ from tests.support import write_tables
 def spark():
     # A zone with daylight saving, which changes within the test data, exposes any dependence on it.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "6g")

@@ -42,11 +42,12 @@ def report(report_id, flight_id, seen, delay=0, **fields):
 
 
 def land(folder, name, rows):
-    """Add one file of rows to a table."""
+    """Add one file of rows to a table. Unlike the sample tables it has several row groups, as large tables do."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
-    pq.write_table(data, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(data, path, row_group_size=max(data.num_rows // 4, 1))
 
 
 def write_tables(folder, **tables):

@@ -46,6 +46,18 @@ def test_aircraft_by_airline(spark, request, tables):
     assert_estimates_are_close(JOBS["approx_aircraft_by_airline"](spark, data_dir), data_dir, exact)
 
 
+@pytest.mark.parametrize("name", ["approx_aircraft_by_airline", "approx_rolling_aircraft_by_airport"])
+def test_copies_and_order_do_not_change_the_estimates(spark, tmp_path, name):
+    def estimates(folder, numbers):
+        records = [leg(n, "A", "B", registration=f"R{n}") for n in numbers]
+        reports = [report(n, f"f{n}", 0, airline_icao="AAA", registration=f"R{n}") for n in numbers]
+        result = JOBS[name](spark, write_tables(folder, flight_records=records, position_reports=reports))
+        return tuples_of(result.drop("reports"))
+
+    numbers = list(range(5000))
+    assert estimates(tmp_path / "copied", numbers[::-3] + numbers) == estimates(tmp_path / "plain", numbers)
+
+
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_rolling_aircraft_come_from_the_stored_sketches(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)

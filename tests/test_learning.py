@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from skytally.catalog import JOBS
-from skytally.plans.flights_sql import LATEST, MANUFACTURER, TWO_AIRPORTS, epoch_time, km, points
+from skytally.plans.flights_sql import LATEST, MANUFACTURER, ON_GLOBE, TWO_AIRPORTS, epoch_time, km, points
 from tests.support import (
     KM_PER_DEGREE,
     START_TS,
@@ -51,6 +51,14 @@ KNOWN_PARTS = {
     "infer_missing_manufacturer": f"""
         SELECT flight_id, actual_manufacturer FROM {FLIGHTS} WHERE is_test OR actual_manufacturer IS NULL
     """,
+    "predict_arrival_time": f"""
+        SELECT flight_id, destination_airport_iata, max(ts) AS position_ts
+        FROM {points(LATEST, f"alt > 0 AND spd IS NOT NULL AND {ON_GLOBE}")} JOIN {LATEST} USING (flight_id)
+        WHERE on_ground = '0' AND {epoch_time("real.arrival")} IS NULL
+            AND destination_airport_iata IN (SELECT airport_iata FROM airports WHERE lat + lng IS NOT NULL)
+            AND flight_id IN (SELECT flight_id FROM {FLIGHTS} WHERE is_test)
+        GROUP BY ALL
+    """,
     "cluster_flight_profiles": f"""
         SELECT flight_id, max(alt) AS max_alt, max(spd) AS max_spd, max(ts) - min(ts) AS airborne_seconds
         FROM {points(LATEST, "alt > 0 AND spd IS NOT NULL")} GROUP BY flight_id HAVING count(*) > 1
@@ -204,6 +212,29 @@ def test_little_or_nothing_to_learn_from(spark, tmp_path, name, unlearned, from_
     assert [row[2] for row in JOBS[name](spark, data_dir).collect()] == [pytest.approx(from_one_flight)]
 
 
+def test_arrival_times_of_flights_cut_off_in_the_air_beat_distance_over_speed(spark, realistic, tmp_path):
+    records = sql_rows(realistic, f"SELECT *, {epoch_time('real.arrival')} AS arrival FROM {LATEST} ORDER BY flight_id")
+    last_day, rng = max(row["captured_at"] for row in records).date(), random.Random(9)
+    landed = {
+        row["flight_id"]: row
+        for row in records
+        if row["captured_at"].date() == last_day and row["arrival"] and row["trail"]
+    }
+    for row in landed.values():
+        row |= {"on_ground": "0", "time_details": None, "trail": row["trail"][rng.randrange(len(row["trail"])) :]}
+    cut_off = write_tables(tmp_path, flight_records=records, airports=sql_rows(realistic, "FROM airports"))
+
+    errors = []
+    for flight_id, _, ts, remaining_km, predicted in JOBS["predict_arrival_time"](spark, cut_off).collect():
+        if flight := landed.get(flight_id):
+            knots = max(point["spd"] or 0 for point in flight["trail"] if point and point["ts"] == ts)
+            baseline = ts + remaining_km / (max(knots, 60) * 1.852) * 3600
+            errors.append((abs(predicted - flight["arrival"]), abs(baseline - flight["arrival"])))
+    model_error, baseline_error = np.median(errors, axis=0)
+    assert len(errors) >= 50
+    assert model_error < 0.6 * baseline_error
+
+
 def test_clusters_are_tight_settled_and_stored_in_original_units(spark, realistic, tmp_path):
     rows = tuples_of(JOBS["cluster_flight_profiles"](spark, realistic, str(tmp_path)))
     measures, labels = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])

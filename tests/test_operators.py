@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ def test_previous_row_is_found_across_blocks_and_gaps(spark):
     rng = random.Random(1)
     series = {key: sorted(rng.sample(range(-2000, 2000), size)) for key, size in enumerate([1, 2, 30, 600])}
     rows = spark.createDataFrame([(key, t) for key, times in series.items() for t in times], "key int, t int")
-    found = with_previous(rows, ["key"], ["t"], F.floor(F.col("t") / 50), ["t"])
+    chain = partial(with_previous, rows.withColumn("block", F.floor(F.col("t") / 50)), ["key"], ["t"], "block", ["t"])
     expected = [(key, t, before) for key, times in series.items() for t, before in zip(times, [None, *times])]
-    assert tuples_of(found, "key", "t", "previous.t") == expected
+    assert tuples_of(chain(), "key", "t", "previous.t") == expected
+    after_a_gap = [(key, t, before) for key, t, before in expected if before is not None and t - before > 9]
+    assert tuples_of(chain(keep=F.col("t") - F.col("previous.t") > 9), "key", "t", "previous.t") == after_a_gap
 
 
 def test_percentiles_equal_numpy(spark):

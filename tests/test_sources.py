@@ -4,6 +4,8 @@ import itertools
 import json
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from skytally.sources.csv_files import read_csv, write_csv
 from skytally.sources.day_log import DayLog
-from skytally.sources.folders import find, shared_folder, touch
+from skytally.sources.folders import count_row_groups, find, shared_folder, touch
 from skytally.sources.json_objects import with_json_object
 from skytally.sources.merged_table import MergedTable
+from skytally.sources.tables import spread_out
 from tests.support import tuples_of
 
 TROUBLE = ['"', ",", "\\", "\n", "\r", " ", "\t", "\x00", "#", "﻿", " ", "x", "😀"]
@@ -57,17 +60,21 @@ def test_only_one_well_formed_object_parses(spark):
     assert tuples_of(parsed, "text", F.isnotnull("parsed"), "parsed.name") == sorted(map(strictly_parsed, texts))
 
 
-def test_merged_table_follows_a_dictionary_through_updates_removals_and_compaction(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id long, value long", ["id"], compact_every=3)
+@pytest.mark.parametrize(("compact_every", "batches", "in_use"), [(3, 8, {3, 6, 7, 8}), (2, 5, {4, 5}), (1, 3, {3})])
+def test_merged_table_follows_a_dictionary_through_updates_removals_and_compaction(
+    spark, tmp_path, compact_every, batches, in_use
+):
+    table = MergedTable(spark, str(tmp_path), "id long, value long", ["id"], compact_every)
     expected = {}
     assert table.read().count() == 0
-    for batch in range(8):
+    for batch in range(batches):
         removed, written = range(batch - 1, batch + 2), range(batch, 12, 3)
         rows = spark.range(written.start, written.stop, written.step).withColumn("value", F.col("id") * 0 + batch)
         table.merge(batch, rows, replacing=spark.range(removed.start, removed.stop))
         expected = {key: value for key, value in expected.items() if key not in removed} | dict.fromkeys(written, batch)
         assert tuples_of(table.read()) == sorted(expected.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=6", "version=7"}
+    assert tuples_of(table.read(matching=spark.range(9))) == [row for row in sorted(expected.items()) if row[0] < 9]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {f"version={number}" for number in in_use}
 
 
 def test_merged_table_ignores_a_repeated_batch_and_survives_a_failed_one(spark, tmp_path):
@@ -93,6 +100,19 @@ def test_day_log_opens_only_the_days_and_batches_asked_for(spark, tmp_path):
     assert log.read(spark, rows.schema).count() == 10
 
 
+def test_only_a_scan_that_cannot_be_split_is_spread_out(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "a b.parquet")
+    for row_groups in (1, cores):
+        pq.write_table(pa.table({"id": range(10 * cores)}), path, row_group_size=10 * cores // row_groups)
+        rows = spark.read.parquet(path)
+        assert count_row_groups(rows) == row_groups
+        assert (spread_out(rows) is rows) == (row_groups == cores)
+        assert tuples_of(spread_out(rows)) == tuples_of(rows)
+    (tmp_path / "lines.txt").write_text("not a Parquet file")
+    for rows in (spark.range(3), spark.read.text(str(tmp_path / "lines.txt"))):
+        assert spread_out(rows) is rows
+
+
 def test_find_takes_the_folder_literally(spark, tmp_path):
     folder = str(tmp_path / "run [1] {a,b}")
     assert find(spark, folder, "*") == []

@@ -76,14 +76,14 @@ def stop_after_processing(monkeypatch, job, batch):
     """Fail once when all of a batch's output is stored but Spark has not yet recorded the batch as done."""
     original, pending = job.__globals__["run_batches"], {batch}
 
-    def run_batches(stream, folder, process, *args, **kwargs):
+    def run_batches(folder, poll_seconds, results, *others):
         def process_and_stop(rows, batch_id):
-            process(rows, batch_id)
+            results.process(rows, batch_id)
             if batch_id in pending:
                 pending.clear()
                 raise Stopped
 
-        original(stream, folder, process_and_stop, *args, **kwargs)
+        original(folder, poll_seconds, results._replace(process=process_and_stop), *others)
 
     monkeypatch.setattr(f"{job.__module__}.run_batches", run_batches)
 
