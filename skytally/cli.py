@@ -16,6 +16,9 @@ from skytally.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+# Recording the Python call site of every column expression takes longer than building the expression.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _PLACES = ("spark", "data_dir", "output_dir")
 
 
@@ -88,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"skytally {chosen.job}").getOrCreate() as spark:
+    with SparkSession.builder.appName(f"skytally {chosen.job}").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         log.info("Running %s as application %s", chosen.job, spark.sparkContext.applicationId)
         result = run_job(spark, chosen.job, chosen.input, chosen.output, **chosen.options)
         if chosen.show:

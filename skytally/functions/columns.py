@@ -24,6 +24,15 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def computed_here(*columns: ColumnOrName) -> Column:
+    """The columns for a ``select``, computed once per row at that point of the plan.
+
+    Spark pushes a later filter below a plain projection and then computes a costly column twice. It pushes
+    none below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once per row however often ``use`` mentions it.
 

@@ -25,11 +25,6 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
-def shifted(timestamp: ColumnOrName, seconds: int) -> Column:
-    """The timestamp moved by a fixed number of seconds."""
-    return as_column(timestamp) + F.lit(seconds).cast("interval second")
-
-
 def floor_to(number: ColumnOrName, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above a whole number."""
     number = as_column(number)

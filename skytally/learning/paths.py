@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import clamp
+from skytally.functions.columns import clamp, evaluate_once
 from skytally.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
 from skytally.functions.text import epoch_time, known
 from skytally.functions.trails import array_median, cruise, is_on_globe, trail_points
@@ -173,13 +173,12 @@ def unusual_trajectories(
         points=trail_points("lat", "lng", where=is_on_globe),
         cruise=cruise(),
     )
-    detour = array_median(F.transform("bulges", lambda bulge: F.abs(bulge["km"]) / F.col("direct_km")))
     measured = materialize(
         with_bulges(flights, located_airports(spark, data_dir)).select(
             "flight_id",
             *ROUTE,
             "aircraft_model",
-            detour.alias("bulge_share"),
+            (_wide_bulge_km() / F.col("direct_km")).alias("bulge_share"),
             F.col("cruise.alt").alias("cruise_alt"),
             F.col("cruise.spd").alias("cruise_spd"),
         )
@@ -209,6 +208,16 @@ def unusual_trajectories(
     )
 
 
+def _wide_bulge_km() -> Column:
+    """The bulge, with its side, that a fifth of the points exceed: an excursion reaches it, a bad fix does not."""
+
+    def pick(by_width: Column) -> Column:
+        return F.get(by_width, ((F.size(by_width) - 1) * 0.8).cast("int"))["km"]
+
+    widths = F.transform("bulges", lambda bulge: F.struct(F.abs(bulge["km"]).alias("width"), bulge["km"].alias("km")))
+    return evaluate_once(F.sort_array(widths), pick)
+
+
 def _robust_scores(parts: DataFrame, peers: Contexts, min_peers: int) -> DataFrame:
     """The ``score`` of each flight's ``part`` in every ``context`` that has enough peers.
 

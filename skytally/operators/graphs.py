@@ -78,7 +78,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """``node`` and ``score``: PageRank over edges with a ``weight``, each score within the relative tolerance.
 
     Iterates ``visits = 1 + damping * inflow``, whose solution is proportional to PageRank also when some
-    nodes have no way out, and whose relative error is at most the size of the last change. After every pass
+    nodes have no way out, and whose relative error is at most the greatest last change. After every pass
     the iterates are combined so that their changes cancel (reduced rank extrapolation), which saves more
     than half of the steps. Should that ever do worse than plain iteration, plain iteration takes over.
     """
@@ -89,6 +89,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     inflows = [F.zeroifnull(F.sum(F.col(name) * F.col("share"))) for name in iterates]
     changes = [F.col(after) - F.col(before) for before, after in zip(iterates, iterates[1:])]
     products = [F.zeroifnull(F.sum(a * b)) for a, b in combinations_with_replacement(changes, 2)]
+    greatest_change = F.zeroifnull(F.max(F.abs(changes[-1])))
 
     states, estimate = graph.nodes(), F.lit(1.0)
     last_change, extrapolating = np.inf, True
@@ -97,10 +98,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         for step, name in enumerate(iterates[1:]):
             states = graph.spread(states).groupBy("node").agg(*kept[: step + 1], (1 + inflows[step]).alias(name))
         states = cut_lineage(states)
-        total, *sums = states.agg(F.sum(iterates[-1]), *products).first()
-        change = sums[-1] ** 0.5
-        if change <= tolerance:
+        total, error, *sums = states.agg(F.sum(iterates[-1]), greatest_change, *products).first()
+        if error <= tolerance:
             return states.select("node", (F.col(iterates[-1]) / F.lit(total)).alias("score"))
+        change = sums[-1] ** 0.5
         extrapolating = extrapolating and change <= last_change * damping**_STEPS_PER_PASS
         weights = _cancelling_weights(sums) if extrapolating else np.eye(_STEPS_PER_PASS)[-1]
         estimate = sum(F.col(name) * float(weight) for name, weight in zip(iterates[1:], weights))

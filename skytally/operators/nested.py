@@ -67,7 +67,7 @@ def _cast(value: Column, dtype: DataType, target: DataType, fallback: Column) ->
         value = whole_number(value, target.simpleString())
     elif dtype != target:
         value = value.try_cast(target)
-    # Unlike coalesce, a comparison with this form reduces to a filter that the Parquet scan can apply.
+    # Unlike coalesce, this leaves the field nullable, which Arrow requires of the fields of a null struct.
     return F.when(value.isNull(), fallback).otherwise(value)
 
 

@@ -12,6 +12,8 @@ from skytally.sources.tables import materialize
 
 # Keeps a neighbour at exactly the search radius in reach despite floating-point error.
 _SLACK_KM = 1e-6
+# This many counted points per slice are enough to tell how crowded a cell is.
+_COUNTED_PER_SLICE = 20
 
 
 class Axis(NamedTuple):
@@ -54,12 +56,15 @@ def join_neighbours(
     """The pairs of points in reach of each other that meet a condition on the aliases ``own`` and ``other``.
 
     A crowded cell is dealt out over slices of about ``rows_per_slice`` points, each of which meets all the
-    cell's visitors, so its comparisons spread over many tasks and none is left out.
+    cell's visitors, so its comparisons spread over many tasks and none is left out. The number of slices only
+    affects the balance, so it is estimated from a share of the points.
     """
+    stride = max(rows_per_slice // _COUNTED_PER_SLICE, 1)
     residents = with_own_cell(points, axes)
     crowded = materialize(
-        residents.groupBy("cell")
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("slices"))
+        residents.where(F.pmod(F.hash(*points.columns), F.lit(stride)) == 0)
+        .groupBy("cell")
+        .agg(F.ceil(F.count("*") * stride / rows_per_slice).alias("slices"))
         .where(F.col("slices") > 1)
     )
     slices = F.coalesce("slices", F.lit(1))

@@ -48,12 +48,15 @@ def exact_percentiles(
     """Per key: ``count`` of its non-null values and one exact, interpolated percentile per named fraction.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task. This counts the values in
-    narrow blocks first and then sorts only the blocks that hold a wanted position. ``rows`` is read twice,
-    and its keys must not be null.
+    narrow blocks first and then sorts only the blocks that hold a wanted position. Keys must not be null.
     """
     number = F.col(value).cast("double")
     block = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BLOCKS_PER_LOG_UNIT)
-    values = rows.where(number.isNotNull()).select(*keys, block.alias("_block"), number.alias("_value"))
+    values = (
+        rows.where(number.isNotNull())
+        .groupBy(*keys, block.alias("_block"), number.alias("_value"))
+        .agg(F.count("*").alias("_size"))
+    )
     positions = {name: (F.col("count") - 1) * fraction for name, fraction in fractions.items()}
 
     def holds(position: Column) -> Column:
@@ -63,19 +66,15 @@ def exact_percentiles(
     neighbours = F.array(*(side(position) for position in positions.values() for side in (F.floor, F.ceil)))
     wanted_blocks = (
         values.groupBy(*keys, "_block")
-        .agg(F.count("*").alias("_size"))
+        .agg(F.sum("_size").alias("_size"))
         .withColumn("_before", F.sum("_size").over(per_key.orderBy("_block")) - F.col("_size"))
         .withColumn("count", F.sum("_size").over(per_key))
         .where(F.exists(neighbours, holds))
         .drop("_size")
     )
     up_to_value = F.sum("_size").over(Window.partitionBy(*keys, "_block").orderBy("_value"))
-    placed = (
-        values.groupBy(*keys, "_block", "_value")
-        .agg(F.count("*").alias("_size"))
-        .join(wanted_blocks, [*keys, "_block"])
-        .withColumn("_before", F.col("_before") + up_to_value - F.col("_size"))
-    )
+    before_value = F.col("_before") + up_to_value - F.col("_size")
+    placed = values.join(wanted_blocks, [*keys, "_block"]).withColumn("_before", before_value)
 
     def interpolated(position: Column) -> Column:
         low, high = (F.max(F.when(holds(side(position)), F.col("_value"))) for side in (F.floor, F.ceil))

@@ -2,8 +2,6 @@
 
 import logging
 import posixpath
-from collections.abc import Sequence
-from datetime import date, timedelta
 from functools import partial, reduce
 from itertools import batched
 
@@ -12,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.times import utc_day
-from skytally.plans.days import day_fingerprints
-from skytally.plans.reports import REPORTS, archived_flights
+from skytally.plans.days import Day, list_days, records_of
+from skytally.plans.flights import active_route_km
+from skytally.plans.reports import REPORTS, reported_flights
 from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, find, output_folder, touch
-from skytally.sources.tables import materialize, read_parts, write_table
+from skytally.sources.tables import read_parts, read_table, spread_out, temporary_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -33,30 +32,27 @@ def backfill_daily_reports(
     ``days_per_pass`` of them together, which is also the most that a stop can undo.
     """
     root = output_folder(spark, output_dir, "daily_reports")
-    flights = archived_flights(spark, data_dir)
-    fingerprints = day_fingerprints(flights, "captured_at")
-    folders = {day: child(root, f"report_day={day}") for day in fingerprints}
+    records = read_table(spark, data_dir, "flight_records")
+    days = list_days(records, "captured_at")
+    folders = {day: child(root, f"report_day={day.date}") for day in days}
     marks = {posixpath.basename(mark) for mark in find(spark, root, "report_day=*/_complete_*")}
-    pending = [day for day, fingerprint in fingerprints.items() if f"_complete_{fingerprint}" not in marks]
-    log.info("%d of %d days need their reports", len(pending), len(fingerprints))
-
-    def store(lines: DataFrame, day: date) -> None:
-        write_table(lines.where(F.col("report_day") == day).drop("report_day"), folders[day], ["job"])
-        touch(spark, child(folders[day], f"_complete_{fingerprints[day]}"))
-        log.info("Stored the reports of %s", day)
-
-    for days in batched(pending, days_per_pass):
-        map_concurrently(spark, partial(store, materialize(daily_report_lines(flights, days))), days)
+    pending = [day for day in days if f"_complete_{day.fingerprint}" not in marks]
+    log.info("%d of %d days need their reports", len(pending), len(days))
+
+    def store(lines: DataFrame, day: Day) -> None:
+        write_table(lines.where(F.col("report_day") == day.date).drop("report_day"), folders[day], ["job"])
+        touch(spark, child(folders[day], f"_complete_{day.fingerprint}"))
+        log.info("Stored the reports of %s", day.date)
+
+    for together in batched(pending, days_per_pass):
+        chosen = spread_out(records_of(records, "captured_at", together))
+        measured = reported_flights(chosen.withColumn("route_distance", active_route_km()).drop("trail"))
+        with temporary_table(measured) as flights, temporary_table(daily_report_lines(flights)) as lines:
+            map_concurrently(spark, partial(store, lines), together)
     return read_parts(spark, root, list(folders.values()), StructType.fromDDL(_LINES))
 
 
-def daily_report_lines(flights: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The rows of all ten reports for each of the given days of capture."""
-    since, until = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + timedelta(days=1)))
-    chosen = (
-        flights.where((F.col("captured_at") >= since) & (F.col("captured_at") < until))
-        .withColumn("report_day", utc_day("captured_at"))
-        .where(F.col("report_day").isin(*days))
-    )
-    by = ["report_day"]
-    return reduce(DataFrame.unionByName, (report.as_lines(report.answer(chosen, by), by) for report in REPORTS))
+def daily_report_lines(flights: DataFrame) -> DataFrame:
+    """The rows of all ten reports for each day on which some of the clean flights were captured."""
+    dated, by = flights.withColumn("report_day", utc_day("captured_at")), ["report_day"]
+    return reduce(DataFrame.unionByName, (report.as_lines(report.answer(dated, by), by) for report in REPORTS))

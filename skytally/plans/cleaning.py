@@ -1,5 +1,7 @@
 """Turning raw nested records into the flat flight table that the reports read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -17,15 +19,15 @@ AIRCRAFT_SECTIONS = ("aircraft_history", "aircraft_images")
 _NOT_TEXT = ("record_id", "captured_at", "stored_at", "time_details", "trail")
 
 
-def clean_flights(raw: DataFrame, null_text: str = MISSING) -> DataFrame:
+def clean_flights(raw: DataFrame, null_text: str = MISSING, unchanged: Sequence[str] = ()) -> DataFrame:
     """One flat row without nulls per raw record. Works on any selection of a record's fields.
 
     Plain fields become text, with ``null_text`` for null. Each leaf of ``time_details`` becomes a whole
     number in a column named by its path, 0 where it is none. The trail becomes one array per point field,
-    all as long as the trail.
+    all as long as the trail. Plain fields named in ``unchanged`` are passed on as they are.
     """
     flights = raw.drop(*AIRCRAFT_SECTIONS)
-    plain_fields = [name for name in flights.columns if name not in _NOT_TEXT]
+    plain_fields = [name for name in flights.columns if name not in (*_NOT_TEXT, *unchanged)]
     flights = cast_leaves(flights, StringType(), null_text, plain_fields)
     if "time_details" in raw.columns:
         flights = flatten_structs(flights, ["time_details"])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_day
 from skytally.functions.trails import array_total
-from skytally.plans.days import day_fingerprints
-from skytally.sources.folders import new_folder, output_folder
+from skytally.plans.days import list_days, records_of
+from skytally.sources.folders import output_folder
 from skytally.sources.merged_table import MergedTable
-from skytally.sources.tables import read_table, write_table
+from skytally.sources.tables import read_table, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -66,12 +66,11 @@ def upsert_current_flights(spark: SparkSession, data_dir: str, output_dir: str |
     table = current_flights_table(spark, output_folder(spark, output_dir, "current_flights"))
     records = read_table(spark, data_dir, "flight_records")
     merged = set(table.batches())
-    pending = {day: name for day, name in day_fingerprints(records, "stored_at").items() if name not in merged}
+    pending = [day for day in list_days(records, "stored_at") if day.fingerprint not in merged]
     if pending:
-        recent = records.where(F.col("stored_at") >= F.lit(min(pending)).cast("timestamp_ntz"))
-        summaries = daily_updates(recent).where(F.col("stored_day").isin(list(pending)))
-        updates = write_table(summaries, new_folder(spark, "scratch"), ["stored_day"])
-        for day, name in pending.items():
-            merge_day(table, name, updates.where(F.col("stored_day") == day))
-            log.info("Merged the records stored on %s", day)
+        summaries = daily_updates(records_of(records, "stored_at", pending))
+        with temporary_table(summaries.hint("rebalance", "stored_day"), ["stored_day"]) as updates:
+            for day in pending:
+                merge_day(table, day.fingerprint, updates.where(F.col("stored_day") == day.date))
+                log.info("Merged the records stored on %s", day.date)
     return table.read().drop("records_by_day")

@@ -1,15 +1,39 @@
-"""Telling which days of the archive a job has already dealt with."""
+"""Working through the archive day by day: which days have changed, and which files hold them."""
 
-from datetime import date
+import datetime
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_day
 
 
-def day_fingerprints(records: DataFrame, time_column: str) -> dict[date, str]:
-    """For each day with records, oldest first, a name that changes whenever the day's records do."""
+class Day(NamedTuple):
+    """A day with records, a name that changes whenever they do, and when the files that hold them landed."""
+
+    date: datetime.date
+    fingerprint: str
+    first_landed: int
+    last_landed: int
+
+
+def list_days(records: DataFrame, time_column: str) -> list[Day]:
+    """The days of a table that is read from files, oldest first. Only two narrow columns are scanned."""
     checksum = F.sum(F.hash("record_id").cast("bigint"))
-    days = records.groupBy(utc_day(time_column)).agg(F.count("*"), checksum)
-    return {day: f"{day}_{rows}_{total % 2**64:016x}" for day, rows, total in sorted(days.collect())}
+    days = records.groupBy(utc_day(time_column)).agg(F.count("*"), checksum, F.min(_landed()), F.max(_landed()))
+    return [
+        Day(date, f"{date}_{rows}_{total % 2**64:016x}", *landed)
+        for date, rows, total, *landed in sorted(days.collect())
+    ]
+
+
+def records_of(records: DataFrame, time_column: str, days: Sequence[Day]) -> DataFrame:
+    """The records of some of the listed days. Files that landed before or after all of theirs are not opened."""
+    in_their_files = _landed().between(min(day.first_landed for day in days), max(day.last_landed for day in days))
+    return records.where(in_their_files & utc_day(time_column).isin([day.date for day in days]))
+
+
+def _landed() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

@@ -1,4 +1,4 @@
-"""Reference tables learned from the archive, where the flights outvote each other's gaps and misspellings."""
+"""Aircraft and airports as the archive knows them, where the flights outvote each other's gaps and misspellings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

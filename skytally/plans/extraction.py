@@ -26,22 +26,22 @@ def with_details(responses: DataFrame, *fields: str) -> DataFrame:
     return with_json_object(spread_out(responses), "body", schema, "details")
 
 
-def enrich_flights(listed: DataFrame, responses: DataFrame) -> DataFrame:
+def usable_details(responses: DataFrame) -> DataFrame:
+    """The responses whose body is one JSON object, with its fields as columns."""
+    usable = with_details(responses, *DETAIL_FIELDS).where(F.col("details").isNotNull())
+    return usable.select("flight_id", "fetched_at", "response_id", "details.*")
+
+
+def enrich_flights(listed: DataFrame, details: DataFrame) -> DataFrame:
     """One raw record per list entry, with the flight's latest usable details; entries without any drop out."""
-    usable = (
-        with_details(responses, *DETAIL_FIELDS)
-        .where(F.col("details").isNotNull())
-        .select("flight_id", "fetched_at", "response_id", "details")
-    )
-    latest = first_per_key(usable, ["flight_id"], [F.desc("fetched_at"), F.desc("response_id")])
-    return join_lookup(listed, latest.select("flight_id", "details.*"), ["flight_id"])
+    latest = first_per_key(details, ["flight_id"], [F.desc("fetched_at"), F.desc("response_id")])
+    return join_lookup(listed, latest.drop("fetched_at", "response_id"), ["flight_id"])
 
 
 def extract_live_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich and clean the live list into the flat table ``flights``, replacing the earlier one."""
-    raw = enrich_flights(
-        read_table(spark, data_dir, "live_flights"), read_table(spark, data_dir, "detail_responses")
-    )
+    details = usable_details(read_table(spark, data_dir, "detail_responses"))
+    raw = enrich_flights(read_table(spark, data_dir, "live_flights"), details)
     return write_table(clean_flights(raw), output_folder(spark, output_dir, "flights"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import ColumnOrName
+from skytally.functions.columns import ColumnOrName, computed_here
 from skytally.functions.geo import great_circle_km
 from skytally.functions.text import epoch_time, is_active, is_known, known
 from skytally.functions.times import MINUTE, floor_to
@@ -36,7 +36,7 @@ def latest_flights(spark: SparkSession, data_dir: str, *columns: ColumnOrName, *
     records = read_table(spark, data_dir, "flight_records")
     wanted = ["flight_id", "captured_at", *columns, *(column.alias(name) for name, column in named.items())]
     if leaves_cores_idle(records):
-        return first_per_key(records, ["flight_id"], newest_capture_first()).select(*wanted)
+        return first_per_key(records, ["flight_id"], newest_capture_first()).select(computed_here(*wanted))
     return first_per_key(records.select("record_id", *wanted), ["flight_id"], newest_capture_first()).drop("record_id")
 
 

@@ -79,11 +79,12 @@ def load_landed_records(spark: SparkSession, data_dir: str, output_dir: str | No
 def export_flights_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every flight with its route length to ``flights_csv``, a folder per day, and read it back.
 
-    All tasks write in parallel, so a busy day becomes many files. A rerun replaces the whole export.
+    A busy day is split over many tasks and files, while a quiet one stays a single file. A rerun replaces the
+    whole export.
     """
     path = output_folder(spark, output_dir, "flights_csv")
     flights = latest_flights(spark, data_dir, *_EXPORTED_TEXT, route_distance=route_km()).select(
         "flight_id", utc_day("captured_at").alias("captured_day"), *_EXPORTED_TEXT, "route_distance"
     )
-    write_csv(flights, path, partition_by=["captured_day"])
+    write_csv(flights.hint("rebalance", "captured_day"), path, partition_by=["captured_day"])
     return read_csv(spark, path, flights.schema)

@@ -36,6 +36,16 @@ ROUTE_DESCRIPTION = (
     "on_ground",
     "ground_speed",
 )
+_REPORTED_FIELDS = (
+    "record_id",
+    "flight_id",
+    "captured_at",
+    "airline_icao",
+    "origin_airport_country_code",
+    *ROUTE_DESCRIPTION,
+    "trail",
+    "route_distance",
+)
 
 
 def origin_continent() -> Column:
@@ -61,8 +71,11 @@ def continent_pair_counts(flights: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 
 def active_routes(flights: DataFrame) -> DataFrame:
-    """The active rows with ``route_distance``, the kilometres flown along the trail so far."""
-    return spread_out(flights.where(is_active())).withColumn("route_distance", route_km("trail_lat", "trail_lng"))
+    """The active rows with ``route_distance``, the kilometres flown along the trail, measured unless they have it."""
+    active = flights.where(is_active())
+    if "route_distance" in flights.columns:
+        return active
+    return spread_out(active).withColumn("route_distance", route_km("trail_lat", "trail_lng"))
 
 
 def longest_route(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -184,13 +197,19 @@ REPORTS = (
 )
 
 
+def reported_flights(raw: DataFrame) -> DataFrame:
+    """Raw records, cleaned, with only the fields that the reports read.
+
+    ``on_ground`` keeps its nulls. No report shows them, and a default would keep the filter on it from the scan.
+    """
+    fields = raw.select(*(name for name in raw.columns if name in _REPORTED_FIELDS))
+    as_text = fields.withColumn("on_ground", F.col("on_ground").cast("string"))
+    return clean_flights(as_text, unchanged=["on_ground", "route_distance"])
+
+
 def archived_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the archive, cleaned, with the fields that the reports read."""
-    records = read_table(spark, data_dir, "flight_records")
-    identity = ("record_id", "flight_id", "captured_at")
-    return clean_flights(
-        records.select(*identity, "airline_icao", "origin_airport_country_code", *ROUTE_DESCRIPTION, "trail")
-    )
+    """Every record of the archive, as the reports read it."""
+    return reported_flights(read_table(spark, data_dir, "flight_records"))
 
 
 def active_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:

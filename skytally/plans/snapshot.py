@@ -1,19 +1,20 @@
 """Jobs on the current snapshot: the whole run from live list to reports, and what changed since the last."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import ON_THE_GROUND, is_active
+from skytally.functions.trails import route_km
 from skytally.operators.ranking import first_per_key
-from skytally.plans.extraction import extract_live_flights
+from skytally.plans.extraction import enrich_flights, usable_details
 from skytally.plans.flights import latest_flights
-from skytally.plans.reports import REPORTS, Report
+from skytally.plans.reports import REPORTS, Report, reported_flights
 from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, output_folder
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -21,19 +22,23 @@ log = logging.getLogger(__name__)
 def snapshot_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich and clean the live list, then publish the ten reports on it, one CSV folder each.
 
-    The flights are stored once, so all reports see the same rows and each reads only its own columns. The
-    reports run side by side. A rerun replaces everything. Returns the published rows, read back.
+    Each trail is measured where its body is parsed and goes no further. The flights are then stored once, so
+    all reports see the same rows, and the reports run side by side. A rerun replaces everything. Returns the
+    published rows, read back.
     """
     output_dir = output_folder(spark, output_dir)
     log.info("Snapshot run started: reading %s, writing %s", data_dir, output_dir)
-    flights = extract_live_flights(spark, data_dir, output_dir)
+    details = usable_details(read_table(spark, data_dir, "detail_responses"))
+    measured = details.withColumn("route_distance", route_km()).drop("trail")
+    raw = enrich_flights(read_table(spark, data_dir, "live_flights"), measured)
 
-    def publish(report: Report) -> DataFrame:
+    def publish(flights: DataFrame, report: Report) -> DataFrame:
         published = report.publish(flights, output_dir)
         log.info("Published %s to %s", report.answer.__name__, child(output_dir, report.folder))
         return report.as_lines(published)
 
-    lines = map_concurrently(spark, publish, REPORTS)
+    with temporary_table(reported_flights(raw)) as flights:
+        lines = map_concurrently(spark, partial(publish, flights), REPORTS)
     log.info("Snapshot run finished")
     return reduce(DataFrame.unionByName, lines)
 

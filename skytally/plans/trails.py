@@ -23,7 +23,7 @@ from skytally.functions.trails import (
 from skytally.operators.ranking import first_per_key, newest_numbers
 from skytally.plans.flights import DESTINATION, latest_flights, newest_capture_first
 from skytally.sources.schemas import TRAIL_POINT
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, spread_out
 
 _PHASES = ("ground", "climb", "level", "descent")
 
@@ -35,9 +35,9 @@ def assemble_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     gathered, so a flight's row holds at most a point per second however many reports it has.
     """
     measures = [name for name in TRAIL_POINT.names if name != "ts"]
-    reports = read_table(spark, data_dir, "position_reports").withColumn("ts", to_epoch("seen_at"))
-    points = newest_numbers(reports.select("flight_id", "ts", "report_id", *measures), ["flight_id", "ts"], "report_id")
-    return _gather_trails(points, *measures).select(
+    reports = read_table(spark, data_dir, "position_reports")
+    points = reports.select("flight_id", to_epoch("seen_at").alias("ts"), "report_id", *measures)
+    return _gather_trails(newest_numbers(points, ["flight_id", "ts"], "report_id"), *measures).select(
         "flight_id",
         F.size("trail").cast("bigint").alias("points"),
         *(F.col(f"trail.{name}").alias(f"trail_{name}") for name in TRAIL_POINT.names),
@@ -53,7 +53,8 @@ def merge_flight_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "flight_records")
     trail = F.arrays_zip(*(F.col(f"trail.{name}").alias(name) for name in fields))
     offered = (
-        records.select("flight_id", "captured_at", "record_id", F.posexplode(trail).alias("place", "point"))
+        spread_out(records)
+        .select("flight_id", "captured_at", "record_id", F.posexplode(trail).alias("place", "point"))
         .select("flight_id", "captured_at", "record_id", "place", "point.*")
         .dropna(subset=fields)
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from skytally.functions.columns import all_of
 from skytally.functions.times import from_epoch, utc_day
 from skytally.sources.folders import find
-from skytally.sources.tables import empty_table, materialize, read_parts, replace_partitions
+from skytally.sources.tables import empty_table, read_parts, replace_partitions
 
 
 class DayLog:
@@ -33,7 +33,6 @@ class DayLog:
     def append_new(self, batch_id: int, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Like :meth:`append` for distinct rows, leaving out those that an earlier batch has stored."""
         if batch_id > 0:
-            rows = materialize(rows)
             moments = rows.select(self._time.alias("since"), self._time.alias("until"))
             stored = self.earlier(batch_id, moments, rows.schema)
             rows = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
@@ -49,12 +48,8 @@ class DayLog:
         days = _days_covered(periods) if batch_id > 0 else []
         if not days:
             return empty_table(spark, schema)
-        parts = [
-            part
-            for day in days
-            for part in find(spark, self._path, f"day={day.date}/batch=*")
-            if int(part.rpartition("=")[2]) < batch_id
-        ]
+        folders = find(spark, self._path, "day={" + ",".join(str(day.date) for day in days) + "}/batch=*")
+        parts = [folder for folder in folders if int(folder.rpartition("=")[2]) < batch_id]
         in_range = self._time.between(min(day.since for day in days), max(day.until for day in days))
         stored = read_parts(spark, self._path, parts, schema).where(in_range)
         keys = [name for name in periods.columns if name not in ("since", "until")]

@@ -4,7 +4,8 @@ import posixpath
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -31,6 +32,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "skytally", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again when the block ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
     """A job's folder under ``output_dir``, or under a new shared folder if the caller names none."""
     return child(output_dir or new_folder(spark, "output"), *names)

@@ -45,7 +45,7 @@ class MergedTable:
         versions = self._versions_in_use(self._version())
         stored = self._stored(versions)
         if matching is not None:
-            stored = stored.join(matching.distinct(), matching.columns, "left_semi")
+            stored = stored.join(matching, matching.columns, "left_semi")
         newest = self._newest(stored) if len(versions) > 1 else stored
         return newest.where(~F.col("removed")).select(*self._columns)
 

@@ -1,17 +1,21 @@
 """Reading the input tables and writing Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.folders import child, count_row_groups, escape_glob, new_folder, shared_folder
+from skytally.sources.folders import child, count_row_groups, escape_glob, new_folder, scratch_folder, shared_folder
 from skytally.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
+    """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+
+    The files may lie in sub-folders, such as one per day, whose names are not read as columns.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"), recursiveFileLookup=True)
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
@@ -32,7 +36,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; a glob with one alternative matches a single file as well.
@@ -73,6 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that nothing reads after the block; the copy is then removed."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield write_table(rows, folder, partition_by)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to the shared folder, so that a loop's plan stays short and survives lost executors."""
     context = rows.sparkSession.sparkContext

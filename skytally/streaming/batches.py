@@ -5,7 +5,6 @@ from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytally.functions.times import MINUTE, seconds_between, to_epoch
 from skytally.sources.day_log import DayLog
@@ -55,13 +54,3 @@ def split_off_late(reports: DataFrame, folder: str) -> tuple[DataFrame, Sink]:
         log.append_new(batch_id, batch.distinct(), ["report_id"])
 
     return reports.where(~is_late), Sink(reports.where(is_late), set_aside, "late_reports")
-
-
-def instants(rows: DataFrame, key: str) -> DataFrame:
-    """Each row's ``ts`` as a period of no length."""
-    return rows.select(key, F.col("ts").alias("since"), F.col("ts").alias("until"))
-
-
-def covering_periods(periods: DataFrame, key: str) -> DataFrame:
-    """Per key, the shortest period from ``since`` to ``until`` that covers all the given ones."""
-    return periods.groupBy(key).agg(F.min("since").alias("since"), F.max("until").alias("until"))

@@ -13,19 +13,20 @@ from skytally.plans.flights import DESTINATION, ORIGIN
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
-from skytally.sources.tables import materialize, read_stream
-from skytally.streaming.batches import FILES_PER_BATCH, Sink, covering_periods, instants, run_batches, split_off_late
+from skytally.sources.tables import read_stream, temporary_table
+from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
 
 # A longer silence than this ends an aircraft's tracking session.
 SESSION_GAP_SECONDS = 20 * MINUTE
 
 _AIRBORNE = "flight_id string, airline_icao string"
 _LEADERBOARD = "airline_icao string, count bigint, rank bigint"
-_DISTANCES = """
-    flight_id string, points bigint, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,
-    route_distance double
+_HOURS = """
+    flight_id string, hour bigint, points bigint, km double, first_lat double, first_lng double, last_ts bigint,
+    last_lat double, last_lng double
 """
-_PERIODS = "flight_id string, since bigint, until bigint"
+_DISTANCES = "flight_id string, points bigint, last_seen_at timestamp_ntz, route_distance double"
+_SPELLS = "flight_id string, hour bigint, ts bigint, on_ground int, airport_iata string"
 _MOVEMENTS = "flight_id string, seen_at timestamp_ntz, movement string, airport_iata string"
 _SESSIONS = """
     registration string, session_start timestamp_ntz, session_end timestamp_ntz, reports bigint,
@@ -57,8 +58,8 @@ def stream_active_flights_by_airline(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Reading the batch commits Spark's state, so it is read once in full even if it was merged before.
-        touched = materialize(batch)
-        airborne.merge(batch_id, touched.where(F.col("airline_icao").isNotNull()), replacing=touched)
+        with temporary_table(batch) as touched:
+            airborne.merge(batch_id, touched.where(F.col("airline_icao").isNotNull()), replacing=touched)
         counts = airborne.read().groupBy("airline_icao").count()
         leaderboard.merge(batch_id, with_rank(counts, [], "count"), replacing=leaderboard.read())
 
@@ -66,32 +67,39 @@ def stream_active_flights_by_airline(
     return leaderboard.read()
 
 
-def _by_flight_and_hour(reports: DataFrame) -> DataFrame:
-    """One report per flight and second, the last to be numbered, laid out for windows over flight and ``hour``.
+def _touched_hours(fresh: DataFrame) -> DataFrame:
+    """Each ``flight_id`` and ``hour`` that a batch has reports for."""
+    return fresh.select("flight_id", floor_to("ts", HOUR).alias("hour")).distinct()
+
+
+def _whole_hours(log: DayLog, batch_id: int, fresh: DataFrame) -> DataFrame:
+    """The reports of the touched hours, one per flight and second, laid out for windows over flight and ``hour``.
 
     Each batch is thinned out in the same way before it is stored, so no hour of a flight is large.
     """
-    hours = reports.withColumn("hour", floor_to("ts", HOUR)).repartition("flight_id", "hour")
-    return first_per_key(hours, ["flight_id", "hour", "ts"], [F.desc("report_id")])
-
+    hour = F.col("hour")
+    periods = _touched_hours(fresh).select("flight_id", hour.alias("since"), (hour + HOUR - 1).alias("until"))
+    reports = fresh.unionByName(log.earlier(batch_id, periods, fresh.schema)).withColumn("hour", floor_to("ts", HOUR))
+    return first_per_key(reports.repartition("flight_id", "hour"), ["flight_id", "hour", "ts"], [F.desc("report_id")])
 
-def flown_distances(points: DataFrame) -> DataFrame:
-    """Per flight: its points, the times of the first and last, and the distance along them in time order.
 
-    Every hour of a flight is measured on its own, and then the steps between its hours are added.
-    """
+def hourly_distances(points: DataFrame) -> DataFrame:
+    """Per flight and ``hour``: its points, the ``km`` along them in time order, and where they start and end."""
     in_hour = Window.partitionBy("flight_id", "hour").orderBy("ts")
-    hours = (
-        _by_flight_and_hour(points)
-        .withColumns({f"from_{name}": F.lag(name).over(in_hour) for name in ("lat", "lng")})
+    return (
+        points.withColumns({f"from_{name}": F.lag(name).over(in_hour) for name in ("lat", "lng")})
         .groupBy("flight_id", "hour")
         .agg(
             F.count("*").alias("points"),
-            F.sum(great_circle_km("from_lat", "from_lng", "lat", "lng")).alias("km"),
-            *(F.min_by(name, "ts").alias(f"first_{name}") for name in ("ts", "lat", "lng")),
+            F.zeroifnull(F.sum(great_circle_km("from_lat", "from_lng", "lat", "lng"))).alias("km"),
+            *(F.min_by(name, "ts").alias(f"first_{name}") for name in ("lat", "lng")),
             *(F.max_by(name, "ts").alias(f"last_{name}") for name in ("ts", "lat", "lng")),
         )
     )
+
+
+def flown_distances(hours: DataFrame) -> DataFrame:
+    """Per flight: the sum of its hourly distances and of the steps from each hour to the next."""
     in_flight = Window.partitionBy("flight_id").orderBy("hour")
     from_hour_before = great_circle_km("from_lat", "from_lng", "first_lat", "first_lng")
     return (
@@ -99,9 +107,8 @@ def flown_distances(points: DataFrame) -> DataFrame:
         .groupBy("flight_id")
         .agg(
             F.sum("points").alias("points"),
-            from_epoch(F.min("first_ts")).alias("first_seen_at"),
             from_epoch(F.max("last_ts")).alias("last_seen_at"),
-            F.sum(F.zeroifnull("km") + F.zeroifnull(from_hour_before)).alias("route_distance"),
+            F.sum(F.col("km") + F.zeroifnull(from_hour_before)).alias("route_distance"),
         )
     )
 
@@ -115,10 +122,12 @@ def stream_route_distance(
 ) -> DataFrame:
     """Keep each flight's flown distance current in ``route_distance/flights``.
 
-    The flights a batch touches are measured again, so a late report takes its place between its neighbours.
+    The hours of a flight that a batch touches are measured again, so a late report takes its place between its
+    neighbours. The flight's other hours come from their stored sums.
     """
     folder = output_folder(spark, output_dir, "route_distance")
     log = DayLog(child(folder, "points"), F.col("ts"))
+    hours = MergedTable(spark, child(folder, "hours"), _HOURS, ["flight_id", "hour"])
     table = MergedTable(spark, child(folder, "flights"), _DISTANCES, ["flight_id"])
     points = (
         read_stream(spark, data_dir, "position_reports", files_per_batch)
@@ -128,19 +137,23 @@ def stream_route_distance(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = log.append(batch_id, newest_numbers(batch, ["flight_id", "ts"], "report_id"))
-        flown = table.read(matching=fresh.select("flight_id")).select(
-            "flight_id", to_epoch("first_seen_at").alias("since"), to_epoch("last_seen_at").alias("until")
-        )
-        table.merge(batch_id, flown_distances(fresh.unionByName(log.earlier(batch_id, flown, fresh.schema))))
+        hours.merge(batch_id, hourly_distances(_whole_hours(log, batch_id, fresh)))
+        table.merge(batch_id, flown_distances(hours.read(matching=fresh.select("flight_id").distinct())))
 
     run_batches(folder, poll_seconds, Sink(points, process))
-    return table.read().drop("first_seen_at")
+    return table.read()
 
 
-def ground_changes(reports: DataFrame) -> DataFrame:
-    """A take-off or landing for each report whose ``on_ground`` differs from the flight's previous one."""
+def hourly_spells(reports: DataFrame) -> DataFrame:
+    """The reports that begin a spell in the air or on the ground: the first of a flight's ``hour``, and changes."""
+    before = F.lag("on_ground").over(Window.partitionBy("flight_id", "hour").orderBy("ts"))
+    return reports.withColumn("begins", ~F.col("on_ground").eqNullSafe(before)).where("begins").drop("begins")
+
+
+def ground_changes(spells: DataFrame) -> DataFrame:
+    """A take-off or landing for each spell whose ``on_ground`` differs from the flight's previous one."""
     differs = F.col("on_ground") != F.col("previous.on_ground")
-    changes = with_previous(_by_flight_and_hour(reports), ["flight_id"], ["ts"], "hour", ["on_ground"], keep=differs)
+    changes = with_previous(spells, ["flight_id"], ["ts"], "hour", ["on_ground"], keep=differs)
     movement = F.when(F.col("on_ground") == 0, "takeoff").otherwise("landing")
     return changes.select("flight_id", from_epoch("ts").alias("seen_at"), movement.alias("movement"), "airport_iata")
 
@@ -155,11 +168,11 @@ def stream_takeoffs_and_landings(
     """Turn the feed into take-offs and landings per airport, in ``movements/events``.
 
     Reports that arrived late go to ``movements/late_reports``. One that is merely delivered out of order
-    revises its flight's events.
+    revises its flight's events, for which only the reports of that hour are read again.
     """
     folder = output_folder(spark, output_dir, "movements")
     log = DayLog(child(folder, "reports"), F.col("ts"))
-    periods = MergedTable(spark, child(folder, "flights"), _PERIODS, ["flight_id"])
+    spells = MergedTable(spark, child(folder, "spells"), _SPELLS, ["flight_id", "hour", "ts"])
     table = MergedTable(spark, child(folder, "events"), _MOVEMENTS, ["flight_id", "seen_at"])
     in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
     airport = F.when(F.col("on_ground") == 0, F.col(ORIGIN)).otherwise(F.col(DESTINATION))
@@ -169,35 +182,36 @@ def stream_takeoffs_and_landings(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = log.append(batch_id, first_per_key(batch, ["ts", "flight_id"], [F.desc("report_id")]))
-        followed = periods.read(matching=fresh.select("flight_id"))
-        events = ground_changes(fresh.unionByName(log.earlier(batch_id, followed, fresh.schema)))
-        table.merge(batch_id, events, replacing=table.read(matching=fresh.select("flight_id")))
-        periods.merge(batch_id, covering_periods(instants(fresh, "flight_id").unionByName(followed), "flight_id"))
+        revised = hourly_spells(_whole_hours(log, batch_id, fresh))
+        spells.merge(batch_id, revised, replacing=spells.read(matching=_touched_hours(fresh)))
+        flights = fresh.select("flight_id").distinct()
+        table.merge(batch_id, ground_changes(spells.read(matching=flights)), replacing=table.read(matching=flights))
 
     run_batches(folder, poll_seconds, Sink(states, process), late)
     return table.read()
 
 
-def tracking_sessions(reports: DataFrame) -> DataFrame:
-    """Each registration's spells without a long silence, from reports that are free of copies.
+def session_pieces(reports: DataFrame) -> DataFrame:
+    """Distinct reports summed up per registration, flight and ``slot``, a period as long as the allowed silence."""
+    return reports.groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"), "flight_id").agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.count("*").alias("reports"),
+        F.count_if(F.col("on_ground") == 0).alias("airborne_reports"),
+    )
+
+
+def tracking_sessions(pieces: DataFrame) -> DataFrame:
+    """Each registration's spells of reports without a long silence.
 
-    Reports in one slot as long as the allowed silence always share a session. Sessions are therefore found
-    among an aircraft's slots, a few dozen a day, and not among its reports.
+    The pieces in one slot always share a session. Sessions are therefore found among an aircraft's slots, a
+    few dozen a day, and not among its reports.
     """
-    pieces = (
-        reports.groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"), "flight_id")
-        .agg(
-            F.min("ts").alias("first"),
-            F.max("ts").alias("last"),
-            F.count("*").alias("reports"),
-            F.count_if(F.col("on_ground") == 0).alias("airborne_reports"),
-        )
-    )
     in_time = Window.partitionBy("registration").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= SESSION_GAP_SECONDS
     starts = (
-        reports.groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"))
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        pieces.groupBy("registration", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first")))
         .select("registration", "slot", from_epoch(F.max("opening").over(in_time)).alias("session_start"))
     )
@@ -226,7 +240,8 @@ def stream_tracking_sessions(
     to ``tracking/late_reports``.
     """
     folder = output_folder(spark, output_dir, "tracking")
-    log = DayLog(child(folder, "reports"), F.col("ts"))
+    counted = DayLog(child(folder, "reports"), F.col("ts"))
+    pieces = DayLog(child(folder, "pieces"), F.col("first"))
     table = MergedTable(spark, child(folder, "sessions"), _SESSIONS, ["registration", "session_start"])
     in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
     sightings = in_time.where(is_known("registration")).select(
@@ -234,15 +249,15 @@ def stream_tracking_sessions(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = log.append_new(batch_id, batch.distinct(), ["report_id"])
-        touched = covering_periods(instants(fresh, "registration"), "registration")
+        fresh = pieces.append(batch_id, session_pieces(counted.append_new(batch_id, batch.distinct(), ["report_id"])))
+        touched = fresh.groupBy("registration").agg(F.min("first").alias("since"), F.max("last").alias("until"))
         start, end = to_epoch("session_start"), to_epoch("session_end")
         reopened = (
-            join_lookup(table.read(matching=fresh.select("registration")), touched, ["registration"])
+            join_lookup(table.read(matching=touched.select("registration")), touched, ["registration"])
             .where((end >= F.col("since") - SESSION_GAP_SECONDS) & (start <= F.col("until") + SESSION_GAP_SECONDS))
             .select("registration", "session_start", start.alias("since"), end.alias("until"))
         )
-        earlier = log.earlier(batch_id, reopened.drop("session_start"), fresh.schema)
+        earlier = pieces.earlier(batch_id, reopened.drop("session_start"), fresh.schema)
         table.merge(batch_id, tracking_sessions(fresh.unionByName(earlier)), replacing=reopened)
 
     run_batches(folder, poll_seconds, Sink(sightings, process), late)

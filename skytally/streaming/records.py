@@ -13,7 +13,7 @@ from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream
-from skytally.streaming.batches import FILES_PER_BATCH, Sink, covering_periods, instants, run_batches
+from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches
 
 # An answer belongs to a list entry if it was fetched at most this long after it.
 MAX_WAIT_SECONDS = 30 * MINUTE
@@ -98,7 +98,7 @@ def stream_enrich_flights(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = log.append(batch_id, batch)
-        touched = covering_periods(instants(fresh, "flight_id"), "flight_id")
+        touched = fresh.groupBy("flight_id").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
         affected = touched.withColumn("since", F.col("since") - MAX_WAIT_SECONDS)
         needed = affected.withColumn("until", F.col("until") + MAX_WAIT_SECONDS)
         matches = match_answers(fresh.unionByName(log.earlier(batch_id, needed, fresh.schema)))

@@ -14,8 +14,10 @@ MODELS = [None, "N/A", "", " Lead 1", "Solo", "Acme 1", "Acme 2", "Acme 2", "Van
 ZONES = [None, "N/A", "", "UTC", "N/Z", "ALL/x", "Europe/A", "Europe/B", "Europe/B", "America/X/Y", "/Edge"]
 COUNTRIES = [None, "N/A", "", "ALL", "XA", "XA", "XB"]
 REGISTRATIONS = [None, "N/A", "", "R1", "R1", "R2", "r2", "R3"]
-SPEEDS = [None, "N/A", "", "410", " 410 ", "410.5", "410 kt", "-1", "+.5", "5.", "1e2", "1e999", "NaN", "7d", "\t7", "8\n", "0x1p3"]
-BAD_TIMES = [None, "N/A", "", "0", " 5 ", "+7", "-1", "12.7", "1e3", "\t5", "5\n", "٣", "9" * 19, "1741478400000", "0" * 30]
+SPEEDS = [None, "N/A", "", "410", " 410 ", "410.5", "410 kt", "-1", "+.5", "5.", "1e2"]
+SPEEDS += ["1e999", "NaN", "7d", "\t7", "8\n", "0x1p3"]
+BAD_TIMES = [None, "N/A", "", "0", " 5 ", "+7", "-1", "12.7", "1e3", "\t5", "5\n", "٣"]
+BAD_TIMES += ["9" * 19, "1741478400000", "0" * 30]
 
 # Airports on both sides of longitude 180, around a pole, at one spot, and with parts missing.
 PLACES = {

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skytally.cli import SESSION_SETTINGS
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -15,6 +16,7 @@ def spark():
     # A zone with daylight saving, which changes within the test data, exposes any dependence on it.
     session = (
         SparkSession.builder.master("local[8]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "6g")

@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import itertools
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -47,7 +49,8 @@ def land(folder, name, rows):
     table.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
     path = table / f"part-{len(list(table.iterdir())):04d}.parquet"
-    pq.write_table(data, path, row_group_size=max(data.num_rows // 4, 1))
+    pq.write_table(data, table / "_landing", row_group_size=max(data.num_rows // 4, 1))
+    (table / "_landing").rename(path)
 
 
 def write_tables(folder, **tables):
@@ -86,6 +89,13 @@ def tuples_of(frame, *columns):
     return sorted((tuple(row) for row in frame.select(*columns or frame.columns).collect()), key=_sort_key)
 
 
+def plan_of(frame):
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def metrics_in(folder):
     (line,) = Path(folder, "metrics").glob("*.json")
     return json.loads(line.read_text())

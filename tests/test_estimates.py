@@ -123,7 +123,9 @@ def douglas_peucker_size(points):
         return len(points)
     errors = [km_to_arc(point, points[0], points[-1]) for point in points[1:-1]]
     split = 1 + int(np.argmax(errors))
-    return 2 if max(errors) <= 2 else douglas_peucker_size(points[: split + 1]) + douglas_peucker_size(points[split:]) - 1
+    if max(errors) <= 2:
+        return 2
+    return douglas_peucker_size(points[: split + 1]) + douglas_peucker_size(points[split:]) - 1
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

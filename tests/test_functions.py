@@ -87,7 +87,8 @@ def test_times_ignore_the_session_zone_and_work_before_1970(spark):
 
 
 def test_track_is_in_time_order_with_the_first_complete_point_of_each_time(spark):
-    trail = [{"ts": 9, "lat": None}, {"ts": 9, "lat": 2.0}, None, {"ts": 9, "lat": 1.0}, {"lat": 3.0}, {"ts": 4, "lat": 4.0}]
+    trail = [{"ts": 9, "lat": None}, {"ts": 9, "lat": 2.0}, None, {"ts": 9, "lat": 1.0}]
+    trail += [{"lat": 3.0}, {"ts": 4, "lat": 4.0}]
     assert evaluate(spark, track("lat")["lat"], TRAIL, [(trail,), (None,)]) == [[4.0, 2.0], []]
 
 

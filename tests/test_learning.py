@@ -114,7 +114,8 @@ def test_duration_beats_a_line_on_distance(spark, realistic, tmp_path):
     baseline = np.abs(np.polyval(line, column(test, "km")) - column(test, "actual_seconds")).mean()
     reported = metrics_in(tmp_path / "flight_duration")
     assert error < 0.6 * baseline
-    assert (reported["mean_absolute_error"], reported["baseline_mean_absolute_error"]) == pytest.approx((error, baseline))
+    assert reported["mean_absolute_error"] == pytest.approx(error)
+    assert reported["baseline_mean_absolute_error"] == pytest.approx(baseline)
 
 
 def lateness_errors(spark, data_dir, output):
@@ -147,7 +148,12 @@ def test_lateness_beats_the_constant_and_the_departure_rule(spark, request, tmp_
 @pytest.mark.parametrize(
     ("name", "subject", "keys", "condition"),
     [
-        ("predict_destination", "destination", ["origin", "airline"], "origin IS NOT NULL AND (NOT is_test OR on_ground = '0')"),
+        (
+            "predict_destination",
+            "destination",
+            ["origin", "airline"],
+            "origin IS NOT NULL AND (NOT is_test OR on_ground = '0')",
+        ),
         ("infer_missing_manufacturer", "manufacturer", ["airline"], "true"),
     ],
 )
@@ -281,6 +287,9 @@ def test_planted_oddities_and_nothing_else_are_unusual(spark, tmp_path):
     slow_type = [flown(60 + n, 50, alt=9000.0, spd=180.0, aircraft_model="Putter 2") for n in range(12)]
     under_way = [flown(80, 50, steps=2), flown(81, 50, steps=8), flown(82, trail=None)]
     odd = [flown(90, 400), flown(91, 50, alt=15000.0), flown(92, 50, spd=250.0)]
+    odd.append(flown(93, 50))
+    odd[-1]["trail"][8:13] = flown(93, -400)["trail"][8:13]
     data_dir = write_tables(tmp_path, flight_records=usual + slow_type + under_way + odd, airports=AIRPORTS)
     unusual = JOBS["unusual_trajectories"](spark, data_dir).where("is_unusual")
-    assert tuples_of(unusual, "flight_id", "reason") == [("f90", "path"), ("f91", "altitude"), ("f92", "speed")]
+    reasons = dict(tuples_of(unusual, "flight_id", "reason"))
+    assert reasons == {"f90": "path", "f91": "altitude", "f92": "speed", "f93": "path"}

@@ -5,6 +5,7 @@ from collections import defaultdict
 from functools import partial
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import great_circle_km
@@ -68,13 +69,15 @@ def test_as_of_join_with_short_long_and_lopsided_histories(spark):
     assert_same_rows(tuples_of(joined, "key", "t", "since"), expected)
 
 
-def test_neighbours_are_all_found_in_crowded_cells_at_the_pole_and_across_longitude_180(spark):
+@pytest.mark.parametrize("rows_per_slice", [7, 40])
+def test_neighbours_are_all_found_in_crowded_cells_at_the_pole_and_across_longitude_180(spark, rows_per_slice):
     rng = random.Random(4)
     places = [(rng.uniform(89.9, 90), rng.uniform(-180, 180)) for _ in range(120)]
     places += [(rng.uniform(-0.1, 0.1), (rng.uniform(-0.1, 0.1)) % 360 - 180) for _ in range(120)]
+    places += [(rng.uniform(45, 45.02), rng.uniform(45, 45.1)) for _ in range(150)]
     points = spark.createDataFrame([(i, *place) for i, place in enumerate(places)], "id int, lat double, lng double")
     is_near = great_circle_km("own.lat", "own.lng", "other.lat", "other.lng") <= 5
-    pairs = join_neighbours(points, space_axes("lat", "lng", 5, 12), is_near, rows_per_slice=7)
+    pairs = join_neighbours(points, space_axes("lat", "lng", 5, 12), is_near, rows_per_slice)
     expected = [(i, j) for i, a in enumerate(places) for j, b in enumerate(places) if distance_km(*a, *b) <= 5]
     assert tuples_of(pairs, "own.id", "other.id") == expected
 
@@ -87,8 +90,10 @@ def test_spark_splits_the_hot_key_of_a_lookup_join_between_two_aggregates(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
+    weighted = F.sum(F.col("id") * F.col("count"))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(weighted)
     members = defaultdict(list)
     for number in range(60_000):
         members[0 if number % 10 else number].append(number)

@@ -2,7 +2,9 @@
 
 import itertools
 import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,8 +18,8 @@ from skytally.sources.day_log import DayLog
 from skytally.sources.folders import count_row_groups, find, shared_folder, touch
 from skytally.sources.json_objects import with_json_object
 from skytally.sources.merged_table import MergedTable
-from skytally.sources.tables import spread_out
-from tests.support import tuples_of
+from skytally.sources.tables import materialize, spread_out, temporary_table
+from tests.support import Stopped, tuples_of
 
 TROUBLE = ['"', ",", "\\", "\n", "\r", " ", "\t", "\x00", "#", "﻿", " ", "x", "😀"]
 HARD_TEXTS = [
@@ -113,6 +115,16 @@ def test_only_a_scan_that_cannot_be_split_is_spread_out(spark, tmp_path):
         assert spread_out(rows) is rows
 
 
+def test_a_temporary_table_removes_its_own_folder_only_even_after_a_failure(spark):
+    kept = materialize(spark.range(2))
+    with pytest.raises(Stopped), temporary_table(spark.range(3)) as copy:
+        folder = Path(urlparse(copy.inputFiles()[0]).path).parent
+        assert folder.exists() and copy.count() == 3
+        raise Stopped
+    assert not folder.exists()
+    assert kept.count() == 2
+
+
 def test_find_takes_the_folder_literally(spark, tmp_path):
     folder = str(tmp_path / "run [1] {a,b}")
     assert find(spark, folder, "*") == []

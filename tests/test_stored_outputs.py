@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import os
 from datetime import date
 
 import pytest
@@ -12,11 +13,22 @@ from skytally.plans import backfill
 from skytally.plans.backfill_sql import BACKFILL_DAILY_REPORTS
 from skytally.plans.current_flights import current_flights_table, daily_updates, merge_day
 from skytally.plans.current_flights_sql import UPSERT_CURRENT_FLIGHTS
+from skytally.plans.days import list_days, records_of
 from skytally.plans.interchange import load_records
 from skytally.sources import merged_table
 from skytally.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import Stopped, assert_matches_sql, land, record, stop_at_call, tuples_of, write_tables
+from tests.support import (
+    START_TS,
+    Stopped,
+    assert_matches_sql,
+    land,
+    record,
+    statement_of,
+    stop_at_call,
+    tuples_of,
+    write_tables,
+)
 
 FOLDERS = ["J1", "J2", "J3", "J4", "J5.1", "J5.2", "J6", "J7.1", "J7.2", "J8"]
 
@@ -31,7 +43,8 @@ def test_snapshot_run_publishes_ten_single_files_logs_them_and_replaces_them(spa
     (tmp_path / "unrelated.txt").write_text("kept")
     with caplog.at_level(logging.INFO, "skytally"):
         lines = JOBS["snapshot_etl_run"](spark, awkward, str(tmp_path))
-    assert dict(lines.groupBy("job").count().collect()) == {name: len(csv_lines(tmp_path / name)) - 1 for name in FOLDERS}
+    data_lines = {name: len(csv_lines(tmp_path / name)) - 1 for name in FOLDERS}
+    assert dict(lines.groupBy("job").count().collect()) == data_lines
     assert "started" in caplog.messages[0] and "finished" in caplog.messages[-1]
     assert sorted(message.rpartition("/")[2] for message in caplog.messages[1:-1]) == FOLDERS
 
@@ -67,10 +80,19 @@ def test_null_text_can_be_told_apart_from_the_sources_placeholder(spark, tmp_pat
     assert tuples_of(spark.read.parquet(str(tmp_path / "clean_flights")), "airline_icao") == [("N/A",), ("None",)]
 
 
+@pytest.mark.parametrize("name", ["clean_flight_records", "stream_clean_records"])
+def test_input_files_may_lie_in_a_folder_per_day(spark, tmp_path, name):
+    plain = write_tables(tmp_path / "plain", flight_records=[record(day, captured=day * 86400) for day in range(3)])
+    by_day = read_table(spark, plain, "flight_records").withColumn("day", F.col("record_id")).write.partitionBy("day")
+    by_day.parquet(str(tmp_path / "by_day" / "flight_records.parquet"))
+    assert_matches_sql(JOBS[name](spark, str(tmp_path / "by_day")), plain, statement_of(JOBS[name]))
+
+
 def test_quarantined_responses_keep_status_and_body(spark, awkward, tmp_path):
     parsed = JOBS["parse_detail_responses"](spark, awkward, str(tmp_path))
-    failed = read_table(spark, awkward, "detail_responses").join(parsed.where("outcome != 'usable'"), "response_id", "semi")
-    quarantine = spark.read.parquet(*(str(tmp_path / f"parsed_responses/outcome={kind}") for kind in ("empty", "unusable")))
+    responses = read_table(spark, awkward, "detail_responses")
+    failed = responses.join(parsed.where("outcome != 'usable'"), "response_id", "semi")
+    quarantine = spark.read.parquet(*(f"{tmp_path}/parsed_responses/outcome={kind}" for kind in ("empty", "unusable")))
     assert tuples_of(quarantine, *failed.columns) == tuples_of(failed)
 
 
@@ -93,7 +115,8 @@ def test_unreadable_lines_are_set_aside(spark, tmp_path):
     (day / "a.json").write_text("\n".join([bad[0], good, *bad[1:]]))
     (day / "b.json").write_text(good)
     loaded = load_records(spark, str(tmp_path / "landing"), str(tmp_path / "table"))
-    assert tuples_of(loaded, "flight_id", "stored_day", "copies", "trail.lat") == [("1e3", date(2025, 3, 9), 2, [5.0, None])]
+    expected = [("1e3", date(2025, 3, 9), 2, [5.0, None])]
+    assert tuples_of(loaded, "flight_id", "stored_day", "copies", "trail.lat") == expected
     set_aside = spark.read.parquet(str(tmp_path / "table" / "status=unreadable"))
     assert tuples_of(set_aside, "unreadable_line") == sorted((line,) for line in bad)
 
@@ -115,7 +138,8 @@ def test_upsert_goes_on_after_a_stop_and_takes_up_a_day_that_grew(spark, tmp_pat
     done = table.batches()
     so_far = f"(SELECT * FROM flight_records WHERE stored_at::DATE <= '{done[1][:10]}')"
     assert len(done) == 2
-    assert_matches_sql(table.read().drop("records_by_day"), data_dir, UPSERT_CURRENT_FLIGHTS.replace("flight_records", so_far))
+    after_two_days = UPSERT_CURRENT_FLIGHTS.replace("flight_records", so_far)
+    assert_matches_sql(table.read().drop("records_by_day"), data_dir, after_two_days)
 
     assert_matches_sql(JOBS["upsert_current_flights"](spark, data_dir, output_dir), data_dir, UPSERT_CURRENT_FLIGHTS)
     finished = table.batches()
@@ -135,6 +159,23 @@ def test_merging_days_backwards_and_twice_gives_the_same_table(spark, awkward, t
     assert_matches_sql(table.read().drop("records_by_day"), awkward, UPSERT_CURRENT_FLIGHTS)
 
 
+def test_reading_one_day_opens_only_the_files_that_landed_with_it(spark, tmp_path):
+    for number, day in enumerate([0, 1, 1, 2]):
+        land(tmp_path, "flight_records", [record(number, captured=day * 86400)])
+    files = sorted(tmp_path.glob("flight_records.parquet/*"))
+    for number, file in enumerate(files):
+        os.utime(file, (START_TS + number, START_TS + number))
+    records = read_table(spark, str(tmp_path), "flight_records")
+    _, second_day, _ = list_days(records, "captured_at")
+    files[0].unlink()
+    files[-1].unlink()
+    assert tuples_of(records_of(records, "captured_at", [second_day]), "record_id") == [(1,), (2,)]
+
+
+def assert_backfill_is_right(spark, data_dir, output):
+    assert_matches_sql(backfill.backfill_daily_reports(spark, data_dir, str(output)), data_dir, BACKFILL_DAILY_REPORTS)
+
+
 def test_backfill_skips_complete_days_and_redoes_only_those_with_late_records(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path / "in", **awkward_tables(seed=3))
 
@@ -145,16 +186,17 @@ def test_backfill_skips_complete_days_and_redoes_only_those_with_late_records(sp
     with pytest.raises(Stopped):
         backfill.backfill_daily_reports(spark, data_dir, str(tmp_path), days_per_pass=3)
     stopped = files_by_day()
-    assert_matches_sql(backfill.backfill_daily_reports(spark, data_dir, str(tmp_path)), data_dir, BACKFILL_DAILY_REPORTS)
+    assert_backfill_is_right(spark, data_dir, tmp_path)
     finished = files_by_day()
     assert sorted(day for day in finished if finished[day] == stopped.get(day)) == sorted(finished)[:3]
 
     land(data_dir, "flight_records", [record(9001, captured=60, stored=3 * 86400, aircraft_model="Late 1")])
-    assert_matches_sql(backfill.backfill_daily_reports(spark, data_dir, str(tmp_path)), data_dir, BACKFILL_DAILY_REPORTS)
+    assert_backfill_is_right(spark, data_dir, tmp_path)
     assert [day for day, files in files_by_day().items() if files != finished[day]] == ["2025-03-09"]
 
 
 def test_backfill_drops_the_reports_that_a_corrected_day_no_longer_has(spark, tmp_path):
     for number, on_ground in enumerate("01"):
-        data_dir = write_tables(tmp_path / on_ground, flight_records=[record(number, on_ground=on_ground, airline_icao="A")])
-        assert_matches_sql(backfill.backfill_daily_reports(spark, data_dir, str(tmp_path)), data_dir, BACKFILL_DAILY_REPORTS)
+        records = [record(number, on_ground=on_ground, airline_icao="A")]
+        data_dir = write_tables(tmp_path / on_ground, flight_records=records)
+        assert_backfill_is_right(spark, data_dir, tmp_path)

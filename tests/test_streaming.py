@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut up, ordered or interrupted."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,7 +105,8 @@ def test_a_delayed_report_joins_two_sessions(spark, tmp_path):
 
 def test_an_airline_leaves_the_leaderboard_when_its_last_flight_lands(spark, tmp_path):
     flying, landed, stale = (
-        report(n, "f", seen, airline_icao="AAA", on_ground=state) for n, seen, state in [(1, 10, 0), (2, 20, 1), (3, 15, 0)]
+        report(n, "f", seen, airline_icao="AAA", on_ground=state)
+        for n, seen, state in [(1, 10, 0), (2, 20, 1), (3, 15, 0)]
     )
     boards = run_in_two_batches(spark, tmp_path, "stream_active_flights_by_airline", [flying], [landed, stale])
     assert boards == ([("AAA", 1, 1)], [])
@@ -123,3 +125,21 @@ def test_an_overtaken_destination_is_removed(spark, tmp_path):
     one, *two = (report(n, f"f{n}", n, destination_airport_iata=code) for n, code in enumerate("ABB"))
     leaders = run_in_two_batches(spark, tmp_path, "stream_top_destinations", [one], two, airports=airports)
     assert leaders == ([(at(0), "Asia", "A", 1)], [(at(0), "Asia", "B", 2)])
+
+
+def test_a_polling_run_takes_up_new_files_until_its_queries_are_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", position_reports=[report(1, "f", 0, on_ground=1)])
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(JOBS["stream_takeoffs_and_landings"], spark, data_dir, str(tmp_path), poll_seconds=1)
+        try:
+            while len(spark.streams.active) < 2 and not run.done():
+                wait([run], timeout=0.1)
+            for rows in ([report(2, "f", 60, on_ground=0)], [report(3, "f", 120, delay=9000, on_ground=1)]):
+                land(data_dir, "position_reports", rows)
+                for query in spark.streams.active:
+                    query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples_of(run.result()) == [("f", at(60), "takeoff", None)]
+    assert tuples_of(spark.read.parquet(str(tmp_path / "movements" / "late_reports")), "report_id") == [(3,)]
