@@ -21,7 +21,7 @@ from skytally.plans import (
     snapshot,
     trails,
 )
-from skytally.streaming import continents, flights, records
+from skytally.streaming import continents, flights, records, sessions
 
 _JOBS = (
     snapshot.snapshot_etl_run,
@@ -96,7 +96,7 @@ _JOBS = (
     flights.stream_active_flights_by_airline,
     flights.stream_route_distance,
     flights.stream_takeoffs_and_landings,
-    flights.stream_tracking_sessions,
+    sessions.stream_tracking_sessions,
     continents.stream_speed_by_continent,
     continents.stream_top_destinations,
     network.airport_hub_rank,

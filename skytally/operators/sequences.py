@@ -42,6 +42,14 @@ def with_previous(
     )
 
 
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` for :func:`with_previous` where any number of rows can share a period of time.
+
+    It costs a shuffle, in which Spark cuts the order into ranges of about equal size.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import ColumnOrName, computed_here
 from skytally.functions.geo import great_circle_km
 from skytally.functions.text import epoch_time, is_active, is_known, known
-from skytally.functions.times import MINUTE, floor_to
 from skytally.functions.trails import route_km
 from skytally.operators.ranking import first_per_key
-from skytally.operators.sequences import with_previous
+from skytally.operators.sequences import with_even_blocks, with_previous
 from skytally.sources.tables import leaves_cores_idle, read_table
 
 ORIGIN = "origin_airport_iata"
@@ -68,14 +67,9 @@ def chained_flights(spark: SparkSession, data_dir: str, **named: Column) -> Data
         **named,
     )
     departed = flights.where(is_known("registration") & F.col("departure").isNotNull())
-    return with_previous(
-        departed.withColumn("minute", floor_to("departure", MINUTE)),
-        keys=["registration"],
-        order=["departure", "flight_id"],
-        block="minute",
-        columns=["flight_id", "arrival", "destination"],
-        keep=F.col("previous").isNotNull(),
-    )
+    keys, order = ["registration"], ["departure", "flight_id"]
+    blocks = with_even_blocks(departed, keys, order)
+    return with_previous(blocks, keys, order, "block", ["flight_id", "arrival", "destination"], F.isnotnull("previous"))
 
 
 def active_route_km() -> Column:

@@ -217,7 +217,9 @@ def active_route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = active_routes(archived_flights(spark, data_dir))
     measured = routes.select("record_id", *ROUTE_DESCRIPTION, "route_distance")
     # A global sort reads its input twice. Behind a shuffle, the trails are read and measured only once.
-    return measured.hint("rebalance").orderBy(F.desc("route_distance"), "record_id")
+    # That shuffle also deals out copies, so its partition lets the sort split a large group of them.
+    dealt = measured.hint("rebalance").withColumn("salt", F.spark_partition_id())
+    return dealt.orderBy(F.desc("route_distance"), "record_id", "salt").drop("salt")
 
 
 def busiest_airline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

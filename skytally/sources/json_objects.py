@@ -24,7 +24,9 @@ def with_json_object(rows: DataFrame, text_column: str, schema: StructType, name
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     item = StructType([*schema.fields, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("unreadable", StringType())])
-    parsed = F.when(text.rlike(_OPENS_AN_OBJECT), F.from_json(sealed, envelope, _STANDARD_JSON))
+    # The pattern has to decode the whole text, so the usual case is tested without it.
+    opens_an_object = text.startswith("{") | text.rlike(_OPENS_AN_OBJECT)
+    parsed = F.when(opens_an_object, F.from_json(sealed, envelope, _STANDARD_JSON))
 
     items = F.col("_envelope.items")
     is_one_object = (

@@ -1,12 +1,11 @@
-"""Following single flights and aircraft through the position feed."""
+"""Following single flights through the position feed."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import great_circle_km
-from skytally.functions.text import is_known, known
-from skytally.functions.times import HOUR, MINUTE, floor_to, from_epoch, to_epoch
-from skytally.operators.joins import join_lookup
+from skytally.functions.text import known
+from skytally.functions.times import HOUR, floor_to, from_epoch, to_epoch
 from skytally.operators.ranking import first_per_key, newest_numbers, with_rank
 from skytally.operators.sequences import with_previous
 from skytally.plans.flights import DESTINATION, ORIGIN
@@ -16,9 +15,6 @@ from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream, temporary_table
 from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
 
-# A longer silence than this ends an aircraft's tracking session.
-SESSION_GAP_SECONDS = 20 * MINUTE
-
 _AIRBORNE = "flight_id string, airline_icao string"
 _LEADERBOARD = "airline_icao string, count bigint, rank bigint"
 _HOURS = """
@@ -28,10 +24,6 @@ _HOURS = """
 _DISTANCES = "flight_id string, points bigint, last_seen_at timestamp_ntz, route_distance double"
 _SPELLS = "flight_id string, hour bigint, ts bigint, on_ground int, airport_iata string"
 _MOVEMENTS = "flight_id string, seen_at timestamp_ntz, movement string, airport_iata string"
-_SESSIONS = """
-    registration string, session_start timestamp_ntz, session_end timestamp_ntz, reports bigint,
-    airborne_reports bigint, flights bigint
-"""
 
 
 def stream_active_flights_by_airline(
@@ -189,76 +181,3 @@ def stream_takeoffs_and_landings(
 
     run_batches(folder, poll_seconds, Sink(states, process), late)
     return table.read()
-
-
-def session_pieces(reports: DataFrame) -> DataFrame:
-    """Distinct reports summed up per registration, flight and ``slot``, a period as long as the allowed silence."""
-    return reports.groupBy("registration", floor_to("ts", SESSION_GAP_SECONDS).alias("slot"), "flight_id").agg(
-        F.min("ts").alias("first"),
-        F.max("ts").alias("last"),
-        F.count("*").alias("reports"),
-        F.count_if(F.col("on_ground") == 0).alias("airborne_reports"),
-    )
-
-
-def tracking_sessions(pieces: DataFrame) -> DataFrame:
-    """Each registration's spells of reports without a long silence.
-
-    The pieces in one slot always share a session. Sessions are therefore found among an aircraft's slots, a
-    few dozen a day, and not among its reports.
-    """
-    in_time = Window.partitionBy("registration").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_time) <= SESSION_GAP_SECONDS
-    starts = (
-        pieces.groupBy("registration", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first")))
-        .select("registration", "slot", from_epoch(F.max("opening").over(in_time)).alias("session_start"))
-    )
-    return (
-        join_lookup(pieces, starts, ["registration", "slot"])
-        .groupBy("registration", "session_start")
-        .agg(
-            from_epoch(F.max("last")).alias("session_end"),
-            F.sum("reports").alias("reports"),
-            F.sum("airborne_reports").alias("airborne_reports"),
-            F.count_distinct("flight_id").alias("flights"),
-        )
-    )
-
-
-def stream_tracking_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    poll_seconds: int | None = None,
-) -> DataFrame:
-    """Keep each aircraft's spells of unbroken tracking in ``tracking/sessions``, to show use and coverage.
-
-    A batch reopens only the sessions close to its reports, and may join them. Reports that arrived late go
-    to ``tracking/late_reports``.
-    """
-    folder = output_folder(spark, output_dir, "tracking")
-    counted = DayLog(child(folder, "reports"), F.col("ts"))
-    pieces = DayLog(child(folder, "pieces"), F.col("first"))
-    table = MergedTable(spark, child(folder, "sessions"), _SESSIONS, ["registration", "session_start"])
-    in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
-    sightings = in_time.where(is_known("registration")).select(
-        "registration", to_epoch("seen_at").alias("ts"), "report_id", "flight_id", "on_ground"
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = pieces.append(batch_id, session_pieces(counted.append_new(batch_id, batch.distinct(), ["report_id"])))
-        touched = fresh.groupBy("registration").agg(F.min("first").alias("since"), F.max("last").alias("until"))
-        start, end = to_epoch("session_start"), to_epoch("session_end")
-        reopened = (
-            join_lookup(table.read(matching=touched.select("registration")), touched, ["registration"])
-            .where((end >= F.col("since") - SESSION_GAP_SECONDS) & (start <= F.col("until") + SESSION_GAP_SECONDS))
-            .select("registration", "session_start", start.alias("since"), end.alias("until"))
-        )
-        earlier = pieces.earlier(batch_id, reopened.drop("session_start"), fresh.schema)
-        table.merge(batch_id, tracking_sessions(fresh.unionByName(earlier)), replacing=reopened)
-
-    run_batches(folder, poll_seconds, Sink(sightings, process), late)
-    return table.read()

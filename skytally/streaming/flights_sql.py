@@ -26,16 +26,3 @@ STREAM_TAKEOFFS_AND_LANDINGS = f"""
     FROM (SELECT * FROM {ON_TIME} WHERE on_ground IN (0, 1) {_ONE_PER_SECOND})
     QUALIFY on_ground <> lag(on_ground) OVER (PARTITION BY flight_id ORDER BY seen_at)
 """
-
-STREAM_TRACKING_SESSIONS = f"""
-    WITH marked AS (
-        SELECT *, coalesce(seen_at > lag(seen_at) OVER (PARTITION BY registration ORDER BY seen_at)
-            + INTERVAL 20 MINUTE, true) AS opens
-        FROM {ON_TIME} WHERE registration <> 'N/A'
-    ), numbered AS (
-        SELECT *, sum(opens::INTEGER) OVER (PARTITION BY registration ORDER BY seen_at) AS spell FROM marked
-    )
-    SELECT registration, min(seen_at) AS session_start, max(seen_at) AS session_end, count(*) AS reports,
-        count(*) FILTER (on_ground = 0) AS airborne_reports, count(DISTINCT flight_id) AS flights
-    FROM numbered GROUP BY registration, spell
-"""

@@ -1,7 +1,7 @@
 """The skew-proof operators against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -12,7 +12,7 @@ from skytally.functions.geo import great_circle_km
 from skytally.operators.joins import join_as_of, join_lookup
 from skytally.operators.proximity import join_neighbours, space_axes
 from skytally.operators.ranking import top_ranks
-from skytally.operators.sequences import exact_percentiles, with_previous
+from skytally.operators.sequences import exact_percentiles, with_even_blocks, with_previous
 from tests.support import assert_same_rows, distance_km, tuples_of
 
 
@@ -32,6 +32,15 @@ def test_previous_row_is_found_across_blocks_and_gaps(spark):
     assert tuples_of(chain(keep=F.col("t") - F.col("previous.t") > 9), "key", "t", "previous.t") == after_a_gap
 
 
+def test_even_blocks_split_a_key_whose_rows_all_share_one_time(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(8000).withColumns({"key": F.lit("hot"), "t": F.lit(0)}).repartition(5)
+    blocks = with_even_blocks(rows, ["key"], ["t", "id"])
+    found = tuples_of(with_previous(blocks, ["key"], ["t", "id"], "block", ["id"]), "id", "previous.id", "block")
+    assert [row[:2] for row in found] == list(enumerate([None, *range(7999)]))
+    assert max(Counter(row[2] for row in found).values()) < 2000
+
+
 def test_percentiles_equal_numpy(spark):
     rng = random.Random(2)
     groups = {

@@ -2,12 +2,14 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.catalog import JOBS
 from skytally.plans.reports import archived_flights, leading_airline, longest_route, mean_routes
-from tests.support import plan_of
+from tests.support import plan_of, record, tuples_of, write_tables
 
 # These run their loops or size checks as soon as they are called, and return only the last step.
 EAGER = ["airport_hub_rank", "airline_network_components", "shortest_routes_from_hub", "earliest_arrival_from_hub"]
@@ -55,3 +57,11 @@ def test_a_large_archive_sends_each_flights_length_and_not_its_trail_through_the
     means = JOBS["avg_route_by_known_continent"](spark, awkward)
     assert columns_shuffled(means)[0] == {"flight_id", "captured_at", "record_id", "continent", "route_distance"}
     assert "row_number(), 1, Partial" in plan_of(means)
+
+
+def test_the_sort_of_all_routes_splits_a_large_group_of_copies(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = [record(number, on_ground="0") for number in [0] * 4000 + list(range(4000))]
+    routes = JOBS["active_route_distances"](spark, write_tables(tmp_path, flight_records=records))
+    tasks = Counter(tuples_of(routes, F.spark_partition_id()))
+    assert tasks.total() == 8000 and max(tasks.values()) < 2000
