@@ -55,23 +55,42 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     if chosen.job not in JOBS:
         parser.error(f"there is no job {chosen.job!r}; see --list")
 
-    settings = json.loads(chosen.config.read_text(encoding="utf-8")) if chosen.config else {}
+    try:
+        settings = _read_settings(chosen.config) if chosen.config else {}
+        chosen.options = _checked_options(chosen.job, settings.get("options", {}), chosen.set)
+    except (OSError, ValueError) as problem:
+        parser.error(str(problem))
     chosen.input = chosen.input or settings.get("input")
     chosen.output = chosen.output or settings.get("output")
     if not chosen.input or not chosen.output:
         parser.error("give --input and --output, or a --config file that names them")
+    return chosen
+
 
-    defaults = job_options(JOBS[chosen.job])
-    chosen.options = dict(settings.get("options", {}))
-    for name, _, text in (assignment.partition("=") for assignment in chosen.set):
+def _read_settings(path: Path) -> dict[str, Any]:
+    try:
+        settings = json.loads(path.read_text(encoding="utf-8"))
+    except json.JSONDecodeError as problem:
+        raise ValueError(f"{path} is not JSON: {problem}") from problem
+    if not isinstance(settings, dict) or set(settings) - {"input", "output", "options"}:
+        raise ValueError(f'{path} must hold an object with no other keys than "input", "output" and "options"')
+    return settings
+
+
+def _checked_options(job: str, from_file: dict[str, Any], assignments: Sequence[str]) -> dict[str, Any]:
+    """The options from the file and then the command line, each converted to the type of its default."""
+    defaults = job_options(JOBS[job])
+    given = from_file | {name: text for name, _, text in (assignment.partition("=") for assignment in assignments)}
+    options = {}
+    for name, value in given.items():
+        if name not in defaults:
+            raise ValueError(f"{job} has no option {name!r}; it takes {sorted(defaults)}")
+        kind = int if defaults[name] is None else type(defaults[name])
         try:
-            chosen.options[name] = text if isinstance(defaults.get(name, ""), str) else json.loads(text)
-        except json.JSONDecodeError:
-            parser.error(f"{name} takes a number, not {text!r}")
-    unknown = sorted(set(chosen.options) - set(defaults))
-    if unknown:
-        parser.error(f"{chosen.job} has no option {unknown[0]!r}; it takes {sorted(defaults)}")
-    return chosen
+            options[name] = defaults[name] if value is None else kind(str(value))
+        except ValueError as problem:
+            raise ValueError(f"{name} takes a number ({kind.__name__}), not {value!r}") from problem
+    return options
 
 
 def describe_jobs() -> str:

@@ -2,10 +2,10 @@
 
 A watermark would bound their state by discarding rows whose files land out of order, and these results must
 not depend on that order. So what a job has to remember is kept in tables partitioned by day. A micro-batch
-reads back only the days and keys that it touches and merges only the result rows that they affect.
+reads back only the days that it touches, looks up the result rows of its keys and writes only those.
 
-Every job takes the same options. ``output_dir`` holds its checkpoint and tables, and a run with the same
+Every job takes the same options. ``output_dir`` holds its checkpoints and tables, and a run with the same
 folder resumes where the last one stopped. ``files_per_batch`` limits the size of a micro-batch. Without
 ``poll_seconds`` a run works through the files that have landed and returns the table; with it, the run keeps
-looking for new files until the query is stopped.
+looking for new files until its queries are stopped.
 """

@@ -46,6 +46,24 @@ def test_mistakes_are_explained_before_spark_starts(capsys, arguments, complaint
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (None, "No such file"),
+        ('{"input": ', "is not JSON"),
+        ('{"output/": "out"}', "no other keys"),
+        ('{"options": {"days_per_pass": 1.5}}', "takes a number (int)"),
+    ],
+)
+def test_a_faulty_settings_file_is_explained(tmp_path, capsys, content, complaint):
+    path = tmp_path / "settings.json"
+    if content:
+        path.write_text(content)
+    with pytest.raises(SystemExit):
+        parse_arguments(["backfill_daily_reports", "--input", "in", "--output", "out", "--config", str(path)])
+    assert complaint in capsys.readouterr().err
+
+
 def test_every_job_is_listed_and_documented(capsys):
     main(["--list"])
     assert re.findall(r"^\w+", capsys.readouterr().out, re.MULTILINE) == list(JOBS)
