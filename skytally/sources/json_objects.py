@@ -16,12 +16,12 @@ def with_json_object(rows: DataFrame, text_column: str, schema: StructType, name
     """Add the struct column ``name``: the text parsed under ``schema``, or null if it is no such object.
 
     Unknown keys are ignored. ``from_json`` alone stops at the end of the first value and overlooks whatever
-    follows, so the text is parsed inside an array whose second element carries the text's own checksum. That
-    element comes out second, and last, only if the text is one complete object.
+    follows, so the text is parsed inside an array, between two seals that carry its checksum. The array comes out
+    as just these three elements only if the text is one complete object.
     """
     text = F.col(text_column)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    sealed = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     item = StructType([*schema.fields, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("unreadable", StringType())])
     # The pattern has to decode the whole text, so the usual case is tested without it.
@@ -29,12 +29,11 @@ def with_json_object(rows: DataFrame, text_column: str, schema: StructType, name
     parsed = F.when(opens_an_object, F.from_json(sealed, envelope, _STANDARD_JSON))
 
     items = F.col("_envelope.items")
-    is_one_object = (
-        F.col("_envelope.unreadable").isNull() & (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-    )
+    is_sealed = (F.get(items, 0)["_seal"] == seal) & (F.get(items, 2)["_seal"] == seal)
+    is_one_object = F.col("_envelope.unreadable").isNull() & (F.size(items) == 3) & is_sealed
     # Filters cannot be pushed below a generator, so each text is parsed once whatever the caller does next.
     return (
         rows.withColumn("_envelope", F.explode_outer(F.array(parsed)))
-        .withColumn(name, F.when(is_one_object, F.get(items, 0).dropFields("_seal")))
+        .withColumn(name, F.when(is_one_object, F.get(items, 1).dropFields("_seal")))
         .drop("_envelope")
     )

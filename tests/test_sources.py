@@ -46,6 +46,7 @@ def test_only_one_well_formed_object_parses(spark):
     texts += [whole + tail for tail in (" \r\n", "x", "}", "]", "]}", ",", ",{}", whole, ',{"_seal":1}]}', "\x00")]
     texts += ["{'name': 'a'}", '{"x": NaN}', '{"x": 01}', '{"x": 1,}', '{"x": "\t"}', '{"x": "\\q"}', "{x: 1}"]
     texts += ['{"x": 1 /* note */}', f"[{whole}]", "null", "7", '"text"', "{}", '{"_seal": "mine"}', '{"_seal": 5}']
+    texts += ['{}],"items":[{"name": "a"}', '{}],"items":[{},{"name": "a"}']
 
     def strictly_parsed(text):
         def refuse(constant):
