@@ -74,6 +74,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(file).close()
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file and return its full URI."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(file).toUri().toString()
+
+
 def count_row_groups(rows: DataFrame) -> int | None:
     """About how many row groups lie behind the rows, judged by their first file; None unless that is Parquet."""
     spark, files = rows.sparkSession, () if rows.isStreaming else rows._jdf.inputFiles()
