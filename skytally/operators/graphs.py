@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import all_of
-from skytally.sources.tables import cut_lineage, materialize
+from skytally.operators.joins import join_lookup
+from skytally.sources.tables import StepTable, cut_lineage, materialize
 
 # Up to this many edges a shuffle costs more than the step it serves, so steps are chained without one.
 SMALL_GRAPH_EDGES = 250_000
@@ -123,32 +124,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which turn every component into
     a star around its smallest node in a number of steps that grows with the logarithm of its length.
     """
-    high, low = F.col("high"), F.col("low")
-    ends = F.inline(
-        F.array(
-            F.struct(high.alias("node"), low.alias("other")), F.struct(low.alias("node"), high.alias("other"))
-        )
-    )
-    node, other = F.col("node"), F.col("other")
-    smallest_around = F.least(node, F.min(other).over(Window.partitionBy(node)))
-    smallest_below = F.min(low).over(Window.partitionBy(high))
-
-    links = cut_lineage(
-        edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct()
-    )
-    is_small = links.count() <= SMALL_GRAPH_EDGES
-    while True:
-        links = links.coalesce(1) if is_small else links
-        for _ in range(3):
-            links = links.select(ends).withColumn("low", smallest_around).where(other > node)
-            links = links.select(other.alias("high"), low).withColumn("lowest", smallest_below)
-            moved = F.when(low == F.col("lowest"), high).otherwise(low)
-            links = links.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-        links = cut_lineage(links)
-        nodes = (
-            links.select(ends)
-            .groupBy(node)
-            .agg(F.least(node, F.min(other)).alias("component"), F.count("*").alias("links"))
-        )
-        if nodes.where((F.col("component") != node) & (F.col("links") > 1)).isEmpty():
-            return nodes.drop("links")
+    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    both_ends = F.stack(F.lit(2), high, low, low, high).alias("node", "other")
+    around = [F.least("node", F.min("other")).alias("component"), F.count("*").alias("n_links")]
+    outside_stars = F.count_if((F.col("component") != F.col("node")) & (F.col("n_links") > 1))
+
+    links = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).where(high != low)
+    with StepTable() as link_steps, StepTable() as node_steps:
+        while True:
+            links = link_steps.store(links.distinct())
+            nodes = links.select(both_ends).groupBy("node").agg(*around)
+            nodes, [n_outside] = node_steps.store_measured(nodes, outside_stars)
+            if not n_outside:
+                return materialize(nodes.drop("n_links"))
+            links = join_lookup(links, nodes.withColumnRenamed("node", "low"), ["low"])
+            links = links.select(high, F.col("component").alias("low"))
+            links = join_lookup(links, links.groupBy(high).agg(F.min(low).alias("lowest")), ["high"])
+            links = links.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))

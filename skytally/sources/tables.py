@@ -1,9 +1,9 @@
 """Reading the input tables and writing Parquet tables."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.sources.folders import child, count_row_groups, escape_glob, new_folder, scratch_folder, shared_folder
@@ -84,6 +84,24 @@ def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterat
         yield write_table(rows, folder, partition_by)
 
 
+class StepTable(ExitStack):
+    """The state of a loop, written to the shared folder at every step so that it survives lost executors.
+
+    Each version is removed as soon as the next is stored, and the last one when the ``with`` block ends.
+    """
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the current one."""
+        with self.pop_all():
+            return self.enter_context(temporary_table(rows))
+
+    def store_measured(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Like :meth:`store`, and return the values of some aggregates, computed by the same job."""
+        observation = Observation()
+        named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
+        return self.store(rows.observe(observation, *named)), list(observation.get.values())
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint rows to the shared folder, so that a loop's plan stays short and survives lost executors."""
     context = rows.sparkSession.sparkContext
