@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import evaluate_once
+from skytally.llm.spans import merge_spans, span, total_length
 from skytally.llm.tables import ROW_KEY, row_key, settle, whole_row, with_new_text
 from skytally.llm.words import words_of
 from skytally.operators.joins import join_lookup
@@ -48,11 +48,10 @@ def scan_contamination(
         scans = [settle(_scan(docs, part, opening), child(scratch, f"scan-{n}")) for n, part in enumerate(parts)]
         findings = settle(_verify(reduce(DataFrame.union, scans), ngrams))
 
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return (
         join_lookup(docs.select(whole_row(), *row_key()), findings, ROW_KEY)
-        .select("row", "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
+        .select("row", "n_words", total_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
         .withColumn("contaminated", contaminated)
     )
 
@@ -66,7 +65,7 @@ def remove_hit_spans(scanned: DataFrame) -> DataFrame:
     """All documents of :func:`scan_contamination`, without their hit words and the punctuation after those."""
 
     def is_clean(_: Column, index: Column) -> Column:
-        return ~F.exists("spans", lambda span: (index > span["start"]) & (index <= span["stop"]))
+        return ~F.exists("spans", lambda run: (index > run["start"]) & (index <= run["stop"]))
 
     # The added space makes sure that piece 0 is what stands before the first word.
     pieces = F.split(F.concat(F.lit(" "), "row.text"), _BEFORE_WORD)
@@ -104,7 +103,7 @@ def _scan(docs: DataFrame, ngrams: DataFrame, opening: int) -> DataFrame:
 
 def _verify(candidates: DataFrame, ngrams: DataFrame) -> DataFrame:
     """Per document its ``n_words``, and the ``spans`` and ``item_ids`` of the candidates that are n-grams."""
-    window = F.struct("start", (F.col("start") + F.size("phrase")).alias("stop"))
+    window = span(F.col("start"), F.col("start") + F.size("phrase"))
     hits = candidates.join(ngrams, "phrase").select(*ROW_KEY, window.alias("window"), "item_id")
     sizes = candidates.where(F.col("start") == 0).select(*ROW_KEY, "n_words")
     return (
@@ -115,21 +114,5 @@ def _verify(candidates: DataFrame, ngrams: DataFrame) -> DataFrame:
             F.collect_set("window").alias("windows"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .select(*ROW_KEY, "n_words", _merged(F.col("windows")).alias("spans"), "item_ids")
+        .select(*ROW_KEY, "n_words", merge_spans(F.col("windows")).alias("spans"), "item_ids")
     )
-
-
-def _merged(windows: Column) -> Column:
-    """The maximal runs that the windows cover.
-
-    With starts and stops sorted apart, a run ends wherever a stop lies before the following start.
-    """
-
-    def runs(ends: Column) -> Column:
-        starts, stops = ends["starts"], ends["stops"]
-        firsts = F.filter(starts, lambda start, index: (index == 0) | (start > F.get(stops, index - 1)))
-        lasts = F.filter(stops, lambda stop, index: F.coalesce(stop < F.get(starts, index + 1), F.lit(True)))
-        return F.zip_with(firsts, lasts, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-
-    ends = F.struct(F.sort_array(windows["start"]).alias("starts"), F.sort_array(windows["stop"]).alias("stops"))
-    return evaluate_once(ends, runs)

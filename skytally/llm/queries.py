@@ -7,9 +7,12 @@ from skytally.llm.chats import format_chats
 from skytally.llm.decontamination import scan_contamination
 from skytally.llm.language import fit_language_model, predict_language
 from skytally.llm.licenses import scan_licenses
+from skytally.llm.near_duplicates import near_duplicate_groups
 from skytally.llm.packing import cut_into_pieces, pack_pieces
+from skytally.llm.repeats import find_repeated_spans, remaining_bytes
 from skytally.llm.search import build_block_index, quantize, search_top_k
 from skytally.llm.sharding import assign_shards, equal_shards, rendezvous_shard
+from skytally.llm.spans import total_length
 from skytally.llm.tables import read_corpus_table, settle, text_or_empty
 from skytally.llm.token_shards import open_token_shards, read_documents, write_token_shards
 from skytally.llm.tokens import share_tokenizer
@@ -54,6 +57,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
     return search_top_k(build_block_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by shingles of five words and a similarity of at least 0.75."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in a string of 200 that occurs twice, and the checksum of the rest."""
+    return find_repeated_spans(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "row.doc_id",
+        F.zeroifnull(F.octet_length("row.text")).cast("bigint").alias("n_bytes"),
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2(remaining_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, from which, and whether that is too many."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
