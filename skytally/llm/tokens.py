@@ -55,7 +55,9 @@ class WordEncoder:
         self._begins_word = np.ones(256, bool)
         self._begins_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
         self._words = self._word_ids = pa.array([], pa.binary())
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ids(_PROBE).tolist():
+        splitter = self._tokenizer.pre_tokenizer
+        splits_words = splitter is not None and len(splitter.pre_tokenize_str("a b\nc")) >= 3
+        if not splits_words or self.encode(pa.array([_PROBE]))[0].tolist() != self._ids(_PROBE).tolist():
             self._begins_word[:], self._divider = False, None
         self._words = self._word_ids = pa.array([], pa.binary())
 
