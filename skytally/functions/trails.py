@@ -70,8 +70,8 @@ def step_seconds(start: Column, end: Column) -> Column:
 
 
 def array_total(values: ColumnOrName, dtype: str = "double") -> Column:
-    """The sum of an array in its order; 0 for an empty one."""
-    return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: total + value)
+    """The sum of an array in its order; 0 for an empty one, null if a whole number overflows."""
+    return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: F.try_add(total, value))
 
 
 def path_km(points: ColumnOrName) -> Column:

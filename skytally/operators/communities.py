@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.graphs import Graph, connected_components, is_own_state
 from skytally.operators.ranking import first_per_key
-from skytally.sources.tables import materialize
+from skytally.sources.tables import StepTable, materialize
 
 _STEPS_PER_PHASE = 6
 # A smaller gain in modularity can come from the order of a floating-point sum alone.
@@ -24,16 +24,17 @@ def find_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
     degrees = graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     total_weight = graph.edges.agg(F.sum("weight")).first()[0] or 1
     best, best_score = degrees.withColumn("community", F.col("node")), -1.0
-    for phase, improve in enumerate(cycle([_move_nodes, _merge_communities])):
-        members = improve(graph, best, total_weight, phase)
-        gain = modularity(graph, members) - best_score
-        if gain > _NOISE:
-            best, best_score = members, best_score + gain
-        if improve is _merge_communities and gain < min_gain:
-            break
-    inside = _with_end_communities(graph, best).where(F.col("src_community") == F.col("dst_community"))
-    parts = best.join(connected_components(inside), "node", "left")
-    return parts.select("node", "degree", F.coalesce("component", "node").alias("community"))
+    with StepTable() as trials, StepTable() as leaders:
+        for phase, improve in enumerate(cycle([_move_nodes, _merge_communities])):
+            members = improve(graph, best, total_weight, phase, trials)
+            gain = modularity(graph, members) - best_score
+            if gain > _NOISE:
+                best, best_score, leaders, trials = members, best_score + gain, trials, leaders
+            if improve is _merge_communities and gain < min_gain:
+                break
+        inside = _with_end_communities(graph, best).where(F.col("src_community") == F.col("dst_community"))
+        parts = best.join(connected_components(inside), "node", "left")
+        return materialize(parts.select("node", "degree", F.coalesce("component", "node").alias("community")))
 
 
 def modularity(graph: Graph, members: DataFrame) -> float:
@@ -48,7 +49,7 @@ def modularity(graph: Graph, members: DataFrame) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int) -> DataFrame:
+def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:
     """Move nodes greedily. A changing quarter of them sits each step out, or pairs would swap for ever."""
     community_degree = F.sum("degree").over(Window.partitionBy("community"))
     ties = [
@@ -68,10 +69,10 @@ def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int)
         heard = graph.spread(members.withColumn("community_degree", community_degree))
         options = heard.groupBy("node", "community").agg(*ties).withColumn("degree", degree)
         members = first_per_key(options, ["node"], preference).select("node", "degree", "community", "step")
-    return materialize(members.drop("step"))
+    return into.store(members.drop("step"))
 
 
-def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phase: int) -> DataFrame:
+def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:
     """Move whole communities, as the nodes of the graph that they form."""
     between = (
         _with_end_communities(graph, members)
@@ -80,12 +81,10 @@ def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phas
         .agg(F.sum("weight").alias("weight"))
     )
     alone = members.groupBy("community").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("community"))
-    moves = _move_nodes(Graph(between), alone, total_weight, phase).select(
-        F.col("node").alias("community"), F.col("community").alias("joins")
-    )
-    return members.join(moves, "community", "left").select(
-        "node", "degree", F.coalesce("joins", "community").alias("community")
-    )
+    with StepTable() as coarse_edges, StepTable() as coarse_members:
+        moved = _move_nodes(Graph(between, coarse_edges.store), alone, total_weight, phase, coarse_members)
+        merged = members.join(moved.select("node", "community").toDF("community", "joins"), "community", "left")
+        return into.store(merged.select("node", "degree", F.coalesce("joins", "community").alias("community")))
 
 
 def _with_end_communities(graph: Graph, members: DataFrame) -> DataFrame:

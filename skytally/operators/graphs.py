@@ -1,52 +1,49 @@
 """Iterative graph algorithms as joins and aggregates over edges with the columns ``src`` and ``dst``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import all_of
 from skytally.operators.joins import join_lookup
-from skytally.sources.tables import StepTable, cut_lineage, materialize
+from skytally.sources.tables import StepTable, materialize
 
-# Up to this many edges a shuffle costs more than the step it serves, so steps are chained without one.
-SMALL_GRAPH_EDGES = 250_000
-
-# Steps taken between two checkpoints, which is also how often convergence is tested.
+# Steps that run as one Spark job, which stores its result and tests for convergence.
 _STEPS_PER_PASS = 8
 
 
 class Graph:
-    """Stored edges, distinct and without loops, along which the nodes pass their states."""
+    """Stored edges, distinct and without loops, along which the nodes pass their states.
+
+    Spark knows the stored size and chooses the join by it. The steps of one job share one broadcast or one shuffle
+    of the edges, and unlike a cached partitioning, that shuffle can be split where a hub has many of them.
+    """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize):
         # Every edge is stored together with a loop, without values, at each of its ends.
         with_loops = edges.withColumn("_loop", F.explode(F.array(F.lit(None), "src", "dst")))
         ends = (F.coalesce("_loop", end).alias(end) for end in ("src", "dst"))
         values = (F.when(F.isnull("_loop"), F.col(name)).alias(name) for name in edges.drop("src", "dst").columns)
-        self._links = materialize(with_loops.select(*ends, *values).distinct())
-        edges = self._links.where(~is_own_state())
-        self.is_small = edges.count() <= SMALL_GRAPH_EDGES
-        self.edges = edges.coalesce(1) if self.is_small else edges
+        self._links = store(with_loops.select(*ends, *values).distinct())
+        self.edges = self._links.where(~is_own_state())
 
     def nodes(self) -> DataFrame:
         """Every ``node`` at either end of an edge."""
         return self._links.where(is_own_state()).select(F.col("src").alias("node"))
 
-    def spread(self, states: DataFrame) -> DataFrame:
-        """Deliver each ``node``'s state to itself and, with the edge's columns, along every edge leaving it.
+    def spread(self, states: DataFrame, has_news: Column | bool = True) -> DataFrame:
+        """Deliver each ``node``'s state to itself and, if it ``has_news``, along every edge leaving it.
 
-        In the result ``node`` is the receiver. Since nodes also hear from themselves, a step mentions the
-        states only once, and chained steps make a plan that grows linearly.
+        In the result ``node`` is the receiver, beside the edge's columns. Since nodes also hear from themselves,
+        a step mentions the states only once, and chained steps make a plan that grows linearly.
         """
-        sent = states.withColumnRenamed("node", "src")
-        if self.is_small:
-            delivered = sent.coalesce(1).join(F.broadcast(self._links), "src")
-        else:
-            delivered = materialize(sent).join(self._links, "src")
-        return delivered.withColumn("node", F.col("dst"))
+        ways = F.explode(F.when(F.lit(has_news), F.lit([True, False])).otherwise(F.lit([True])))
+        sent = states.withColumnRenamed("node", "src").withColumn("_is_loop", ways)
+        delivered = join_lookup(self._links.withColumn("_is_loop", is_own_state()), sent, ["src", "_is_loop"])
+        return delivered.drop("_is_loop").withColumn("node", F.col("dst"))
 
 
 def is_own_state() -> Column:
@@ -66,13 +63,13 @@ def least_costs(graph: Graph, start: DataFrame, offers: Mapping[str, Column]) ->
     updates = [*(cost.alias(name) for name, cost in best.items()), improved.alias("improved")]
 
     states = start.withColumn("improved", F.lit(True))
-    while True:
-        for _ in range(_STEPS_PER_PASS if graph.is_small else 1):
-            heard = graph.spread(states).where(F.col("improved") | is_own_state())
-            states = heard.groupBy("node").agg(*updates).dropna()
-        states = cut_lineage(states)
-        if states.where("improved").isEmpty():
-            return states.drop("improved")
+    with StepTable() as passes:
+        while True:
+            for _ in range(_STEPS_PER_PASS):
+                states = graph.spread(states, F.col("improved")).groupBy("node").agg(*updates).dropna()
+            states, [n_improved] = passes.store_measured(states, F.count_if("improved"))
+            if not n_improved:
+                return materialize(states.drop("improved"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -83,8 +80,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     the iterates are combined so that their changes cancel (reduced rank extrapolation), which saves more
     than half of the steps. Should that ever do worse than plain iteration, plain iteration takes over.
     """
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("src"))
-    graph = Graph(edges.select("src", "dst", share.alias("share")))
+    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    share = damping * F.col("weight") / F.col("outflow")
+    graph = Graph(join_lookup(edges, outflows, ["src"]).select("src", "dst", share.alias("share")))
     iterates = [f"visits_{step}" for step in range(_STEPS_PER_PASS + 1)]
     kept = [F.max(F.when(is_own_state(), F.col(name))).alias(name) for name in iterates]
     inflows = [F.zeroifnull(F.sum(F.col(name) * F.col("share"))) for name in iterates]
@@ -94,19 +92,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     states, estimate = graph.nodes(), F.lit(1.0)
     last_change, extrapolating = np.inf, True
-    while True:
-        states = states.select("node", estimate.alias(iterates[0]))
-        for step, name in enumerate(iterates[1:]):
-            states = graph.spread(states).groupBy("node").agg(*kept[: step + 1], (1 + inflows[step]).alias(name))
-        states = cut_lineage(states)
-        total, error, *sums = states.agg(F.sum(iterates[-1]), greatest_change, *products).first()
-        if error <= tolerance:
-            return states.select("node", (F.col(iterates[-1]) / F.lit(total)).alias("score"))
-        change = sums[-1] ** 0.5
-        extrapolating = extrapolating and change <= last_change * damping**_STEPS_PER_PASS
-        weights = _cancelling_weights(sums) if extrapolating else np.eye(_STEPS_PER_PASS)[-1]
-        estimate = sum(F.col(name) * float(weight) for name, weight in zip(iterates[1:], weights))
-        last_change = change
+    with StepTable() as passes:
+        while True:
+            states = states.select("node", estimate.alias(iterates[0]))
+            for step, name in enumerate(iterates[1:]):
+                states = graph.spread(states).groupBy("node").agg(*kept[: step + 1], (1 + inflows[step]).alias(name))
+            states, (total, error, *sums) = passes.store_measured(
+                states, F.sum(iterates[-1]), greatest_change, *products
+            )
+            if not total or error <= tolerance:
+                return materialize(states.select("node", (F.col(iterates[-1]) / F.lit(total)).alias("score")))
+            change = sums[-1] ** 0.5
+            extrapolating = extrapolating and change <= last_change * damping**_STEPS_PER_PASS
+            weights = _cancelling_weights(sums) if extrapolating else np.eye(_STEPS_PER_PASS)[-1]
+            estimate = sum(F.col(name) * float(weight) for name, weight in zip(iterates[1:], weights))
+            last_change = change
 
 
 def _cancelling_weights(inner_products: list[float]) -> np.ndarray:

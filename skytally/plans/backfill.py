@@ -15,7 +15,7 @@ from skytally.plans.flights import active_route_km
 from skytally.plans.reports import REPORTS, reported_flights
 from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, find, output_folder, touch
-from skytally.sources.tables import read_parts, read_table, spread_out, temporary_table, write_table
+from skytally.sources.tables import read_parts, read_table, temporary_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def backfill_daily_reports(
         log.info("Stored the reports of %s", day.date)
 
     for together in batched(pending, days_per_pass):
-        chosen = spread_out(records_of(records, "captured_at", together))
+        chosen = records_of(records, "captured_at", together)
         measured = reported_flights(chosen.withColumn("route_distance", active_route_km()).drop("trail"))
         with temporary_table(measured) as flights, temporary_table(daily_report_lines(flights)) as lines:
             map_concurrently(spark, partial(store, lines), together)

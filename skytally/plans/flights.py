@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import ColumnOrName, computed_here
+from skytally.functions.columns import ColumnOrName
 from skytally.functions.geo import great_circle_km
 from skytally.functions.text import epoch_time, is_active, is_known, known
 from skytally.functions.trails import route_km
 from skytally.operators.ranking import first_per_key
 from skytally.operators.sequences import with_even_blocks, with_previous
-from skytally.sources.tables import leaves_cores_idle, read_table
+from skytally.sources.tables import read_table
 
 ORIGIN = "origin_airport_iata"
 DESTINATION = "destination_airport_iata"
@@ -29,13 +29,11 @@ def latest_flights(spark: SparkSession, data_dir: str, *columns: ColumnOrName, *
     """One row per flight, from its latest record: ``flight_id``, ``captured_at`` and the given columns.
 
     The columns are computed where the record is read, so a job that needs one number from the trail
-    shuffles that number and not the trail. Only if few tasks can read the archive does that work wait until
-    the shuffle has spread the records.
+    shuffles that number and not the trail. They are computed for superseded records too, so they must not
+    be able to fail.
     """
     records = read_table(spark, data_dir, "flight_records")
     wanted = ["flight_id", "captured_at", *columns, *(column.alias(name) for name, column in named.items())]
-    if leaves_cores_idle(records):
-        return first_per_key(records, ["flight_id"], newest_capture_first()).select(computed_here(*wanted))
     return first_per_key(records.select("record_id", *wanted), ["flight_id"], newest_capture_first()).drop("record_id")
 
 

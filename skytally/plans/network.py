@@ -1,14 +1,16 @@
 """The route network: hubs, connected parts, best journeys and the regions that traffic forms.
 
-Flights are first reduced to routes, so only that one pass grows with the archive.
+Flights are first reduced to routes, whose number the airports bound. Only the edges of the earliest arrivals are
+the timetable itself, and grow with the archive.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import continent_of, is_known, known
 from skytally.operators.communities import find_communities, modularity
 from skytally.operators.graphs import Graph, connected_components, least_costs, page_rank
+from skytally.operators.joins import join_lookup
 from skytally.operators.ranking import most_frequent
 from skytally.plans.flights import (
     DESTINATION,
@@ -44,10 +46,10 @@ def airline_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = latest_flights(spark, data_dir, "airline_icao", *ROUTE)
     src, dst = (F.struct("airline_icao", F.col(code).alias("airport_iata")) for code in ROUTE)
     edges = flights.where(links_two_airports() & is_known("airline_icao")).select(src.alias("src"), dst.alias("dst"))
-    return connected_components(edges).select(
-        "node.*",
-        F.col("component.airport_iata").alias("component"),
-        F.count("*").over(Window.partitionBy("component")).alias("component_airports"),
+    members = connected_components(edges)
+    sizes = members.groupBy("component").agg(F.count("*").alias("component_airports"))
+    return join_lookup(members, sizes, ["component"]).select(
+        "node.*", F.col("component.airport_iata").alias("component"), "component_airports"
     )
 
 
@@ -91,7 +93,7 @@ def airport_communities(spark: SparkSession, data_dir: str, output_dir: str | No
     flights = latest_flights(spark, data_dir, *ROUTE).where(links_two_airports())
     both_ways = F.array(F.struct(*ROUTE), F.struct(F.col(DESTINATION).alias(ORIGIN), F.col(ORIGIN).alias(DESTINATION)))
     graph = Graph(_as_edges(flights.select(F.inline(both_ways))))
-    members = materialize(find_communities(graph))
+    members = find_communities(graph)
 
     continents = read_table(spark, data_dir, "airports").select(
         F.col("airport_iata").alias("node"), continent_of(known("timezone_name")).alias("community")

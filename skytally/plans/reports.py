@@ -20,7 +20,7 @@ from skytally.operators.ranking import first_per_key, top_ranks
 from skytally.plans.cleaning import clean_flights
 from skytally.sources.csv_files import read_csv, write_csv
 from skytally.sources.folders import child, output_folder
-from skytally.sources.tables import read_table, spread_out
+from skytally.sources.tables import read_table
 
 ORIGIN_CONTINENT = "origin_airport_continent"
 DESTINATION_CONTINENT = "destination_airport_continent"
@@ -75,7 +75,7 @@ def active_routes(flights: DataFrame) -> DataFrame:
     active = flights.where(is_active())
     if "route_distance" in flights.columns:
         return active
-    return spread_out(active).withColumn("route_distance", route_km("trail_lat", "trail_lng"))
+    return active.withColumn("route_distance", route_km("trail_lat", "trail_lng"))
 
 
 def longest_route(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:

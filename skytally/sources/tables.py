@@ -6,41 +6,46 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.folders import child, count_row_groups, escape_glob, new_folder, scratch_folder, shared_folder
+from skytally.sources.folders import child, count_paths, escape_glob, new_folder, scratch_folder
 from skytally.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
 
-    The files may lie in sub-folders, such as one per day, whose names are not read as columns.
+    The files may lie in sub-folders. Folders named ``column=value`` supply that column; other names are ignored.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"), recursiveFileLookup=True)
-
-
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """True if the scan behind the rows can occupy at most a quarter of the cores.
-
-    Spark cannot split a Parquet row group, and a collector often lands a whole run as a single one.
-    """
-    row_groups = count_row_groups(rows)
-    return row_groups is not None and 4 * row_groups <= rows.sparkSession.sparkContext.defaultParallelism
-
-
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work on each. A scan that already uses them is left alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+    schema, path = TABLE_SCHEMAS[name], table_path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=not _is_partitioned(spark, path, schema))
+    return rows.select(*schema.names)
 
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    schema, path = TABLE_SCHEMAS[name], table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_partitioned(spark, path, schema):
+        return reader.parquet(path).select(*schema.names)
     # A plain path must be a folder; a glob with one alternative matches a single file as well.
-    return reader.parquet(child(escape_glob(data_dir), f"{{{name}.parquet}}"))
+    return reader.parquet(child(escape_glob(data_dir), f"{{{name}.parquet}}"), recursiveFileLookup=True)
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return child(data_dir, f"{name}.parquet")
+
+
+def _is_partitioned(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a table begins with ``column=value`` folders. Spark cannot find them below other folders."""
+    if count_paths(spark, path, "*=*"):
+        return True
+    if count_paths(spark, path, "{*,*/*,*/*/*}/{" + ",".join(schema.names) + "}=*"):
+        raise ValueError(f"{path} has column=value folders below other folders; their column would be read as null.")
+    return False
 
 
 def read_parts(spark: SparkSession, root: str, parts: Sequence[str], schema: StructType) -> DataFrame:
@@ -100,12 +105,3 @@ class StepTable(ExitStack):
         observation = Observation()
         named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
         return self.store(rows.observe(observation, *named)), list(observation.get.values())
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows to the shared folder, so that a loop's plan stays short and survives lost executors."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()

@@ -1,13 +1,15 @@
-"""Graph jobs on shapes that are hard to iterate over, and on the path that large graphs take."""
+"""Graph jobs on shapes that are hard to iterate over, and with the joins that large graphs get."""
 
 import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.catalog import JOBS
 from skytally.operators import graphs
 from skytally.plans.flights_sql import LATEST, TWO_AIRPORTS
+from skytally.sources.folders import count_paths, shared_folder
 from tests.support import START_TS, assert_matches_sql, leg, metrics_in, sql_rows, statement_of, tuples_of, write_tables
 
 EXACT = ["airport_hub_rank", "airline_network_components", "shortest_routes_from_hub", "earliest_arrival_from_hub"]
@@ -35,11 +37,28 @@ def test_long_chains_are_followed_to_the_end(spark, long_chain, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_large_graphs_get_the_same_answers(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_EDGES", 0)
+def test_graphs_too_large_to_broadcast_get_the_same_answers(spark, settings, awkward, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(JOBS[name](spark, awkward), awkward, statement_of(JOBS[name]))
 
 
+def test_a_step_runs_in_several_tasks_and_only_news_travels(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    graph = graphs.Graph(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"))
+    heard = graph.spread(graph.nodes(), has_news=F.col("src") < 10)
+    assert len(set(tuples_of(heard, F.spark_partition_id()))) > 1
+    assert tuples_of(heard.where(~graphs.is_own_state()), "node") == [(node,) for node in range(1, 11)]
+
+
+def test_loops_leave_only_their_result_behind(spark):
+    chain = spark.range(20).selectExpr("id AS src", "id + 1 AS dst")
+    graph, start = graphs.Graph(chain), spark.range(1).selectExpr("id AS node", "id AS legs")
+    before = count_paths(spark, shared_folder(spark), "skytally/*")
+    assert graphs.least_costs(graph, start, {"legs": F.col("legs") + 1}).where("node = legs").count() == 21
+    assert graphs.connected_components(chain).where("component = 0").count() == 21
+    assert count_paths(spark, shared_folder(spark), "skytally/*") == before + 2
+
+
 def modularity(flights, community):
     degrees = Counter(community.get(airport) for flight in flights for airport in flight)
     inside = sum(community.get(a) == community.get(b) for a, b in flights)
@@ -73,8 +92,7 @@ def test_communities_are_connected_and_at_least_as_good_as_continents(spark, req
     assert expected["modularity"] >= max(expected["continent_modularity"], 0)
 
 
-def test_communities_do_not_depend_on_partitioning(spark, settings, sample, monkeypatch):
+def test_communities_do_not_depend_on_partitioning(spark, settings, sample):
     first = tuples_of(JOBS["airport_communities"](spark, sample))
-    settings({"spark.sql.shuffle.partitions": "3"})
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_EDGES", 1000)
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert tuples_of(JOBS["airport_communities"](spark, sample)) == first

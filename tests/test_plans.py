@@ -4,11 +4,15 @@ import inspect
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally.catalog import JOBS
 from skytally.plans.reports import archived_flights, leading_airline, longest_route, mean_routes
+from skytally.sources.schemas import FLIGHT_RECORDS
 from tests.support import plan_of, record, tuples_of, write_tables
 
 # These run their loops or size checks as soon as they are called, and return only the last step.
@@ -59,6 +63,17 @@ def test_a_large_archive_sends_each_flights_length_and_not_its_trail_through_the
     assert "row_number(), 1, Partial" in plan_of(means)
 
 
+def test_rows_and_plan_are_the_same_for_one_row_group_and_for_many(spark, tmp_path):
+    extreme = [{"alt": 0.0, "ts": ts} for ts in (-(2**62) - 9, 0, 2**62 + 9)]
+    records = [record(1, "f", trail=extreme), record(2, "f", 60, trail=[{"alt": 0.0, "ts": ts} for ts in (30, 0)])]
+    table, outcomes = pa.Table.from_pylist(records * 8, to_arrow_schema(FLIGHT_RECORDS)), []
+    for rows_per_group in (16, 1):
+        pq.write_table(table, tmp_path / "flight_records.parquet", row_group_size=rows_per_group)
+        phases = JOBS["flight_phase_durations"](spark, str(tmp_path))
+        outcomes.append((columns_shuffled(phases), tuples_of(phases)))
+    assert outcomes == 2 * [([{"flight_id", "captured_at", "record_id", "phases"}], [("f", 30, 0, 0, 0, 0.0)])]
+
+
 def test_the_sort_of_all_routes_splits_a_large_group_of_copies(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [record(number, on_ground="0") for number in [0] * 4000 + list(range(4000))]

@@ -6,20 +6,19 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.catalog import JOBS
 from skytally.sources.csv_files import read_csv, write_csv
 from skytally.sources.day_log import DayLog
-from skytally.sources.folders import count_row_groups, find, shared_folder, touch
+from skytally.sources.folders import find, shared_folder, touch
 from skytally.sources.json_objects import with_json_object
 from skytally.sources.merged_table import MergedTable
-from skytally.sources.tables import materialize, spread_out, temporary_table
-from tests.support import Stopped, tuples_of
+from skytally.sources.tables import materialize, read_table, temporary_table
+from tests.support import Stopped, assert_matches_sql, statement_of, tuples_of
 
 TROUBLE = ['"', ",", "\\", "\n", "\r", " ", "\t", "\x00", "#", "﻿", " ", "x", "😀"]
 HARD_TEXTS = [
@@ -103,17 +102,21 @@ def test_day_log_opens_only_the_days_and_batches_asked_for(spark, tmp_path):
     assert log.read(spark, rows.schema).count() == 10
 
 
-def test_only_a_scan_that_cannot_be_split_is_spread_out(spark, tmp_path):
-    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "a b.parquet")
-    for row_groups in (1, cores):
-        pq.write_table(pa.table({"id": range(10 * cores)}), path, row_group_size=10 * cores // row_groups)
-        rows = spark.read.parquet(path)
-        assert count_row_groups(rows) == row_groups
-        assert (spread_out(rows) is rows) == (row_groups == cores)
-        assert tuples_of(spread_out(rows)) == tuples_of(rows)
-    (tmp_path / "lines.txt").write_text("not a Parquet file")
-    for rows in (spark.range(3), spark.read.text(str(tmp_path / "lines.txt"))):
-        assert spread_out(rows) is rows
+@pytest.mark.parametrize("name", ["busiest_airline", "stream_clean_records"])
+def test_a_column_may_be_given_by_partition_folders(spark, awkward, tmp_path, name):
+    read_table(spark, awkward, "flight_records").write.parquet(f"{tmp_path}/flight_records.parquet", partitionBy="on_ground")
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)).drop("on_ground"), awkward, _without_on_ground(name))
+
+
+def _without_on_ground(name):
+    # Spark's writer stores an empty text in a folder name as null.
+    return f"SELECT COLUMNS(lambda name: name <> 'on_ground') FROM ({statement_of(JOBS[name])})"
+
+
+def test_partition_folders_that_spark_cannot_find_are_refused(spark, tmp_path):
+    (tmp_path / "flight_records.parquet" / "2025" / "03" / "on_ground=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="column=value"):
+        read_table(spark, str(tmp_path), "flight_records")
 
 
 def test_a_temporary_table_removes_its_own_folder_only_even_after_a_failure(spark):
