@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName, all_of, as_column, evaluate_once
 from skytally.functions.geo import great_circle_km, on_globe
+from skytally.functions.times import HOUR
 
 PointTest = Callable[[Column], Column]
 StepValue = Callable[[Column, Column], Column]
@@ -69,6 +70,20 @@ def step_seconds(start: Column, end: Column) -> Column:
     return F.try_subtract(end["ts"], start["ts"])
 
 
+def without_jumps(points: Column, max_speed_kmh: float = 1500.0) -> Column:
+    """A track without the points that no neighbour is within flying reach of, also at its two ends."""
+
+    def is_flyable(start: Column, end: Column) -> Column:
+        return step_km(start, end) <= step_seconds(start, end) / HOUR * max_speed_kmh
+
+    def reachable(bound: Column, steps: Column) -> Column:
+        return F.filter(bound, lambda _, index: F.get(steps, index - 1) | F.get(steps, index))
+
+    return evaluate_once(
+        points, lambda bound: evaluate_once(map_steps(bound, is_flyable), lambda steps: reachable(bound, steps))
+    )
+
+
 def array_total(values: ColumnOrName, dtype: str = "double") -> Column:
     """The sum of an array in its order; 0 for an empty one, null if a whole number overflows."""
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: F.try_add(total, value))

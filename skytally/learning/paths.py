@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import clamp, evaluate_once
 from skytally.functions.geo import EARTH_RADIUS_KM, bearing, great_circle_km
-from skytally.functions.text import epoch_time, known
-from skytally.functions.trails import array_median, cruise, is_on_globe, trail_points
+from skytally.functions.text import epoch_time, known, manufacturer_of
+from skytally.functions.trails import array_median, cruise, is_on_globe, track, without_jumps
 from skytally.learning.contexts import Contexts, in_contexts
 from skytally.operators.graphs import connected_components
 from skytally.operators.joins import join_lookup
@@ -39,6 +39,8 @@ _NORMAL_IQR = 1.349
 # The parts of a trajectory: each one's measure, and the least spread of it that is taken to be normal.
 _PARTS = {"path": ("bulge_share", 0.04), "altitude": ("cruise_alt", 2000.0), "speed": ("cruise_spd", 20.0)}
 _BINS_PER_SPREAD = 20
+# Fewer points than this away from the airports do not show a path.
+_MIN_PATH_POINTS = 3
 
 
 def with_bulges(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -82,13 +84,14 @@ def route_corridors(
 
     A path is the bulge of its first and of its second half, binned into lanes ``lane_share`` of the route's
     length wide. Each bin joins its busiest neighbour, and a corridor is everything that drains to the same
-    peak, so stray flights between two corridors do not fuse them. A corridor ``is_usual`` if it is the
-    route's main one or takes several flights and a tenth of the traffic. A flight whose path cannot be
-    ``traced``, for want of a trail or of coordinates, is given the main corridor. The corridors themselves
+    peak, so stray flights between two corridors do not fuse them. A corridor ``is_usual`` if it takes several
+    flights and is the route's main one or has a tenth of the traffic. That is null on a route where no corridor
+    has been flown twice. A flight whose path cannot be ``traced``, for want of a trail or of coordinates, is
+    given the main corridor, which has no lanes and no flights if nothing on the route was traced. All corridors
     are stored in ``corridors``.
     """
     has_arrived = epoch_time("time_details.real.arrival").isNotNull()
-    points = F.when(has_arrived, trail_points("lat", "lng", where=is_on_globe))
+    points = F.when(has_arrived, _believable_points())
     flights = latest_flights(spark, data_dir, *ROUTE, points=points)
     completed = flights.where(links_two_airports() & F.col("points").isNotNull())
 
@@ -108,12 +111,14 @@ def route_corridors(
         )
     )
     traced = F.col("bulge_km").isNotNull()
-    bins = write_table(_corridor_bins(paths.where(traced)), output_folder(spark, output_dir, "corridors"))
+    bins = paths.select(*ROUTE).distinct().join(_corridor_bins(paths.where(traced)), ROUTE, "left")
+    bins = bins.fillna({"corridor": 1, "corridor_flights": 0})
+    bins = write_table(bins, output_folder(spark, output_dir, "corridors"))
     main = first_per_key(bins, ROUTE, ["corridor"]).drop("early_lane", "late_lane")
     assigned = join_lookup(paths.where(traced), bins, [*ROUTE, "early_lane", "late_lane"]).unionByName(
-        join_lookup(paths.where(~traced), main, ROUTE, "left")
+        join_lookup(paths.where(~traced), main, ROUTE)
     )
-    return assigned.fillna({"corridor": 1, "corridor_flights": 0, "is_usual": True}).select(
+    return assigned.select(
         "flight_id",
         *ROUTE,
         "corridor",
@@ -125,6 +130,10 @@ def route_corridors(
     )
 
 
+def _believable_points() -> Column:
+    return without_jumps(track("lat", "lng", where=is_on_globe))
+
+
 def _corridor_bins(paths: DataFrame) -> DataFrame:
     """A row per occupied bin of a route, with the number, size and mean bulge of its corridor."""
     place = [*ROUTE, "early_lane", "late_lane"]
@@ -145,7 +154,8 @@ def _corridor_bins(paths: DataFrame) -> DataFrame:
 
     route, basin = Window.partitionBy(*ROUTE), Window.partitionBy(*ROUTE, "basin")
     size = F.col("corridor_flights")
-    is_usual = (F.col("corridor") == 1) | ((size > 1) & (size * 10 >= F.col("route_flights")))
+    is_busy = (F.col("corridor") == 1) | (size * 10 >= F.col("route_flights"))
+    is_usual = F.when(F.max(size).over(route) > 1, (size > 1) & is_busy)
     return (
         bins.join(basins, "node", "left")
         .withColumns({"basin": F.coalesce("component", "node"), "route_flights": F.sum("flights").over(route)})
@@ -162,15 +172,16 @@ def unusual_trajectories(
     """How far each flight's path, cruise altitude and cruise speed lie from those of similar flights.
 
     Each is compared with the narrowest group of at least ``min_peers`` flights: the same route and model if
-    there are enough, else a wider one. A part's score is its distance from the group's median in robust
-    standard deviations. ``score`` is the greatest of the three, ``reason`` names it, and a flight
-    ``is_unusual`` above the threshold. What a trail does not show yet has no score.
+    there are enough, else the model, the route, the manufacturer or all flights; a part's ``peers`` says which.
+    Its score is its distance from the group's median in robust standard deviations. ``score`` is the greatest of
+    the three, ``reason`` names it, and a flight ``is_unusual`` above the threshold. Position fixes that no aircraft
+    could have reached are ignored, and what a trail does not show yet has no score.
     """
     flights = latest_flights(
         spark,
         data_dir,
         *(known(name).alias(name) for name in (ORIGIN, DESTINATION, "aircraft_model")),
-        points=trail_points("lat", "lng", where=is_on_globe),
+        points=_believable_points(),
         cruise=cruise(),
     )
     measured = materialize(
@@ -195,15 +206,19 @@ def unusual_trajectories(
         "route_model": ["part", *ROUTE, model],
         "model": ["part", model],
         "route": ["part", *ROUTE],
-        "all": [F.when(is_path, F.col("part"))],
+        "manufacturer": ["part", manufacturer_of(model)],
+        "all": ["part"],
     }
     scores = _robust_scores(parts.where(F.col("value").isNotNull()), peers, min_peers)
-    narrowest = (F.min_by("score", F.when(F.col("part") == part, F.col("context"))) for part in _PARTS)
-    per_flight = scores.groupBy("flight_id").agg(*narrowest).toDF("flight_id", *(f"{part}_score" for part in _PARTS))
+    narrowest = (
+        F.min_by(value, F.when(F.col("part") == part, F.col("context"))).alias(f"{part}_{name}")
+        for part in _PARTS
+        for name, value in (("score", F.col("score")), ("peers", F.lit(list(peers))[F.col("context")]))
+    )
     reasons = (F.when(F.col(f"{part}_score") == F.col("score"), part) for part in _PARTS)
     return (
-        measured.join(per_flight, "flight_id", "left")
-        .withColumn("score", F.greatest(*per_flight.columns[1:]))
+        measured.join(scores.groupBy("flight_id").agg(*narrowest), "flight_id", "left")
+        .withColumn("score", F.greatest(*(f"{part}_score" for part in _PARTS)))
         .withColumns({"reason": F.coalesce(*reasons), "is_unusual": F.zeroifnull("score") > threshold})
     )
 
@@ -215,7 +230,7 @@ def _wide_bulge_km() -> Column:
         return F.get(by_width, ((F.size(by_width) - 1) * 0.8).cast("int"))["km"]
 
     widths = F.transform("bulges", lambda bulge: F.struct(F.abs(bulge["km"]).alias("width"), bulge["km"].alias("km")))
-    return evaluate_once(F.sort_array(widths), pick)
+    return F.when(F.size("bulges") >= _MIN_PATH_POINTS, evaluate_once(F.sort_array(widths), pick))
 
 
 def _robust_scores(parts: DataFrame, peers: Contexts, min_peers: int) -> DataFrame:

@@ -4,11 +4,9 @@ Both jobs learn from all days but the last, store their model in ``<job>/model``
 the stored copy and report their error there, beside a simple baseline's, in ``<job>/metrics``.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, Interaction, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from skytally.functions.geo import eastward_share
 from skytally.functions.text import epoch_time, known, manufacturer_of, or_missing
 from skytally.functions.times import HOUR
 from skytally.learning.holdout import split_flights
+from skytally.operators.joins import join_lookup
 from skytally.operators.ranking import most_frequent
 from skytally.plans.flights import (
     DESTINATION,
@@ -29,48 +28,114 @@ from skytally.plans.flights import (
 )
 from skytally.sources.folders import child, output_folder
 from skytally.sources.metrics import report_metrics
-from skytally.sources.tables import materialize, write_table
+from skytally.sources.tables import materialize, temporary_table, write_table
 
 # Taxiing, climbing and approaching take about as long as cruising this far.
 _OVERHEAD_KM = 300.0
-# The most frequent models, manufacturers and airlines get a weight of their own; this bounds the model's size.
-_TRAITS = 600
+# What may have a pace of its own. Each learns from what those before it leave unexplained.
+_TRAITS = ("manufacturer", "model", "airline")
+# A pace is shrunk as if it had also been seen on this many ordinary flights.
+_PRIOR_FLIGHTS = 1.0
+# A duration that is off by more than this, as a logarithm, is taken to be garbled.
+_PLAUSIBLE_ERROR = 0.7
+# Twice the gain in log-likelihood that four useless features exceed once in a thousand times.
+_CHANCE_DEVIANCE = 18.5
 
 
 def predict_flight_duration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The seconds from departure to arrival of each of the last day's flights, predicted and actual.
 
-    A ridge regression on the logarithm of the duration, which keeps predictions positive and a few absurd
-    durations harmless. Wind and the pace of a model or airline count in proportion to the time in cruise.
-    The baseline is a straight line on the distance between the airports.
+    The model starts from the baseline, a straight line on the distance between the airports, and corrects it by
+    factors for the length of the cruise, the wind, and the pace of every manufacturer, model and airline. A fifth
+    of the training flights is held out to decide how far the corrections are trusted; unless they clearly help
+    there, the line answers alone.
     """
     folder = output_folder(spark, output_dir, "flight_duration")
-    flights = materialize(_duration_features(spark, data_dir))
-    training = flights.where(~F.col("is_test") & F.col("actual_seconds").isNotNull())
-    test = flights.where("is_test")
-    line = training.agg(
-        F.regr_slope("actual_seconds", "direct_km").alias("slope"),
-        F.regr_intercept("actual_seconds", "direct_km").alias("intercept"),
-        F.count("*").alias("flights"),
-    ).first()
-
-    if line.flights:
-        _duration_learner().fit(training).write().overwrite().save(child(folder, "model"))
-        scored = PipelineModel.load(child(folder, "model")).transform(test)
-        scored = scored.withColumn("predicted_seconds", F.exp("prediction"))
-    else:
-        scored = test.withColumn("predicted_seconds", F.lit(None).cast("double"))
-
-    actual, on_line = F.col("actual_seconds"), F.col("direct_km") * F.lit(line.slope) + F.lit(line.intercept)
+    with temporary_table(_duration_features(spark, data_dir)) as flights:
+        training = flights.where(~F.col("is_test") & F.col("actual_seconds").isNotNull())
+        _train_durations(training, child(folder, "model"))
+        scored = materialize(_score_durations(flights.where("is_test"), child(folder, "model")))
+        n_training = training.count()
+    actual = F.col("actual_seconds")
     figures = scored.agg(
         F.count(actual).alias("test_flights"),
         F.avg(F.abs(F.col("predicted_seconds") - actual)).alias("mean_absolute_error"),
-        F.avg(F.abs(on_line - actual)).alias("baseline_mean_absolute_error"),
+        F.avg(F.abs(F.col("on_line") - actual)).alias("baseline_mean_absolute_error"),
     )
-    report_metrics(spark, folder, training_flights=line.flights, **figures.first().asDict())
+    report_metrics(spark, folder, training_flights=n_training, **figures.first().asDict())
     return scored.select("flight_id", "actual_seconds", "predicted_seconds")
 
 
+def _train_durations(training: DataFrame, folder: str) -> None:
+    """Store a table of paces for each trait, and the ``line``, ``shape`` and ``trust`` as ``coefficients``."""
+    actual = F.col("actual_seconds")
+    intercept = F.coalesce(F.regr_intercept(actual, "direct_km"), F.avg(actual))
+    line = list(training.agg(intercept, F.zeroifnull(F.regr_slope(actual, "direct_km"))).first())
+    training = _on_line(training, line).withColumn("is_held_out", F.xxhash64("flight_id") % 5 == 0)
+
+    log_ratio = F.log(actual / F.col("base"))
+    shape = _least_squares(training.where("NOT is_held_out"), _shape_features(), log_ratio)
+    is_usable = ~F.col("is_held_out") & (F.abs(log_ratio - _weighted(_shape_features(), shape)) < _PLAUSIBLE_ERROR)
+    shape = _least_squares(training.where(is_usable), _shape_features(), log_ratio)
+
+    training = training.withColumn("correction", _weighted(_shape_features(), shape))
+    error, in_cruise = clamp(log_ratio - F.col("correction"), -_PLAUSIBLE_ERROR, _PLAUSIBLE_ERROR), F.col("in_cruise")
+    pace = F.sum(in_cruise * error) / (F.sum(in_cruise**2) + _PRIOR_FLIGHTS)
+    for trait in _TRAITS:
+        paces = training.where("NOT is_held_out").groupBy(trait).agg(pace.alias("pace"))
+        training = _with_pace(training, write_table(paces, child(folder, trait)), trait)
+
+    trusts = [0.0, 0.25, 0.5, 0.75, 1.0]
+    gains = [F.abs(F.col("base") - actual) - F.abs(_corrected(trust) - actual) for trust in trusts]
+    sure_gains = (F.zeroifnull(F.avg(gain) - 2 * F.try_divide(F.stddev(gain), F.sqrt(F.count("*")))) for gain in gains)
+    trust = trusts[np.argmax(training.where("is_held_out").agg(*sure_gains).first())]
+    _store_coefficients(training.sparkSession, folder, line=line, shape=shape, trust=[trust])
+
+
+def _score_durations(flights: DataFrame, folder: str) -> DataFrame:
+    """Add ``on_line`` and ``predicted_seconds`` by the stored model; both are null if it had nothing to learn from."""
+    read = flights.sparkSession.read.parquet
+    stored = read(child(folder, "coefficients")).first()
+    flights = _on_line(flights, stored.line).withColumn("correction", _weighted(_shape_features(), stored.shape))
+    for trait in _TRAITS:
+        flights = _with_pace(flights, read(child(folder, trait)), trait)
+    return flights.withColumn("predicted_seconds", F.when(F.isnotnull("on_line"), _corrected(*stored.trust)))
+
+
+def _on_line(flights: DataFrame, line: list[float | None]) -> DataFrame:
+    on_line = _weighted([F.lit(1.0), F.col("direct_km")], line)
+    return flights.withColumns({"on_line": on_line, "base": F.greatest(on_line, F.lit(1.0))})
+
+
+def _shape_features() -> list[Column]:
+    return [F.lit(1.0), F.log("base"), F.col("log_distance"), F.col("in_cruise"), F.col("tail_wind")]
+
+
+def _with_pace(flights: DataFrame, paces: DataFrame, trait: str) -> DataFrame:
+    correction = F.col("correction") + F.col("in_cruise") * F.zeroifnull("pace")
+    return join_lookup(flights, paces, [trait], "left").withColumn("correction", correction).drop("pace")
+
+
+def _corrected(trust: float) -> Column:
+    return F.col("base") * F.exp(trust * clamp("correction", -20.0, 20.0))
+
+
+def _weighted(features: list[Column], weights: list[float | None]) -> Column:
+    return sum(feature * F.lit(weight) for feature, weight in zip(features, weights))
+
+
+def _least_squares(rows: DataFrame, features: list[Column], target: Column) -> list[float]:
+    """The weights of a regression with a slight ridge, from one pass that sums the normal equations."""
+    sums = rows.agg(*(F.zeroifnull(F.sum(a * b)) for a in features for b in (*features, target))).first()
+    system = np.reshape(sums, (len(features), -1))
+    return np.linalg.solve(system[:, :-1] + 1e-3 * np.eye(len(features)), system[:, -1]).tolist()
+
+
+def _store_coefficients(spark: SparkSession, folder: str, **lists: list[float | None]) -> None:
+    columns = (F.lit(values).cast("array<double>").alias(name) for name, values in lists.items())
+    write_table(spark.range(1, numPartitions=1).select(*columns), child(folder, "coefficients"))
+
+
 def _duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     duration = epoch_time("time_details.real.arrival") - epoch_time("time_details.real.departure")
     flights = split_flights(
@@ -83,28 +148,17 @@ def _duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     km = F.col("direct_km")
     in_cruise = km / (km + _OVERHEAD_KM)
-    traits = {"airline": F.col("airline"), "model": F.col("model"), "manufacturer": manufacturer_of("model")}
     return with_airport_positions(flights, located_airports(spark, data_dir)).select(
         "flight_id",
         "is_test",
         "actual_seconds",
         "direct_km",
-        F.log("actual_seconds").alias("label"),
         F.log1p(km / _OVERHEAD_KM).alias("log_distance"),
         in_cruise.alias("in_cruise"),
         (eastward_share(*ROUTE_ENDS) * in_cruise).alias("tail_wind"),
-        F.array(*(F.concat(F.lit(f"{kind}="), value) for kind, value in traits.items())).alias("traits"),
-    )
-
-
-def _duration_learner() -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=_TRAITS),
-            Interaction(inputCols=["in_cruise", "trait_flags"], outputCol="pace"),
-            VectorAssembler(inputCols=["log_distance", "in_cruise", "tail_wind", "pace"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4, standardization=False),
-        ]
+        manufacturer_of("model").alias("manufacturer"),
+        "model",
+        "airline",
     )
 
 
@@ -114,26 +168,14 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, output_dir: str | N
     A logistic regression on how far the departure delay is from that limit, measured against how much a
     flight of that length can still gain or lose, and on whether the route runs with the prevailing west wind.
     The baselines are the training share of late flights and the rule that a late departure means a late
-    arrival; the rule also answers until both outcomes have been seen.
+    arrival. The share is also the model if the features explain no more than chance would, as when all flights
+    had the same outcome. The rule answers only when there was no flight to learn from.
     """
     folder = output_folder(spark, output_dir, "late_arrival")
-    flights = materialize(_departed_flights(spark, data_dir))
-    airports = write_table(_airports_from_trails(flights.where(~F.col("is_test"))), child(folder, "model", "airports"))
-    flights = with_airport_positions(flights, airports, "left").withColumns(
-        {"label": F.col("arrived_late").cast("double"), "features": _lateness_features()}
-    )
-    training = flights.where(~F.col("is_test") & F.col("label").isNotNull())
-    test = flights.where("is_test")
-    late_share, training_flights = training.agg(F.avg("label"), F.count("*")).first()
-
-    left_late = (F.col("excess_delay") > 0).cast("double")
-    if training_flights and 0 < late_share < 1:
-        learner = LogisticRegression(regParam=1 / training_flights, tol=1e-5)
-        learner.fit(training).write().overwrite().save(child(folder, "model", "regression"))
-        scored = LogisticRegressionModel.load(child(folder, "model", "regression")).transform(test)
-        scored = scored.withColumn("late_probability", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = test.withColumn("late_probability", left_late)
+    with temporary_table(_departed_flights(spark, data_dir)) as flights:
+        flights = flights.withColumn("label", F.col("arrived_late").cast("double"))
+        n_training = _train_lateness(flights.where("NOT is_test"), child(folder, "model"))
+        scored = materialize(_score_lateness(flights.where("is_test"), child(folder, "model")))
 
     def squared_error(probability: Column) -> Column:
         return F.avg(F.pow(probability - F.col("label"), 2))
@@ -141,13 +183,42 @@ def predict_late_arrival(spark: SparkSession, data_dir: str, output_dir: str | N
     figures = scored.agg(
         F.count("label").alias("test_flights"),
         squared_error(F.col("late_probability")).alias("mean_squared_error"),
-        squared_error(F.lit(late_share)).alias("constant_mean_squared_error"),
-        squared_error(left_late).alias("departure_rule_mean_squared_error"),
+        squared_error(F.col("late_share")).alias("constant_mean_squared_error"),
+        squared_error(F.col("left_late")).alias("departure_rule_mean_squared_error"),
     )
-    report_metrics(spark, folder, training_flights=training_flights, **figures.first().asDict())
+    report_metrics(spark, folder, training_flights=n_training, **figures.first().asDict())
     return scored.select("flight_id", "arrived_late", "late_probability")
 
 
+def _train_lateness(flights: DataFrame, folder: str) -> int:
+    """Store ``airports`` and the ``share`` and ``weights`` as ``coefficients``; returns the flights learned from."""
+    airports = write_table(_airports_from_trails(flights), child(folder, "airports"))
+    training = with_airport_positions(flights.where(F.col("label").isNotNull()), airports, "left")
+    share, n_flights = training.agg(F.avg("label"), F.count("*")).first()
+    weights = []
+    if n_flights and 0 < share < 1:
+        features = array_to_vector(F.array(*_lateness_features()))
+        fitted = LogisticRegression(regParam=1 / n_flights, tol=1e-5).fit(training.withColumn("features", features))
+        losses = fitted.summary.objectiveHistory
+        if 2 * n_flights * (losses[0] - losses[-1]) > _CHANCE_DEVIANCE:
+            weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    _store_coefficients(flights.sparkSession, folder, share=[share], weights=weights)
+    return n_flights
+
+
+def _score_lateness(flights: DataFrame, folder: str) -> DataFrame:
+    """Add ``late_probability`` by the stored model, and the baselines ``late_share`` and ``left_late``."""
+    read = flights.sparkSession.read.parquet
+    stored = read(child(folder, "coefficients")).first()
+    log_odds = _weighted([F.lit(1.0), *_lateness_features()], stored.weights or [None])
+    return (
+        with_airport_positions(flights, read(child(folder, "airports")), "left")
+        .withColumn("late_share", F.lit(*stored.share).cast("double"))
+        .withColumn("left_late", (F.col("excess_delay") > 0).cast("double"))
+        .withColumn("late_probability", F.coalesce(1 / (1 + F.exp(-log_odds)), "late_share", "left_late"))
+    )
+
+
 def _departed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     def trail_end(code: str, index: int) -> Column:
         position = (F.round(F.try_element_at(f"trail.{name}", F.lit(index)), 1).alias(name) for name in ("lat", "lng"))
@@ -175,9 +246,9 @@ def _airports_from_trails(flights: DataFrame) -> DataFrame:
     return sightings.groupBy("airport_iata").agg(position).select("airport_iata", "position.*")
 
 
-def _lateness_features() -> Column:
+def _lateness_features() -> list[Column]:
     """Bounded features, so that a garbled time cannot dominate the fit."""
     hours = clamp(F.col("scheduled_seconds") / HOUR, 0.5, 24.0)
     excess = F.col("excess_delay") / LATE_AFTER_SECONDS / F.sqrt(hours)
     tail_wind = eastward_share(*ROUTE_ENDS) * F.sqrt(hours)
-    return array_to_vector(F.array(F.tanh(excess), F.tanh(excess / 4), F.log(hours), tail_wind))
+    return [F.tanh(excess), F.tanh(excess / 4), F.log(hours), tail_wind]

@@ -218,6 +218,48 @@ def test_little_or_nothing_to_learn_from(spark, tmp_path, name, unlearned, from_
     assert [row[2] for row in JOBS[name](spark, data_dir).collect()] == [pytest.approx(from_one_flight)]
 
 
+def timed_flights(folder, count, seconds, left_late=lambda number: False):
+    """Flights along the equator, due to take an hour; those with odd numbers fly on the last day."""
+    airports = [{"airport_iata": str(degrees), "lat": 0.0, "lng": float(degrees)} for degrees in range(40)]
+    rng, records = random.Random(3), []
+    for number in range(count):
+        start, end = rng.sample(range(40), 2)
+        departure = START_TS + 1200 * left_late(number)
+        arrival = departure + round(seconds(number, abs(start - end) * KM_PER_DEGREE))
+        times = {
+            "scheduled": {"departure": str(START_TS), "arrival": str(START_TS + 3600)},
+            "real": {"departure": str(departure), "arrival": str(arrival)},
+        }
+        traits = {"airline_icao": f"A{number // 2 % 701}", "aircraft_model": f"Acme {number % 7}"}
+        records.append(leg(number, str(start), str(end), captured=number % 2 * 86400, time_details=times, **traits))
+    return write_tables(folder / "in", flight_records=records, airports=airports)
+
+
+def test_durations_that_follow_a_line_are_predicted_no_worse_than_by_the_line(spark, tmp_path):
+    rng = random.Random(4)
+    data_dir = timed_flights(tmp_path, 2000, lambda _, km: 1800 + 4.3 * km + rng.gauss(0, 300))
+    JOBS["predict_flight_duration"](spark, data_dir, str(tmp_path))
+    reported = metrics_in(tmp_path / "flight_duration")
+    assert reported["mean_absolute_error"] <= reported["baseline_mean_absolute_error"]
+
+
+def test_the_rarest_of_many_airlines_keeps_its_own_pace(spark, tmp_path):
+    slow = range(1400, 14_018, 1402)
+    data_dir = timed_flights(tmp_path, 14_018, lambda n, km: 1800 + (6 if n - n % 2 in slow else 4) * km)
+    rows = {row[0]: row for row in JOBS["predict_flight_duration"](spark, data_dir, str(tmp_path)).collect()}
+    assert spark.read.parquet(str(tmp_path / "flight_duration/model/airline")).count() == 701
+    for _, actual, predicted in (rows[f"f{number + 1}"] for number in slow):
+        assert predicted == pytest.approx(actual, rel=0.12)
+
+
+def test_a_single_outcome_is_stored_as_the_model_and_replaces_the_earlier_one(spark, tmp_path):
+    for share, seconds in ((1.0, 9000), (0.0, 1800)):
+        data_dir = timed_flights(tmp_path / str(share), 300, lambda *_: seconds, lambda number: number % 5 == 0)
+        predicted = JOBS["predict_late_arrival"](spark, data_dir, str(tmp_path))
+        assert set(tuples_of(predicted, "late_probability")) == {(share,)}
+        assert tuples_of(spark.read.parquet(str(tmp_path / "late_arrival/model/coefficients"))) == [([share], [])]
+
+
 def test_arrival_times_of_flights_cut_off_in_the_air_beat_distance_over_speed(spark, realistic, tmp_path):
     records = sql_rows(realistic, f"SELECT *, {epoch_time('real.arrival')} AS arrival FROM {LATEST} ORDER BY flight_id")
     last_day, rng = max(row["captured_at"] for row in records).date(), random.Random(9)
@@ -293,3 +335,23 @@ def test_planted_oddities_and_nothing_else_are_unusual(spark, tmp_path):
     unusual = JOBS["unusual_trajectories"](spark, data_dir).where("is_unusual")
     reasons = dict(tuples_of(unusual, "flight_id", "reason"))
     assert reasons == {"f90": "path", "f91": "altitude", "f92": "speed", "f93": "path"}
+
+
+def test_a_bad_fix_on_a_short_trail_is_no_path_and_rare_flights_still_have_peers(spark, tmp_path):
+    short = [flown(20 + steps, 50, steps=steps) for steps in (1, 2, 3)]
+    for flight in short:
+        flight["trail"][0] |= {"lat": 40.0, "lng": 10.0}
+    rare = [flown(30 + n, aircraft_model=model) | {"origin_airport_iata": "C"} for n, model in enumerate(["Acme 9", "Odd 1"])]
+    data_dir = write_tables(tmp_path, flight_records=[flown(n, 50) for n in range(12)] + short + rare, airports=AIRPORTS)
+    found = {row["flight_id"]: row for row in rows_of(JOBS["unusual_trajectories"](spark, data_dir))}
+    assert not any(row["is_unusual"] for row in found.values())
+    for flight, peers in (("f0", "route_model"), ("f30", "manufacturer"), ("f31", "all")):
+        assert [found[flight][f"{part}_{name}"] for part in ("altitude", "speed") for name in ("score", "peers")] == [0, peers] * 2
+
+
+def test_a_corridor_of_one_flight_or_none_is_stored_but_not_called_usual(spark, tmp_path):
+    records = [flown(1, 50), flown(2) | {"origin_airport_iata": "C"}]
+    found = JOBS["route_corridors"](spark, write_tables(tmp_path / "in", flight_records=records, airports=AIRPORTS), str(tmp_path))
+    for table in (found, spark.read.parquet(str(tmp_path / "corridors"))):
+        described = tuples_of(table, "origin_airport_iata", "corridor", "corridor_flights", "is_usual")
+        assert described == [("A", 1, 1, None), ("C", 1, 0, None)]
