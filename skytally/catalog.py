@@ -4,6 +4,7 @@ from skytally.learning import arrivals, imputation, paths, profiles, timing
 from skytally.plans import (
     airlines,
     airports,
+    archive,
     backfill,
     cleaning,
     current_flights,
@@ -25,7 +26,11 @@ from skytally.streaming import continents, flights, records, sessions
 
 _JOBS = (
     snapshot.snapshot_etl_run,
+    snapshot.preview_reports,
+    snapshot.reconcile_null_spelling,
     snapshot.snapshot_changes,
+    archive.archive_current_run,
+    archive.flight_logbook,
     extraction.extract_live_flights,
     extraction.parse_detail_responses,
     extraction.failed_enrichments,

@@ -29,11 +29,12 @@ def backfill_daily_reports(
 
     A finished day is marked with a fingerprint of its records. A run computes only the days without a
     matching mark: those never finished and those that have received records since. It computes up to
-    ``days_per_pass`` of them together, which is also the most that a stop can undo.
+    ``days_per_pass`` of them together, which is also the most that a stop can undo. The days of each
+    input file are remembered in ``daily_reports_files``, so a run without new files reads no record.
     """
     root = output_folder(spark, output_dir, "daily_reports")
     records = read_table(spark, data_dir, "flight_records")
-    days = list_days(records, "captured_at")
+    days = list_days(spark, data_dir, "captured_at", f"{root}_files")
     folders = {day: child(root, f"report_day={day.date}") for day in days}
     marks = {posixpath.basename(mark) for mark in find(spark, root, "report_day=*/_complete_*")}
     pending = [day for day in days if f"_complete_{day.fingerprint}" not in marks]

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_day
 from skytally.functions.trails import array_total
 from skytally.plans.days import list_days, records_of
-from skytally.sources.folders import output_folder
+from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_table, temporary_table
 
@@ -24,53 +24,56 @@ _SCHEMA = """
 
 def current_flights_table(spark: SparkSession, path: str) -> MergedTable:
     """The table of flight states stored at ``path``."""
-    return MergedTable(spark, path, _SCHEMA, ["flight_id"])
+    return MergedTable(spark, path, _SCHEMA, ["flight_id"], combine=_combine_days)
 
 
 def daily_updates(records: DataFrame) -> DataFrame:
-    """What each day of storing says about each flight: its newest state, first capture and record count."""
+    """What each ``stored_day`` says about each flight, as a row of the table."""
     distinct = records.select(utc_day("stored_at").alias("stored_day"), "flight_id", *_STATE).distinct()
-    return distinct.groupBy("stored_day", "flight_id").agg(
-        F.max_by(F.struct(*_STATE), F.struct("captured_at", "record_id")).alias("day_state"),
-        F.min("captured_at").alias("day_first_captured_at"),
-        F.count("*").alias("day_records"),
+    days = distinct.groupBy("stored_day", "flight_id").agg(
+        _newest_state(), F.min("captured_at").alias("first_captured_at"), F.count("*").alias("records")
     )
+    return days.select("*", "state.*", F.create_map("stored_day", "records").alias("records_by_day")).drop("state")
 
 
-def merge_day(table: MergedTable, batch: str, updates: DataFrame) -> None:
-    """Insert the new flights of one day's updates and update the known ones.
+def _combine_days(rows: DataFrame) -> DataFrame:
+    """One row from all that different batches said about a flight.
 
     The newer capture wins whichever arrives first. Records are counted per day of storing, which all copies
     of a record share, so merging a day again or out of order changes nothing.
     """
-    is_outdated = F.struct("day_state.captured_at", "day_state.record_id") < F.struct("captured_at", "record_id")
-    this_day = F.create_map("stored_day", "day_records")
-    by_day = F.map_zip_with(F.coalesce("records_by_day", this_day), this_day, lambda _, a, b: F.greatest(a, b))
-    known = table.read(matching=updates.select("flight_id"))
-    merged = updates.join(known, "flight_id", "left").select(
-        "flight_id",
-        F.when(is_outdated, F.struct(*_STATE)).otherwise(F.col("day_state")).alias("state"),
-        F.least("first_captured_at", "day_first_captured_at").alias("first_captured_at"),
-        by_day.alias("records_by_day"),
+
+    def greater_counts(counts: Column, more: Column) -> Column:
+        return F.map_zip_with(counts, more, lambda _, a, b: F.greatest(a, b))
+
+    by_day = F.aggregate(F.collect_list("records_by_day"), F.create_map().cast("map<date, bigint>"), greater_counts)
+    flights = rows.groupBy("flight_id").agg(
+        _newest_state(), F.min("first_captured_at").alias("first_captured_at"), by_day.alias("records_by_day")
     )
-    records = array_total(F.map_values("records_by_day"), "bigint")
-    table.merge(batch, merged.select("*", "state.*", records.alias("records")))
+    return flights.select("*", "state.*", array_total(F.map_values("records_by_day"), "bigint").alias("records"))
+
+
+def _newest_state() -> Column:
+    return F.max_by(F.struct(*_STATE), F.struct("captured_at", "record_id")).alias("state")
 
 
 def upsert_current_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the table ``current_flights`` up to date, one batch per day of storing, oldest first.
 
     A restart goes on with the first unfinished day, and a day that has grown since is merged again. The
-    pending days are summarised in one pass, so no batch scans the archive.
+    pending days are summarised in one pass, so no batch scans the archive. Nor does a batch read the table: its
+    rows are combined with the earlier ones when the table is read or compacted.
     """
-    table = current_flights_table(spark, output_folder(spark, output_dir, "current_flights"))
+    output_dir = output_folder(spark, output_dir)
+    table = current_flights_table(spark, child(output_dir, "current_flights"))
     records = read_table(spark, data_dir, "flight_records")
     merged = set(table.batches())
-    pending = [day for day in list_days(records, "stored_at") if day.fingerprint not in merged]
+    days = list_days(spark, data_dir, "stored_at", child(output_dir, "current_flights_files"))
+    pending = [day for day in days if day.fingerprint not in merged]
     if pending:
         summaries = daily_updates(records_of(records, "stored_at", pending))
         with temporary_table(summaries.hint("rebalance", "stored_day"), ["stored_day"]) as updates:
             for day in pending:
-                merge_day(table, day.fingerprint, updates.where(F.col("stored_day") == day.date))
+                table.merge(day.fingerprint, updates.where(F.col("stored_day") == day.date))
                 log.info("Merged the records stored on %s", day.date)
     return table.read().drop("records_by_day")

@@ -2,38 +2,78 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.times import utc_day
+from skytally.sources.folders import count_paths
+from skytally.sources.tables import read_parts, read_table, table_path
+
+_INDEX = "file bigint, days array<struct<date: date, rows: bigint, checksum: bigint>>"
 
 
 class Day(NamedTuple):
-    """A day with records, a name that changes whenever they do, and when the files that hold them landed."""
+    """A day with records, a name that changes whenever they do, and the files that hold them."""
 
     date: datetime.date
     fingerprint: str
-    first_landed: int
-    last_landed: int
+    files: tuple[int, ...]
+
+
+def list_days(spark: SparkSession, data_dir: str, time_column: str, index_path: str) -> list[Day]:
+    """The days of the archive, oldest first.
+
+    What each file holds of each day is remembered in a table at ``index_path``. Only new or changed files are
+    opened, and only two narrow columns of them; files that are gone no longer count.
+    """
+
+    def read_index() -> DataFrame:
+        parts = [index_path] if count_paths(spark, index_path, "*.parquet") else []
+        return read_parts(spark, index_path, parts, StructType.fromDDL(_INDEX))
 
+    listing = spark.read.load(table_path(data_dir, "flight_records"), "binaryFile", recursiveFileLookup=True)
+    present = listing.select(_file().alias("file"))
+    if new_files := [row.file for row in present.join(read_index(), "file", "anti").collect()]:
+        contents = (
+            read_table(spark, data_dir, "flight_records")
+            .where(_file().isin(new_files))
+            .groupBy(_file().alias("file"), utc_day(time_column).alias("date"))
+            .agg(F.count("*").alias("rows"), F.sum(F.hash("record_id").cast("bigint")).alias("checksum"))
+            .groupBy("file")
+            .agg(F.collect_list(F.struct("date", "rows", "checksum")).alias("days"))
+        )
+        present.where(F.col("file").isin(new_files)).join(contents, "file", "left").write.parquet(index_path, "append")
 
-def list_days(records: DataFrame, time_column: str) -> list[Day]:
-    """The days of a table that is read from files, oldest first. Only two narrow columns are scanned."""
-    checksum = F.sum(F.hash("record_id").cast("bigint"))
-    days = records.groupBy(utc_day(time_column)).agg(F.count("*"), checksum, F.min(_landed()), F.max(_landed()))
+    days = (
+        read_index()
+        .join(present, "file", "semi")
+        .select("file", F.inline("days"))
+        .groupBy("date")
+        .agg(F.sum("rows"), F.sum("checksum"), F.collect_list("file"))
+    )
     return [
-        Day(date, f"{date}_{rows}_{total % 2**64:016x}", *landed)
-        for date, rows, total, *landed in sorted(days.collect())
+        Day(date, f"{date}_{rows}_{total % 2**64:016x}", tuple(files))
+        for date, rows, total, files in sorted(days.collect())
     ]
 
 
 def records_of(records: DataFrame, time_column: str, days: Sequence[Day]) -> DataFrame:
-    """The records of some of the listed days. Files that landed before or after all of theirs are not opened."""
-    in_their_files = _landed().between(min(day.first_landed for day in days), max(day.last_landed for day in days))
-    return records.where(in_their_files & utc_day(time_column).isin([day.date for day in days]))
+    """The records of some of the listed days. Only the files that hold them are opened."""
+    dates, time = {day.date for day in days}, F.col(time_column)
+    following = {date + datetime.timedelta(days=1) for date in dates}
+    periods = (
+        (time >= F.lit(first).cast("timestamp_ntz")) & (time < F.lit(stop).cast("timestamp_ntz"))
+        for first, stop in zip(sorted(dates - following), sorted(following - dates))
+    )
+    files = sorted({file for day in days for file in day.files})
+    return records.where(_file().isin(files) & reduce(or_, periods))
 
 
-def _landed() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+def _file() -> Column:
+    """A number for the file of a row that changes with the file. Spark applies a filter on it to its file list."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

@@ -1,11 +1,13 @@
 """Joining the live flight list with the answers to its detail calls."""
 
+from collections.abc import Sequence
 from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.text import MISSING
 from skytally.operators.joins import join_lookup
 from skytally.operators.ranking import first_per_key
 from skytally.plans.cleaning import AIRCRAFT_SECTIONS, clean_flights
@@ -26,9 +28,9 @@ def with_details(responses: DataFrame, *fields: str) -> DataFrame:
     return with_json_object(responses, "body", schema, "details")
 
 
-def usable_details(responses: DataFrame) -> DataFrame:
+def usable_details(responses: DataFrame, fields: Sequence[str] = DETAIL_FIELDS) -> DataFrame:
     """The responses whose body is one JSON object, with its fields as columns."""
-    usable = with_details(responses, *DETAIL_FIELDS).where(F.col("details").isNotNull())
+    usable = with_details(responses, *fields).where(F.col("details").isNotNull())
     return usable.select("flight_id", "fetched_at", "response_id", "details.*")
 
 
@@ -38,11 +40,16 @@ def enrich_flights(listed: DataFrame, details: DataFrame) -> DataFrame:
     return join_lookup(listed, latest.drop("fetched_at", "response_id"), ["flight_id"])
 
 
-def extract_live_flights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Enrich and clean the live list into the flat table ``flights``, replacing the earlier one."""
+def extract_live_flights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, null_text: str = MISSING
+) -> DataFrame:
+    """Enrich and clean the live list into the flat table ``flights``, replacing the earlier one.
+
+    A null or absent text field is spelled ``null_text``.
+    """
     details = usable_details(read_table(spark, data_dir, "detail_responses"))
     raw = enrich_flights(read_table(spark, data_dir, "live_flights"), details)
-    return write_table(clean_flights(raw), output_folder(spark, output_dir, "flights"))
+    return write_table(clean_flights(raw, null_text), output_folder(spark, output_dir, "flights"))
 
 
 def parse_detail_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -158,12 +158,16 @@ class Report:
         write_csv(result.repartition(1).sortWithinPartitions(F.desc(self.measure), *self.labels), path)
         return read_csv(flights.sparkSession, path, result.schema)
 
+    def label(self) -> Column:
+        """The columns that name a row, as one text."""
+        return F.concat_ws("|", *self.labels)
+
     def as_lines(self, result: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The report's rows as ``job``, ``label`` and ``value``, a shape in which all reports fit one table."""
         return result.select(
             *by,
             F.lit(self.folder).alias("job"),
-            F.concat_ws("|", *self.labels).alias("label"),
+            self.label().alias("label"),
             F.col(self.measure).cast("double").alias("value"),
         )
 
@@ -197,14 +201,14 @@ REPORTS = (
 )
 
 
-def reported_flights(raw: DataFrame) -> DataFrame:
+def reported_flights(raw: DataFrame, null_text: str = MISSING) -> DataFrame:
     """Raw records, cleaned, with only the fields that the reports read.
 
     ``on_ground`` keeps its nulls. No report shows them, and a default would keep the filter on it from the scan.
     """
     fields = raw.select(*(name for name in raw.columns if name in _REPORTED_FIELDS))
     as_text = fields.withColumn("on_ground", F.col("on_ground").cast("string"))
-    return clean_flights(as_text, unchanged=["on_ground", "route_distance"])
+    return clean_flights(as_text, null_text, unchanged=["on_ground", "route_distance"])
 
 
 def archived_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,6 +99,15 @@ def report_lines(source: str, part: str) -> str:
     return f"({_flights(source, part)} {' UNION ALL '.join(lines)})"
 
 
+def route_lines(source: str) -> str:
+    """Every active row of ``source`` in the form of the longest-route report's line."""
+    return f"""(
+        {_flights(source)}
+        SELECT 'J3' AS job, concat_ws('|', {_PLACES}) AS label, route_distance AS value
+        FROM flights WHERE on_ground = '0'
+    )"""
+
+
 ACTIVE_ROUTE_DISTANCES = f"""
     {_flights()}
     SELECT record_id, {_PLACES}, on_ground, ground_speed, route_distance FROM flights WHERE on_ground = '0'

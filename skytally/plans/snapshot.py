@@ -3,46 +3,105 @@
 import logging
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.text import ON_THE_GROUND, is_active
+from skytally.functions.text import MISSING, ON_THE_GROUND, is_active
 from skytally.functions.trails import route_km
 from skytally.operators.ranking import first_per_key
 from skytally.plans.extraction import enrich_flights, usable_details
 from skytally.plans.flights import latest_flights
-from skytally.plans.reports import REPORTS, Report, reported_flights
+from skytally.plans.reports import LONGEST_ROUTE, REPORTS, ROUTE_DESCRIPTION, Report, active_routes, reported_flights
 from skytally.plans.threads import map_concurrently
 from skytally.sources.folders import child, output_folder
 from skytally.sources.tables import read_table, temporary_table
 
 log = logging.getLogger(__name__)
 
+# The reports that are read as rankings; the others are looked up by name.
+_RANKINGS = ("J2", "J3", "J5.1", "J5.2", "J7.2")
 
-def snapshot_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def snapshot_flights(spark: SparkSession, data_dir: str, null_text: str = MISSING) -> DataFrame:
+    """The live list with its details, as the reports read it.
+
+    Each trail is measured where its body is parsed and goes no further.
+    """
+    details = usable_details(read_table(spark, data_dir, "detail_responses"))
+    measured = details.withColumn("route_distance", route_km()).drop("trail")
+    return reported_flights(enrich_flights(read_table(spark, data_dir, "live_flights"), measured), null_text)
+
+
+def snapshot_etl_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, null_text: str = MISSING, preview_rows: int = 0
+) -> DataFrame:
     """Enrich and clean the live list, then publish the ten reports on it, one CSV folder each.
 
-    Each trail is measured where its body is parsed and goes no further. The flights are then stored once, so
-    all reports see the same rows, and the reports run side by side. A rerun replaces everything. Returns the
-    published rows, read back.
+    The flights are stored once, so all reports see the same rows, and the reports run side by side. A null or
+    absent text field is spelled ``null_text``. With ``preview_rows``, the start of every report is also printed. A
+    rerun replaces everything. Returns the published rows, read back.
     """
     output_dir = output_folder(spark, output_dir)
     log.info("Snapshot run started: reading %s, writing %s", data_dir, output_dir)
-    details = usable_details(read_table(spark, data_dir, "detail_responses"))
-    measured = details.withColumn("route_distance", route_km()).drop("trail")
-    raw = enrich_flights(read_table(spark, data_dir, "live_flights"), measured)
 
     def publish(flights: DataFrame, report: Report) -> DataFrame:
         published = report.publish(flights, output_dir)
         log.info("Published %s to %s", report.answer.__name__, child(output_dir, report.folder))
         return report.as_lines(published)
 
-    with temporary_table(reported_flights(raw)) as flights:
+    with temporary_table(snapshot_flights(spark, data_dir, null_text)) as flights:
         lines = map_concurrently(spark, partial(publish, flights), REPORTS)
+        if preview_rows:
+            _print_previews(flights, preview_rows)
     log.info("Snapshot run finished")
     return reduce(DataFrame.unionByName, lines)
 
 
+def preview_reports(spark: SparkSession, data_dir: str, rows: int = 20, null_text: str = MISSING) -> DataFrame:
+    """Print the first rows of each report on the live list, without publishing anything, and return them.
+
+    The longest route is shown with its runners-up. ``has_more`` says whether a report goes on.
+    """
+    with temporary_table(snapshot_flights(spark, data_dir, null_text)) as flights:
+        return _print_previews(flights, rows)
+
+
+def _print_previews(flights: DataFrame, rows: int) -> DataFrame:
+    def first_rows(report: Report) -> pa.Table:
+        if report is LONGEST_ROUTE:
+            result = active_routes(flights).select(*ROUTE_DESCRIPTION, report.measure)
+        else:
+            result = report.answer(flights)
+        greatest_first = [F.desc(report.measure)] if report.folder in _RANKINGS else []
+        return result.orderBy(*greatest_first, report.label()).limit(rows + 1).toArrow()
+
+    spark, previews = flights.sparkSession, []
+    for report, head in zip(REPORTS, map_concurrently(spark, first_rows, REPORTS)):
+        shown = spark.createDataFrame(head.append_column("row_no", pa.arange(1, len(head) + 1))[:rows])
+        print(report.folder)
+        shown.drop("row_no").show(rows)
+        previews.append(report.as_lines(shown, ["row_no"]).withColumn("has_more", F.lit(len(head) > rows)))
+    return reduce(DataFrame.unionByName, previews).select("job", "row_no", "label", "value", "has_more")
+
+
+def reconcile_null_spelling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the reports with null spelled 'N/A' and spelled 'None', and set their values side by side.
+
+    'N/A' merges nulls with the source's own placeholder and is no airline, whereas 'None' counts as a value of its
+    own. The two runs go to ``null_as_na`` and ``null_as_none``; ``found_in`` says which of them have a row.
+    """
+
+    def run(name: str, null_text: str) -> DataFrame:
+        lines = snapshot_etl_run(spark, data_dir, output_folder(spark, output_dir, f"null_as_{name}"), null_text)
+        return lines.withColumnRenamed("value", f"value_{name}").withColumn(f"in_{name}", F.lit(True))
+
+    in_na, in_none = F.col("in_na"), F.col("in_none")
+    found_in = F.when(in_na & in_none, "both").when(in_na, "na_only").otherwise("none_only")
+    both = run("na", MISSING).join(run("none", "None"), ["job", "label"], "full")
+    return both.select("job", "label", "value_na", "value_none", found_in.alias("found_in"))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the live list differs from what the archive last knew: new, vanished, departed and landed flights.
 

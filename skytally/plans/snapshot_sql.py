@@ -1,12 +1,32 @@
 """What the snapshot jobs return, in DuckDB SQL."""
 
+from skytally.plans.cleaning_sql import DETAIL_TEXT, LIST_TEXT
 from skytally.plans.extraction_sql import ENRICHED
 from skytally.plans.flights_sql import LATEST
-from skytally.plans.reports_sql import report_lines
+from skytally.plans.reports_sql import report_lines, route_lines
 
-_SNAPSHOT_LINES = report_lines(f"(SELECT *, 0 AS record_id FROM {ENRICHED})", part="0")
+_SNAPSHOT = f"(SELECT *, 0 AS record_id FROM {ENRICHED})"
+_NULL_AS_NONE = ", ".join(f"coalesce({name}::VARCHAR, 'None') AS {name}" for name in LIST_TEXT + DETAIL_TEXT)
 
-SNAPSHOT_ETL_RUN = f"SELECT job, label, value FROM {_SNAPSHOT_LINES}"
+SNAPSHOT_ETL_RUN = f"SELECT job, label, value FROM {report_lines(_SNAPSHOT, part='0')}"
+
+PREVIEW_REPORTS = f"""
+    SELECT job,
+        row_number() OVER (
+            PARTITION BY job ORDER BY CASE WHEN job IN ('J2', 'J3', 'J5.1', 'J5.2', 'J7.2') THEN value END DESC, label
+        ) AS row_no,
+        label, value, count(*) OVER (PARTITION BY job) > 20 AS has_more
+    FROM ({SNAPSHOT_ETL_RUN} WHERE job <> 'J3' UNION ALL FROM {route_lines(_SNAPSHOT)})
+    QUALIFY row_no <= 20
+"""
+
+RECONCILE_NULL_SPELLING = f"""
+    SELECT job, label, a.value AS value_na, b.value AS value_none,
+        CASE WHEN b.part IS NULL THEN 'na_only' WHEN a.part IS NULL THEN 'none_only' ELSE 'both' END AS found_in
+    FROM {report_lines(_SNAPSHOT, part="0")} a
+        FULL JOIN {report_lines(f"(SELECT * REPLACE ({_NULL_AS_NONE}) FROM {_SNAPSHOT})", part="0")} b
+        USING (job, label)
+"""
 
 SNAPSHOT_CHANGES = f"""
     WITH archived AS (

@@ -55,7 +55,8 @@ class DayLog:
         keys = [name for name in periods.columns if name not in ("since", "until")]
         if not keys:
             return stored
-        same_keys = all_of(stored[key] == periods[key] for key in keys)
+        periods = periods.withColumnsRenamed({key: f"wanted_{key}" for key in keys})
+        same_keys = all_of(F.col(key) == F.col(f"wanted_{key}") for key in keys)
         return stored.join(periods, same_keys & self._time.between(periods["since"], periods["until"]), "left_semi")
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:

@@ -31,12 +31,13 @@ def fetch_details(
 
     ``connect`` logs in and returns the function that makes a call. It runs once in each of at most
     ``connections`` tasks, which limits the load on the source. Timeouts, throttling and server errors are tried
-    again after a pause that doubles. The answers are stored as received, because a later read of a lazy
-    DataFrame would call again and get different ones.
+    again after a pause that doubles, and a flight's ``response_id`` rises with each attempt. The answers are stored
+    as received, because a later read of a lazy DataFrame would call again and get different ones.
     """
     schema = to_arrow_schema(DETAIL_RESPONSES)
 
     def responses_for(flight_id: str, call: DetailCall) -> Iterator[dict]:
+        first_id = secrets.randbits(62)
         for attempt in range(attempts):
             if attempt:
                 time.sleep(pause_seconds * 2 ** (attempt - 1))
@@ -45,7 +46,7 @@ def fetch_details(
             except OSError:
                 status, body = None, None
             yield {
-                "response_id": secrets.randbits(63),
+                "response_id": first_id + attempt,
                 "flight_id": flight_id,
                 "fetched_at": datetime.now(UTC).replace(microsecond=0, tzinfo=None),
                 "http_status": status,

@@ -4,7 +4,7 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -34,11 +34,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared folder, which is removed again when the block ends."""
     folder = new_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
+    remove = remover_of(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        remove()
+
+
+def remover_of(spark: SparkSession, own_folder: str) -> Callable[[], bool]:
+    """A function that removes a folder again. Only for the code that creates that folder."""
+    file_system, path = _locate(spark, own_folder)
+    return lambda: file_system.delete(path, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:

@@ -1,77 +1,109 @@
 """A keyed Parquet table that takes changes batch by batch."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.operators.ranking import first_per_key
-from skytally.sources.folders import child, count_paths, escape_glob, find, touch
-from skytally.sources.tables import read_parts
+from skytally.sources.folders import child, find, touch
+from skytally.sources.tables import read_parts, write_removable
+
+# A superseded folder stays for this many more batches, so that a reader that has just opened it can finish.
+_BATCHES_OF_GRACE = 3
 
 
 class MergedTable:
     """One row per key, where every batch is applied exactly once and either wholly or not at all.
 
     A batch writes only the rows it changes, to a folder of its own, and then leaves a marker. Readers take
-    each key's newest row from the marked folders, so a stop in the middle of a batch leaves the table as it
-    was. There must be one writer at a time.
+    each key's newest row from the marked folders, or ``combine`` its rows if that is given, so a stop in the
+    middle of a batch leaves the table as it was. There must be one writer at a time.
 
     Every ``compact_every``-th folder absorbs those since the last such folder, and these are absorbed in the
     same way in turn. The folders to read, and the times a row is rewritten, therefore grow only with the
-    logarithm of the number of batches. With ``compact_every=1`` every folder holds the whole table.
+    logarithm of the number of batches. With ``compact_every=1`` every folder holds the whole table. A writer
+    removes the absorbed folders that it wrote itself.
+
+    With ``day``, an expression over a row, the folders are partitioned by it and a lookup can skip days.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 8,
+        day: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._spark = spark
         self._path = path
-        self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean, version bigint")
-        self._columns = self._stored_schema.names[:-2]
+        self._columns = StructType.fromDDL(schema).names
+        self._partitions = {} if day is None else {"day": day}
+        self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean, version bigint, day date")
         self._key = list(key)
         self._compact_every = compact_every
+        self._combine = combine
+        self._merged: list[str] | None = None
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def batches(self) -> list[str]:
-        """Names of the batches merged so far, oldest first."""
-        markers = find(self._spark, self._path, "_merged/*")
-        return [posixpath.basename(marker).partition("_")[2] for marker in markers]
+        """Names of the batches merged so far, oldest first. A writer lists the markers only once."""
+        if self._merged is not None:
+            return self._merged
+        return [posixpath.basename(marker).partition("_")[2] for marker in find(self._spark, self._path, "_merged/*")]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, days: Column | bool = True) -> DataFrame:
         """The table after the last complete batch.
 
         ``matching`` holds some of the key's columns. Other rows than those are dropped as they are scanned.
+        Only the partitions whose ``day`` meets the condition ``days`` are opened. If it holds for a row of a
+        wanted key, it must hold for that key's later rows too.
         """
-        versions = self._versions_in_use(self._version())
-        stored = self._stored(versions)
+        versions = self._versions_in_use(len(self.batches()))
+        stored = self._stored(versions).where(F.lit(days))
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi")
-        newest = self._newest(stored) if len(versions) > 1 else stored
-        return newest.where(~F.col("removed")).select(*self._columns)
+        current = self._current(stored) if len(versions) > 1 else stored
+        return current.where(~F.col("removed")).select(*self._columns)
 
     def merge(self, batch: int | str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, one per key. Keys in ``replacing`` but not in ``rows`` are removed.
 
         A batch that was merged before is ignored.
         """
-        if count_paths(self._spark, self._path, f"_merged/{'?' * 10}_{escape_glob(batch)}"):
+        self._merged = self.batches()
+        if str(batch) in self._merged:
             return
-        version = self._version() + 1
-        changes = rows.select(*self._columns, F.lit(False).alias("removed"))
+        version = len(self._merged) + 1
+        partitions = [value.alias(name) for name, value in self._partitions.items()]
+        changes = rows.select(*self._columns, F.lit(False).alias("removed"), *partitions)
+        stored_columns = changes.columns
         if version > 1 and replacing is not None:
-            removals = replacing.select(*self._key, F.lit(True).alias("removed"))
+            removals = replacing.select(*self._key, F.lit(True).alias("removed"), *partitions)
             changes = changes.unionByName(removals, allowMissingColumns=True)
         staying = self._versions_in_use(version)
         absorbed = [old for old in self._versions_in_use(version - 1) if old not in staying]
         if absorbed:
-            changes = self._newest(self._stored(absorbed).unionByName(changes.withColumn("version", F.lit(version))))
+            changes = changes.withColumn("version", F.lit(version))
+            changes = self._current(self._stored(absorbed).unionByName(changes, allowMissingColumns=True))
         if staying == [version]:
             changes = changes.where(~F.col("removed"))
-        changes.drop("version").write.parquet(child(self._path, f"version={version}"), mode="overwrite")
+        self._removers[version] = write_removable(
+            changes.select(*stored_columns), self._folder(version), list(self._partitions)
+        )
         touch(self._spark, child(self._path, "_merged", f"{version:010d}_{batch}"))
+        self._merged.append(str(batch))
+        self._remove_superseded(version)
 
-    def _version(self) -> int:
-        return count_paths(self._spark, self._path, "_merged/*")
+    def _remove_superseded(self, version: int) -> None:
+        recent = range(max(version - _BATCHES_OF_GRACE, 1), version + 1)
+        for old in set(self._removers).difference(*map(self._versions_in_use, recent)):
+            self._removers.pop(old)()
 
     def _versions_in_use(self, version: int) -> list[int]:
         """The folders that make up the table after this many batches, newest first."""
@@ -84,9 +116,13 @@ class MergedTable:
             version -= span
         return versions
 
+    def _folder(self, version: int) -> str:
+        return child(self._path, f"version={version}")
+
     def _stored(self, versions: Sequence[int]) -> DataFrame:
-        folders = [child(self._path, f"version={version}") for version in versions]
-        return read_parts(self._spark, self._path, folders, self._stored_schema)
+        return read_parts(self._spark, self._path, list(map(self._folder, versions)), self._stored_schema)
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
+    def _current(self, stored: DataFrame) -> DataFrame:
+        if self._combine:
+            return self._combine(stored).withColumn("removed", F.lit(False))
         return first_per_key(stored, self._key, [F.desc("version"), "removed"])

@@ -1,12 +1,12 @@
 """Reading the input tables and writing Parquet tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.folders import child, count_paths, escape_glob, new_folder, scratch_folder
+from skytally.sources.folders import child, count_paths, escape_glob, new_folder, remover_of, scratch_folder
 from skytally.sources.schemas import TABLE_SCHEMAS
 
 
@@ -68,6 +68,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_removable(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Callable[[], bool]:
+    """Like :func:`write_table`, but return a function that removes the table that was written."""
+    write_table(rows, path, partition_by)
+    return remover_of(rows.sparkSession, path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in and leave the rest of the table as it is."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")

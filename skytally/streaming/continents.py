@@ -9,14 +9,9 @@ from skytally.operators.ranking import top_ranks
 from skytally.plans.flights import DESTINATION, ORIGIN
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
-from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream, read_table
 from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
-
-_WINDOWS = """
-    window_start timestamp_ntz, continent string, reports bigint, avg_ground_speed double, speed_sum double
-"""
-_LEADERS = "hour_start timestamp_ntz, continent string, airport_iata string, flights bigint"
+from skytally.streaming.results import result_table
 
 
 def airport_continents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +32,11 @@ def stream_speed_by_continent(
     A batch adds the reports it sees for the first time to the stored totals of their four windows. Reports
     that arrived late go to ``speeds/late_reports``.
     """
-    folder = output_folder(spark, output_dir, "speeds")
+    output_dir = output_folder(spark, output_dir)
+    folder = child(output_dir, "speeds")
     key = ["window_start", "continent"]
     counted = DayLog(child(folder, "reports"), F.col("ts"))
-    table = MergedTable(spark, child(folder, "windows"), _WINDOWS, key)
+    table = result_table(spark, output_dir, "speeds/windows")
     in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
     speeds = in_time.where((F.col("on_ground") == 0) & F.col("spd").isNotNull()).select(
         "report_id", to_epoch("seen_at").alias("ts"), F.col(ORIGIN).alias("airport_iata"), "spd"
@@ -79,10 +75,11 @@ def stream_top_destinations(
     The feed is reduced to one sighting per flight, hour and destination. The hours and continents that gain
     a sighting, however long ago they were, are ranked again, and overtaken leaders are removed.
     """
-    folder = output_folder(spark, output_dir, "destinations")
+    output_dir = output_folder(spark, output_dir)
+    folder = child(output_dir, "destinations")
     contest = ["hour_start", "continent"]
     log = DayLog(child(folder, "sightings"), F.col("hour"))
-    table = MergedTable(spark, child(folder, "leaders"), _LEADERS, [*contest, "airport_iata"])
+    table = result_table(spark, output_dir, "destinations/leaders")
     sightings = read_stream(spark, data_dir, "position_reports", files_per_batch).select(
         "flight_id", floor_to(to_epoch("seen_at"), HOUR).alias("hour"), F.col(DESTINATION).alias("airport_iata")
     )
@@ -90,7 +87,7 @@ def stream_top_destinations(
     def process(batch: DataFrame, batch_id: int) -> None:
         placed = batch.distinct().join(airport_continents(spark, data_dir), "airport_iata")
         fresh = log.append_new(batch_id, placed, sightings.columns)
-        reopened = fresh.select("continent", F.col("hour").alias("since"), F.col("hour").alias("until")).distinct()
+        reopened = fresh.selectExpr("continent", "hour", "hour AS since", "hour AS until").distinct()
         counts = (
             fresh.unionByName(log.earlier(batch_id, reopened, fresh.schema))
             .groupBy(from_epoch("hour").alias("hour_start"), "continent", "airport_iata")

@@ -1,11 +1,14 @@
 """Following single flights through the position feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName
 from skytally.functions.geo import great_circle_km
 from skytally.functions.text import known
-from skytally.functions.times import HOUR, floor_to, from_epoch, to_epoch
+from skytally.functions.times import HOUR, floor_to, from_epoch, to_epoch, utc_day
 from skytally.operators.ranking import first_per_key, newest_numbers, with_rank
 from skytally.operators.sequences import with_previous
 from skytally.plans.flights import DESTINATION, ORIGIN
@@ -14,16 +17,14 @@ from skytally.sources.folders import child, output_folder
 from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream, temporary_table
 from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
+from skytally.streaming.results import result_table
 
-_AIRBORNE = "flight_id string, airline_icao string"
-_LEADERBOARD = "airline_icao string, count bigint, rank bigint"
+_AIRBORNE = "flight_id string, airline_icao string, last_day date"
 _HOURS = """
     flight_id string, hour bigint, points bigint, km double, first_lat double, first_lng double, last_ts bigint,
     last_lat double, last_lng double
 """
-_DISTANCES = "flight_id string, points bigint, last_seen_at timestamp_ntz, route_distance double"
 _SPELLS = "flight_id string, hour bigint, ts bigint, on_ground int, airport_iata string"
-_MOVEMENTS = "flight_id string, seen_at timestamp_ntz, movement string, airport_iata string"
 
 
 def stream_active_flights_by_airline(
@@ -35,30 +36,68 @@ def stream_active_flights_by_airline(
 ) -> DataFrame:
     """Keep ``active_flights/leaderboard``: airlines ranked by the flights they have in the air right now.
 
-    Spark's state store holds each flight's latest report and passes on only the flights a batch touches.
-    The stored list of airborne flights is updated from those, and a flight leaves it when it lands.
+    Spark's state store holds each flight's latest report and passes on only the flights a batch touches. Each of
+    those is taken from the airline it was counted for, as stored in ``airborne``, and added to the one it flies
+    for now.
     """
-    folder = output_folder(spark, output_dir, "active_flights")
-    airborne = MergedTable(spark, child(folder, "airborne"), _AIRBORNE, ["flight_id"], compact_every=1)
-    leaderboard = MergedTable(spark, child(folder, "leaderboard"), _LEADERBOARD, ["airline_icao"], compact_every=1)
+    output_dir = output_folder(spark, output_dir)
+    folder = child(output_dir, "active_flights")
+    airborne = MergedTable(spark, child(folder, "airborne"), _AIRBORNE, ["flight_id"], day=F.col("last_day"))
+    leaderboard = result_table(spark, output_dir, "active_flights/leaderboard")
     flying_for = F.when(F.col("on_ground") == 0, known("airline_icao"))
     states = (
         read_stream(spark, data_dir, "position_reports", files_per_batch)
         .groupBy("flight_id")
-        .agg(F.max_by(flying_for, F.struct("seen_at", "report_id")).alias("airline_icao"))
+        .agg(F.max_by(flying_for, F.struct("seen_at", "report_id")).alias("airline_icao"), *_day_range("seen_at"))
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Reading the batch commits Spark's state, so it is read once in full even if it was merged before.
         with temporary_table(batch) as touched:
-            airborne.merge(batch_id, touched.where(F.col("airline_icao").isNotNull()), replacing=touched)
-        counts = airborne.read().groupBy("airline_icao").count()
-        leaderboard.merge(batch_id, with_rank(counts, [], "count"), replacing=leaderboard.read())
+            before = airborne.read(touched.select("flight_id"), _on_their_days(touched))
+            now = touched.where(F.col("airline_icao").isNotNull())
+            counts = (
+                leaderboard.read()
+                .select("airline_icao", "count")
+                .union(before.select("airline_icao", F.lit(-1)))
+                .union(now.select("airline_icao", F.lit(1)))
+                .groupBy("airline_icao")
+                .agg(F.sum("count").alias("count"))
+                .where(F.col("count") > 0)
+            )
+            # The counts go first: if the batch is repeated before they are stored, ``before`` is still the same.
+            leaderboard.merge(batch_id, with_rank(counts, [], "count"), replacing=leaderboard.read())
+            airborne.merge(batch_id, now, replacing=before)
 
     run_batches(folder, poll_seconds, Sink(states, process, output_mode="update"))
     return leaderboard.read()
 
 
+def _day_range(time: ColumnOrName) -> list[Column]:
+    return [utc_day(F.min(time)).alias("first_day"), utc_day(F.max(time)).alias("last_day")]
+
+
+def _on_their_days(flights: DataFrame) -> Column:
+    """True for each ``day`` from some flight's ``first_day`` to its ``last_day``."""
+    days = flights.select(F.explode(F.sequence("first_day", "last_day"))).distinct()
+    return F.col("day").isin([day for (day,) in days.collect()])
+
+
+def _knowing_days(reports: DataFrame, process: Callable[[DataFrame, int, Column], None]) -> Sink:
+    """A sink that also tells ``process`` on which days the flights of a batch have ever been seen.
+
+    Spark's state store remembers each flight's range of days, so what is stored about a flight can be looked up
+    without opening the rest of history, however late a report comes.
+    """
+    ranges = reports.groupBy("flight_id").agg(*_day_range(from_epoch("ts")))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch) as rows:
+            process(rows.where(F.col("ts").isNotNull()).select(*reports.columns), batch_id, _on_their_days(rows))
+
+    return Sink(reports.unionByName(ranges, allowMissingColumns=True), split, output_mode="update")
+
+
 def _touched_hours(fresh: DataFrame) -> DataFrame:
     """Each ``flight_id`` and ``hour`` that a batch has reports for."""
     return fresh.select("flight_id", floor_to("ts", HOUR).alias("hour")).distinct()
@@ -117,22 +156,23 @@ def stream_route_distance(
     The hours of a flight that a batch touches are measured again, so a late report takes its place between its
     neighbours. The flight's other hours come from their stored sums.
     """
-    folder = output_folder(spark, output_dir, "route_distance")
+    output_dir = output_folder(spark, output_dir)
+    folder, day = child(output_dir, "route_distance"), utc_day(from_epoch("hour"))
     log = DayLog(child(folder, "points"), F.col("ts"))
-    hours = MergedTable(spark, child(folder, "hours"), _HOURS, ["flight_id", "hour"])
-    table = MergedTable(spark, child(folder, "flights"), _DISTANCES, ["flight_id"])
+    hours = MergedTable(spark, child(folder, "hours"), _HOURS, ["flight_id", "hour"], day=day)
+    table = result_table(spark, output_dir, "route_distance/flights")
     points = (
         read_stream(spark, data_dir, "position_reports", files_per_batch)
         .where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
         .select("flight_id", to_epoch("seen_at").alias("ts"), "report_id", "lat", "lng")
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, days: Column) -> None:
         fresh = log.append(batch_id, newest_numbers(batch, ["flight_id", "ts"], "report_id"))
         hours.merge(batch_id, hourly_distances(_whole_hours(log, batch_id, fresh)))
-        table.merge(batch_id, flown_distances(hours.read(matching=fresh.select("flight_id").distinct())))
+        table.merge(batch_id, flown_distances(hours.read(fresh.select("flight_id").distinct(), days)))
 
-    run_batches(folder, poll_seconds, Sink(points, process))
+    run_batches(folder, poll_seconds, _knowing_days(points, process))
     return table.read()
 
 
@@ -162,22 +202,23 @@ def stream_takeoffs_and_landings(
     Reports that arrived late go to ``movements/late_reports``. One that is merely delivered out of order
     revises its flight's events, for which only the reports of that hour are read again.
     """
-    folder = output_folder(spark, output_dir, "movements")
+    output_dir = output_folder(spark, output_dir)
+    folder, day = child(output_dir, "movements"), utc_day(from_epoch("hour"))
     log = DayLog(child(folder, "reports"), F.col("ts"))
-    spells = MergedTable(spark, child(folder, "spells"), _SPELLS, ["flight_id", "hour", "ts"])
-    table = MergedTable(spark, child(folder, "events"), _MOVEMENTS, ["flight_id", "seen_at"])
+    spells = MergedTable(spark, child(folder, "spells"), _SPELLS, ["flight_id", "hour", "ts"], day=day)
+    table = result_table(spark, output_dir, "movements/events")
     in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
     airport = F.when(F.col("on_ground") == 0, F.col(ORIGIN)).otherwise(F.col(DESTINATION))
     states = in_time.where(F.col("on_ground").isin(0, 1)).select(
         "flight_id", to_epoch("seen_at").alias("ts"), "report_id", "on_ground", airport.alias("airport_iata")
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int, days: Column) -> None:
         fresh = log.append(batch_id, first_per_key(batch, ["ts", "flight_id"], [F.desc("report_id")]))
         revised = hourly_spells(_whole_hours(log, batch_id, fresh))
-        spells.merge(batch_id, revised, replacing=spells.read(matching=_touched_hours(fresh)))
+        spells.merge(batch_id, revised, replacing=spells.read(_touched_hours(fresh), days))
         flights = fresh.select("flight_id").distinct()
-        table.merge(batch_id, ground_changes(spells.read(matching=flights)), replacing=table.read(matching=flights))
+        table.merge(batch_id, ground_changes(spells.read(flights, days)), replacing=table.read(flights, days))
 
-    run_batches(folder, poll_seconds, Sink(states, process), late)
+    run_batches(folder, poll_seconds, _knowing_days(states, process), late)
     return table.read()

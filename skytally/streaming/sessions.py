@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
-from skytally.functions.times import MINUTE, floor_to, from_epoch, to_epoch
+from skytally.functions.times import MINUTE, floor_to, from_epoch, to_epoch, utc_day
 from skytally.operators.joins import join_lookup
 from skytally.sources.day_log import DayLog
 from skytally.sources.folders import child, output_folder
-from skytally.sources.merged_table import MergedTable
 from skytally.sources.tables import read_stream
 from skytally.streaming.batches import FILES_PER_BATCH, Sink, run_batches, split_off_late
+from skytally.streaming.results import result_table
 
 # A longer silence than this ends an aircraft's tracking session.
 SESSION_GAP_SECONDS = 20 * MINUTE
 
-_SESSIONS = """
-    registration string, session_start timestamp_ntz, session_end timestamp_ntz, reports bigint,
-    airborne_reports bigint, flights bigint
-"""
-
 
 def session_pieces(reports: DataFrame) -> DataFrame:
     """Distinct reports summed up per registration, flight and ``slot``, a period as long as the allowed silence."""
@@ -66,13 +61,14 @@ def stream_tracking_sessions(
 ) -> DataFrame:
     """Keep each aircraft's spells of unbroken tracking in ``tracking/sessions``, to show use and coverage.
 
-    A batch reopens only the sessions close to its reports, and may join them. Reports that arrived late go
-    to ``tracking/late_reports``.
+    A batch reopens only the sessions close to its reports, and may join them. Sessions are stored by the day
+    they end, so days before the batch are not opened. Reports that arrived late go to ``tracking/late_reports``.
     """
-    folder = output_folder(spark, output_dir, "tracking")
+    output_dir = output_folder(spark, output_dir)
+    folder = child(output_dir, "tracking")
     counted = DayLog(child(folder, "reports"), F.col("ts"))
     pieces = DayLog(child(folder, "pieces"), F.col("first"))
-    table = MergedTable(spark, child(folder, "sessions"), _SESSIONS, ["registration", "session_start"])
+    table = result_table(spark, output_dir, "tracking/sessions")
     in_time, late = split_off_late(read_stream(spark, data_dir, "position_reports", files_per_batch), folder)
     sightings = in_time.where(is_known("registration")).select(
         "registration", to_epoch("seen_at").alias("ts"), "report_id", "flight_id", "on_ground"
@@ -82,12 +78,14 @@ def stream_tracking_sessions(
         fresh = pieces.append(batch_id, session_pieces(counted.append_new(batch_id, batch.distinct(), ["report_id"])))
         touched = fresh.groupBy("registration").agg(F.min("first").alias("since"), F.max("last").alias("until"))
         start, end = to_epoch("session_start"), to_epoch("session_end")
+        first_day = fresh.agg(utc_day(from_epoch(F.min("first") - SESSION_GAP_SECONDS))).first()[0]
+        recent = table.read(touched.select("registration"), F.col("day") >= F.lit(first_day))
         reopened = (
-            join_lookup(table.read(matching=touched.select("registration")), touched, ["registration"])
+            join_lookup(recent, touched, ["registration"])
             .where((end >= F.col("since") - SESSION_GAP_SECONDS) & (start <= F.col("until") + SESSION_GAP_SECONDS))
-            .select("registration", "session_start", start.alias("since"), end.alias("until"))
+            .select("registration", "session_start", "session_end", start.alias("since"), end.alias("until"))
         )
-        earlier = pieces.earlier(batch_id, reopened.drop("session_start"), fresh.schema)
+        earlier = pieces.earlier(batch_id, reopened.select("registration", "since", "until"), fresh.schema)
         table.merge(batch_id, tracking_sessions(fresh.unionByName(earlier)), replacing=reopened)
 
     run_batches(folder, poll_seconds, Sink(sightings, process), late)

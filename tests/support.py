@@ -4,6 +4,7 @@ import io
 import itertools
 import json
 import math
+import os
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
@@ -43,6 +44,18 @@ def report(report_id, flight_id, seen, delay=0, **fields):
     return {"report_id": report_id, "flight_id": flight_id, **times, **fields}
 
 
+def listed(flight_id, captured=0, **fields):
+    """An entry of the live list; fields that are not given are null."""
+    return {"flight_id": flight_id, "captured_at": at(captured), **fields}
+
+
+def response(response_id, flight_id, fetched=0, body="{}", status=200):
+    """The answer to a detail call; a body that is no text is written as JSON."""
+    text = body if isinstance(body, str | None) else json.dumps(body)
+    call = {"response_id": response_id, "flight_id": flight_id, "fetched_at": at(fetched)}
+    return {**call, "http_status": status, "body": text}
+
+
 def land(folder, name, rows):
     """Add one file of rows to a table. Unlike the sample tables it has several row groups, as large tables do."""
     table = Path(folder) / f"{name}.parquet"
@@ -53,6 +66,15 @@ def land(folder, name, rows):
     (table / "_landing").rename(path)
 
 
+def make_unreadable(files):
+    """Spoil files without changing their size or time, so that a job fails if it opens one. The damage is made up."""
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_tables(folder, **tables):
     """Write all input tables, empty unless given, and return their folder."""
     for name in TABLE_SCHEMAS:

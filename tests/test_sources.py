@@ -79,6 +79,15 @@ def test_merged_table_follows_a_dictionary_through_updates_removals_and_compacti
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {f"version={number}" for number in in_use}
 
 
+def test_a_writer_removes_only_its_own_superseded_folders_after_a_while(spark, tmp_path):
+    for batches in (range(1), range(1, 7)):
+        table = MergedTable(spark, str(tmp_path), "id long", ["id"], compact_every=1)
+        for batch in batches:
+            table.merge(batch, spark.range(batch, batch + 1))
+    assert sorted(int(folder.name[8:]) for folder in tmp_path.glob("version=*")) == [1, 4, 5, 6, 7]
+    assert table.read().count() == 7
+
+
 def test_merged_table_ignores_a_repeated_batch_and_survives_a_failed_one(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id long, value string", ["id"])
     table.merge("first", spark.range(2).withColumn("value", F.lit("old")))

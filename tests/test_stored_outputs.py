@@ -2,7 +2,7 @@
 
 import csv
 import logging
-import os
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skytally.catalog import JOBS
 from skytally.plans import backfill
 from skytally.plans.backfill_sql import BACKFILL_DAILY_REPORTS
-from skytally.plans.current_flights import current_flights_table, daily_updates, merge_day
+from skytally.plans.current_flights import current_flights_table, daily_updates
 from skytally.plans.current_flights_sql import UPSERT_CURRENT_FLIGHTS
 from skytally.plans.days import list_days, records_of
 from skytally.plans.interchange import load_records
@@ -19,10 +19,11 @@ from skytally.sources import merged_table
 from skytally.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import (
-    START_TS,
     Stopped,
     assert_matches_sql,
     land,
+    make_unreadable,
+    plan_of,
     record,
     statement_of,
     stop_at_call,
@@ -155,21 +156,33 @@ def test_merging_days_backwards_and_twice_gives_the_same_table(spark, awkward, t
     updates = daily_updates(read_table(spark, awkward, "flight_records"))
     days = sorted({row.stored_day for row in updates.collect()}, reverse=True)
     for number, day in enumerate(days + days[2:4]):
-        merge_day(table, str(number), updates.where(F.col("stored_day") == day))
+        table.merge(str(number), updates.where(F.col("stored_day") == day))
     assert_matches_sql(table.read().drop("records_by_day"), awkward, UPSERT_CURRENT_FLIGHTS)
 
 
-def test_reading_one_day_opens_only_the_files_that_landed_with_it(spark, tmp_path):
-    for number, day in enumerate([0, 1, 1, 2]):
-        land(tmp_path, "flight_records", [record(number, captured=day * 86400)])
-    files = sorted(tmp_path.glob("flight_records.parquet/*"))
-    for number, file in enumerate(files):
-        os.utime(file, (START_TS + number, START_TS + number))
-    records = read_table(spark, str(tmp_path), "flight_records")
-    _, second_day, _ = list_days(records, "captured_at")
-    files[0].unlink()
-    files[-1].unlink()
-    assert tuples_of(records_of(records, "captured_at", [second_day]), "record_id") == [(1,), (2,)]
+def test_only_new_files_and_those_of_changed_days_are_opened(spark, tmp_path):
+    for number, day in enumerate([0, 1, 2, 3]):
+        land(tmp_path, "flight_records", [record(number, captured=day * 86400)] if day < 3 else [])
+    index = str(tmp_path / "index")
+    days = list_days(spark, str(tmp_path), "captured_at", index)
+    make_unreadable(sorted(tmp_path.glob("flight_records.parquet/*"))[1:])
+    assert list_days(spark, str(tmp_path), "captured_at", index) == days
+
+    land(tmp_path, "flight_records", [record(9, captured=60)])
+    first, *others = list_days(spark, str(tmp_path), "captured_at", index)
+    assert first != days[0] and others == days[1:]
+    records = records_of(read_table(spark, str(tmp_path), "flight_records"), "captured_at", [first])
+    assert tuples_of(records, "record_id") == [(0,), (9,)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(captured_at,2025-03-09", plan_of(records))
+
+
+def test_an_upsert_batch_reads_nothing_of_the_table(spark, tmp_path):
+    land(tmp_path, "flight_records", [record(1, "f")])
+    JOBS["upsert_current_flights"](spark, str(tmp_path), str(tmp_path))
+    make_unreadable([*tmp_path.glob("current_flights/*/*.parquet"), *tmp_path.glob("flight_records.parquet/*")])
+    land(tmp_path, "flight_records", [record(2, "f", captured=86400)])
+    JOBS["upsert_current_flights"](spark, str(tmp_path), str(tmp_path))
+    assert len(current_flights_table(spark, str(tmp_path / "current_flights")).batches()) == 2
 
 
 def assert_backfill_is_right(spark, data_dir, output):

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.catalog import JOBS
 from skytally.sources import day_log, merged_table
+from skytally.streaming.results import read_result
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
     at,
     land,
+    make_unreadable,
     report,
     statement_of,
     stop_at_call,
@@ -125,6 +127,28 @@ def test_an_overtaken_destination_is_removed(spark, tmp_path):
     one, *two = (report(n, f"f{n}", n, destination_airport_iata=code) for n, code in enumerate("ABB"))
     leaders = run_in_two_batches(spark, tmp_path, "stream_top_destinations", [one], two, airports=airports)
     assert leaders == ([(at(0), "Asia", "A", 1)], [(at(0), "Asia", "B", 2)])
+    assert tuples_of(read_result(spark, str(tmp_path / "out"), "destinations/leaders")) == leaders[1]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_active_flights_by_airline", "stream_route_distance", "stream_takeoffs_and_landings", "stream_tracking_sessions"],
+)
+def test_a_batch_opens_only_the_days_of_its_own_flights_in_a_month_of_history(spark, tmp_path, name):
+    def sighting(number, day, seconds, on_ground):
+        fields = {"registration": "R", "airline_icao": "AAA", "lat": 0.0, "lng": number / 10, "on_ground": on_ground}
+        return report(number, f"f{day}", day * 86400 + seconds, **fields)
+
+    history = [sighting(2 * day + step, day, 86000 + 60 * step, 1 - step) for day in range(30) for step in (0, 1)]
+    data_dir, output = write_tables(tmp_path / "in", position_reports=history), tmp_path / "out"
+    JOBS[name](spark, data_dir, str(output))
+    old = {file: file.read_bytes() for file in output.glob("**/day=*/**/*.parquet") if "day=2025-04-07" not in file.parts}
+    make_unreadable(old)
+    land(data_dir, "position_reports", [sighting(99, 29, 86500, 1)])
+    result = JOBS[name](spark, data_dir, str(output))
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert_matches_sql(result, data_dir, statement_of(JOBS[name]))
 
 
 def test_a_polling_run_takes_up_new_files_until_its_queries_are_stopped(spark, tmp_path):
@@ -138,8 +162,9 @@ def test_a_polling_run_takes_up_new_files_until_its_queries_are_stopped(spark, t
                 land(data_dir, "position_reports", rows)
                 for query in spark.streams.active:
                     query.processAllAvailable()
+            while_running = tuples_of(read_result(spark, str(tmp_path), "movements/events"))
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert tuples_of(run.result()) == [("f", at(60), "takeoff", None)]
+    assert tuples_of(run.result()) == while_running == [("f", at(60), "takeoff", None)]
     assert tuples_of(spark.read.parquet(str(tmp_path / "movements" / "late_reports")), "report_id") == [(3,)]
