@@ -30,6 +30,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "skytally", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed again when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared folder, which is removed again when the block ends."""

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.folders import child, count_paths, escape_glob, new_folder, remover_of, scratch_folder
+from skytally.sources.folders import child, count_paths, escape_glob, remover_of, scratch_folder, session_folder
 from skytally.sources.schemas import TABLE_SCHEMAS
 
 
@@ -83,9 +83,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and continue from there.
 
-    The copy outlives any executor, and Spark knows its true size when it chooses whether to broadcast it.
+    The copy outlives any executor, and Spark knows its true size when it chooses whether to broadcast it. It is
+    removed when the application ends.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "scratch"))
+    return write_table(rows, session_folder(rows.sparkSession))
 
 
 @contextmanager
