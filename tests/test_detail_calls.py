@@ -37,6 +37,8 @@ def test_calls_are_retried_share_logins_and_can_be_resumed(spark, tmp_path):
     fetch_details(read_table(spark, data_dir, "live_flights"), made_up_source(troubles), path, 2, pause_seconds=0)
     calls = Counter(flight for (flight,) in tuples_of(read_table(spark, data_dir, "detail_responses"), "flight_id"))
     assert calls == dict.fromkeys(plain, 1) | {"slow": 3, "down": 3, "paid": 1}
+    attempts = read_table(spark, data_dir, "detail_responses").where("flight_id = 'slow'")
+    assert [status for _, status in tuples_of(attempts, "response_id", "http_status")] == [None, 429, 200]
     assert extract_live_flights(spark, data_dir).select("status_text").distinct().count() == 2
     failed = failed_enrichments(spark, data_dir)
     assert tuples_of(failed, "flight_id", "reason") == [("down", "bad_answer"), ("paid", "payment_required")]

@@ -1,6 +1,5 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
-import inspect
 import re
 from collections import Counter
 
@@ -15,10 +14,6 @@ from skytally.plans.reports import archived_flights, leading_airline, longest_ro
 from skytally.sources.schemas import FLIGHT_RECORDS
 from tests.support import plan_of, record, tuples_of, write_tables
 
-# These run their loops or size checks as soon as they are called, and return only the last step.
-EAGER = ["airport_hub_rank", "airline_network_components", "shortest_routes_from_hub", "earliest_arrival_from_hub"]
-LAZY = [name for name in JOBS if name not in EAGER and "output_dir" not in inspect.signature(JOBS[name]).parameters]
-
 
 def fields_read(frame):
     """The names of all fields, nested ones included, that the plan's scans read."""
@@ -31,9 +26,19 @@ def columns_shuffled(frame):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
-@pytest.mark.parametrize("name", LAZY)
-def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, awkward, name):
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(JOBS[name](spark, awkward)))
+@pytest.mark.parametrize("name", JOBS)
+def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, awkward, monkeypatch, name):
+    """Looks at the plan of everything that a job writes, every step of a loop included, and of its result."""
+    frame_class, plans = type(spark.range(0)), []
+    writer_of = frame_class.write.fget
+
+    def recording_writer(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return writer_of(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recording_writer))
+    plans.append(plan_of(JOBS[name](spark, awkward)))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|Coalesce 1", " ".join(plans))
 
 
 def test_cleaning_does_not_keep_a_reports_filter_from_the_scan(spark, awkward):

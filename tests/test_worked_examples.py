@@ -3,16 +3,7 @@
 import pytest
 
 from skytally.catalog import JOBS
-from tests.support import KM_PER_DEGREE, START_TS, at, leg, report, rows_of, tuples_of, write_tables
-
-
-def times(scheduled, real=None):
-    """Departure and arrival in minutes after midnight."""
-
-    def ends(minutes):
-        return {end: str(START_TS + 60 * minute) for end, minute in zip(("departure", "arrival"), minutes)}
-
-    return {"scheduled": ends(scheduled), "real": ends(real or scheduled)}
+from tests.support import KM_PER_DEGREE, at, leg, report, rows_of, times, tuples_of, write_tables
 
 
 def test_a_respelled_or_restored_destination_is_no_diversion(spark, tmp_path):
