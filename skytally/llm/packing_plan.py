@@ -43,7 +43,8 @@ def plan_packing(counts: np.ndarray, capacity: int, n_groups: int = 256) -> list
         rounded = np.searchsorted(large, group_stops - 1, "right") - 1
         is_last_of_size = np.append(np.diff(rounded) > 0, True)
         sizes, stops = rounded[is_last_of_size], group_stops[is_last_of_size]
-        configurations = choose_configurations(sizes, np.diff(stops, prepend=0), capacity)
+        needed_anyway = counts[:capacity] @ lengths[:capacity] / capacity
+        configurations = choose_configurations(sizes, np.diff(stops, prepend=0), capacity, needed_anyway)
         for real_lengths, n_sequences in _substitute(configurations, stops, large):
             plan.open(real_lengths, n_sequences)
     for length in range(capacity, 0, -1):
@@ -51,12 +52,17 @@ def plan_packing(counts: np.ndarray, capacity: int, n_groups: int = 256) -> list
     return plan.placements
 
 
-def choose_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+def choose_configurations(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int, needed_anyway: float
+) -> list[tuple[list[int], int]]:
     """Combinations of at most three of the ascending sizes, as their indexes, and how many sequences get each.
 
     Solves the linear program of Gilmore and Gomory (1961) by the revised simplex method with generated columns, and
     rounds down. That leaves fewer than one sequence per size uncovered. Every basis is feasible, so the bound on the
     pivots, which rules out cycling, can cost sequences but never a piece.
+
+    The program does not go below ``needed_anyway``, the sequences that the tokens of all pieces fill. That would
+    save none, and would turn room that small pieces can use into slivers that none fits.
     """
     basis = [[index] for index in range(len(sizes))]
     inverse, amounts = np.eye(len(sizes)), demands.astype(float)
@@ -67,7 +73,7 @@ def choose_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         prices = np.append(0, inverse.sum(axis=0))
         worth = np.add.outer(prices, prices) + np.append(np.maximum.accumulate(prices), -np.inf)[largest_third]
         first, second = np.unravel_index(worth.argmax(), worth.shape)
-        if worth[first, second] <= 1 + _TOLERANCE:
+        if worth[first, second] <= 1 + _TOLERANCE or amounts.sum() <= needed_anyway:
             break
         third = prices[: largest_third[first, second] + 1].argmax()
         entering = [int(index) - 1 for index in (first, second, third) if index]
