@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.sources.folders import child, new_folder
+from skytally.sources.folders import child, session_folder
 from skytally.sources.tables import write_table
 
 ROW_KEY = ["row_id", "row_version"]
@@ -54,6 +54,6 @@ def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return write_table(rows, path or new_folder(spark, "scratch"))
+        return write_table(rows, path or session_folder(spark))
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -10,7 +10,7 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.sources.folders import child, new_folder, write_file
+from skytally.sources.folders import child, session_folder, write_file
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, source in _sources(resources.files("skytally"), "skytally"):
             archive.writestr(name, source)
-    context.addPyFile(write_file(spark, child(new_folder(spark, "code"), "skytally-workers.zip"), content.getvalue()))
+    context.addPyFile(write_file(spark, child(session_folder(spark), "skytally-workers.zip"), content.getvalue()))
     _supplied.add(context)
 
 

@@ -21,7 +21,8 @@ def is_held_out(doc_id):
 
 def test_presence_rows_give_the_blended_spectrum_kernel():
     texts = ["Abracadabra", "cadabra ÜBER", "x" * 70_000 + " über"]
-    grams = [{f" {t.lower()} "[at : at + n] for n in (1, 2, 3) for at in range(len(t) + 3 - n)} for t in texts]
+    padded = [f" {text.lower()} " for text in texts]
+    grams = [{text[at : at + n] for n in (1, 2, 3) for at in range(len(text) + 1 - n)} for text in padded]
     presence = next(presence_matrices(pa.array(texts), 3)).astype(int)
     assert (presence @ presence.T).tolist() == [[len(a & b) for b in grams] for a in grams]
 
