@@ -4,13 +4,15 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 return the documents' own columns. Every stage gives no rows for no rows and passes extra columns through unread.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.decontamination import drop_contaminated, scan_contamination
 from skytally.llm.language import fit_language_model, keep_identified
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from skytally.llm.packing import cut_into_pieces, pack_pieces
+from skytally.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from skytally.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from skytally.llm.repeats import find_repeated_spans, remove_repeated_spans
 from skytally.llm.tables import read_corpus_table, settle
@@ -79,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = results.store(stage(spark, docs, sf_dir))
         return settle(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write the finished sequences. The cluster's settings come from the submission."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the Parquet table of sequences")
+    chosen = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").getOrCreate() as spark:
+        assemble_sequences(run(spark, chosen.input)).write.parquet(chosen.output)
+
+
+if __name__ == "__main__":
+    main()
