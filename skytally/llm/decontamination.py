@@ -33,7 +33,7 @@ def scan_contamination(
     min_percent: int = 5,
     max_broadcast_hashes: int = 2_000_000,
 ) -> DataFrame:
-    """For each document its ``row``, ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
+    """For each document ``row``, ``doc_id``, ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
     An n-gram is ``width`` consecutive words of an item, or all words of a shorter item. A word is hit if it lies in
     an occurrence of an n-gram, ``spans`` are the runs of hit words (``start``, ``stop``), and a document is
@@ -50,8 +50,8 @@ def scan_contamination(
 
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
     return (
-        join_lookup(docs.select(whole_row(), *row_key()), findings, ROW_KEY)
-        .select("row", "n_words", total_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
+        join_lookup(docs.select(whole_row(), "doc_id", *row_key()), findings, ROW_KEY)
+        .select("row", "doc_id", "n_words", total_length(F.col("spans")).alias("n_hit"), "spans", "item_ids")
         .withColumn("contaminated", contaminated)
     )
 

@@ -76,8 +76,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, from which, and whether that is too many."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return scan_contamination(docs.select("doc_id", "text"), benchmark).select(
-        "row.doc_id",
+    return scan_contamination(docs, benchmark).select(
+        "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("bigint").alias("n_items"),
