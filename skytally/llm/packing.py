@@ -34,11 +34,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int, capacity
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256, lanes: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256) -> DataFrame:
     """The pieces with their ``sequence_id`` and their ``offset`` there, which runs from 0 without gaps.
 
     The pieces need ``doc_id``, ``piece`` and ``length``, and they are read three times, so store them first. Ties
-    in length go by document and piece, and the pieces of one length are ranked in ``lanes`` parts at once. No
+    in length go by document and piece, and the n pieces of one length are ranked in √n lanes at once. No
     pieces give no rows. Columns already named ``sequence_id`` or ``offset`` are replaced; all others are kept.
     """
     counts = np.zeros(capacity + 1, np.int64)
@@ -50,7 +50,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_groups: int = 256, lanes: in
     placements = np.array(plan_packing(counts, capacity, n_groups), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, placements.T))))
 
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes))
+    lanes_by_length = F.from_json(F.lit(str(np.ceil(np.sqrt(counts)).astype(int).tolist())), "array<int>")
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), lanes_by_length[F.col("length")])
     rows = pieces.select(whole_row(), "length", lane.alias("lane"))
     ranked = number_within(rows, "length", "lane", ["row.doc_id", "row.piece"], "rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")

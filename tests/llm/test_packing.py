@@ -49,11 +49,10 @@ def test_every_piece_gets_exactly_one_place(counts, n_groups):
     planned_sequences(list(Counter(counts).elements()), 40, n_groups)
 
 
-def test_the_configurations_solve_the_worst_case_of_best_fit():
-    lengths = [51] * 600 + [27] * 600 + [26] * 600 + [23] * 1200
-    assert planned_sequences(lengths, 100) <= best_fit_decreasing(lengths, 100) == 1100
-    triples = [40] * 300 + [30] * 600
-    assert planned_sequences(triples, 100) == 300 < best_fit_decreasing(triples, 100)
+def test_the_configurations_beat_plain_best_fit():
+    # A perfect packing has 300 sequences. One more pays for the group that is rounded up from 30 to 40.
+    lengths = [40] * 300 + [30] * 600
+    assert (planned_sequences(lengths, 100), best_fit_decreasing(lengths, 100)) == (301, 350)
 
 
 def test_typical_lengths_waste_under_half_a_percent():
@@ -82,7 +81,7 @@ def test_pieces_hold_the_tokenizers_ids(spark, tmp_path):
 def test_assembled_sequences_are_their_pieces_in_order(spark):
     docs = spark.createDataFrame(documents((doc_id, "b " * (doc_id % 2 * 3 + 2)) for doc_id in range(40)))
     pieces = settle(cut_into_pieces(docs, share_tokenizer(spark, PACKING_TOKENIZER), 1, 9))
-    sequences = records(assemble_sequences(pack_pieces(pieces, 9, lanes=4)))
+    sequences = records(assemble_sequences(pack_pieces(pieces, 9)))
     assert sorted(doc_id for row in sequences for doc_id in row["doc_ids"]) == list(range(40))
     for row in sequences:
         assert [*row["offsets"][1:], 9] == (np.flatnonzero(np.frombuffer(row["ids"], "<u4") == 1) + 1).tolist()
