@@ -7,5 +7,5 @@ reads back only the days that it touches, looks up the result rows of its keys a
 Every job takes the same options. ``output_dir`` holds its checkpoints and tables, and a run with the same
 folder resumes where the last one stopped. ``files_per_batch`` limits the size of a micro-batch. Without
 ``poll_seconds`` a run works through the files that have landed and returns the table; with it, the run keeps
-looking for new files until its queries are stopped.
+looking for new files until its queries are stopped. :mod:`skytally.streaming.results` reads the current tables.
 """

@@ -47,7 +47,9 @@ def test_runs_add_up_exactly_once_and_leave_other_days_alone(spark, tmp_path, mo
         live_flights=[listed("a"), *entries, listed("unanswered", 86400)],
         detail_responses=[response(1, "a", 86500, body)],
     )
-    second_run = write_tables(tmp_path / "second", live_flights=[listed("c", 172800)], detail_responses=[response(1, "c")])
+    second_run = write_tables(
+        tmp_path / "second", live_flights=[listed("c", 172800)], detail_responses=[response(1, "c")]
+    )
 
     stop_at_call(monkeypatch, archive, "touch", 1, 3)
     for _ in range(2):

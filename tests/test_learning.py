@@ -341,17 +341,20 @@ def test_a_bad_fix_on_a_short_trail_is_no_path_and_rare_flights_still_have_peers
     short = [flown(20 + steps, 50, steps=steps) for steps in (1, 2, 3)]
     for flight in short:
         flight["trail"][0] |= {"lat": 40.0, "lng": 10.0}
-    rare = [flown(30 + n, aircraft_model=model) | {"origin_airport_iata": "C"} for n, model in enumerate(["Acme 9", "Odd 1"])]
-    data_dir = write_tables(tmp_path, flight_records=[flown(n, 50) for n in range(12)] + short + rare, airports=AIRPORTS)
+    rare = [flown(n, aircraft_model=model) | {"origin_airport_iata": "C"} for n, model in [(30, "Acme"), (31, "Odd")]]
+    usual = [flown(n, 50) for n in range(12)]
+    data_dir = write_tables(tmp_path, flight_records=usual + short + rare, airports=AIRPORTS)
     found = {row["flight_id"]: row for row in rows_of(JOBS["unusual_trajectories"](spark, data_dir))}
     assert not any(row["is_unusual"] for row in found.values())
     for flight, peers in (("f0", "route_model"), ("f30", "manufacturer"), ("f31", "all")):
-        assert [found[flight][f"{part}_{name}"] for part in ("altitude", "speed") for name in ("score", "peers")] == [0, peers] * 2
+        for part in ("altitude", "speed"):
+            assert (found[flight][f"{part}_score"], found[flight][f"{part}_peers"]) == (0, peers)
 
 
 def test_a_corridor_of_one_flight_or_none_is_stored_but_not_called_usual(spark, tmp_path):
     records = [flown(1, 50), flown(2) | {"origin_airport_iata": "C"}]
-    found = JOBS["route_corridors"](spark, write_tables(tmp_path / "in", flight_records=records, airports=AIRPORTS), str(tmp_path))
+    data_dir = write_tables(tmp_path / "in", flight_records=records, airports=AIRPORTS)
+    found = JOBS["route_corridors"](spark, data_dir, str(tmp_path))
     for table in (found, spark.read.parquet(str(tmp_path / "corridors"))):
         described = tuples_of(table, "origin_airport_iata", "corridor", "corridor_flights", "is_usual")
         assert described == [("A", 1, 1, None), ("C", 1, 0, None)]

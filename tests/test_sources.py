@@ -113,7 +113,8 @@ def test_day_log_opens_only_the_days_and_batches_asked_for(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["busiest_airline", "stream_clean_records"])
 def test_a_column_may_be_given_by_partition_folders(spark, awkward, tmp_path, name):
-    read_table(spark, awkward, "flight_records").write.parquet(f"{tmp_path}/flight_records.parquet", partitionBy="on_ground")
+    records = read_table(spark, awkward, "flight_records")
+    records.write.parquet(f"{tmp_path}/flight_records.parquet", partitionBy="on_ground")
     assert_matches_sql(JOBS[name](spark, str(tmp_path)).drop("on_ground"), awkward, _without_on_ground(name))
 
 

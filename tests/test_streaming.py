@@ -24,6 +24,12 @@ from tests.support import (
 )
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
+WITH_LOOKUPS = [
+    "stream_active_flights_by_airline",
+    "stream_route_distance",
+    "stream_takeoffs_and_landings",
+    "stream_tracking_sessions",
+]
 TIMES = {
     "flight_records": "stored_at",
     "live_flights": "captured_at",
@@ -130,10 +136,7 @@ def test_an_overtaken_destination_is_removed(spark, tmp_path):
     assert tuples_of(read_result(spark, str(tmp_path / "out"), "destinations/leaders")) == leaders[1]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stream_active_flights_by_airline", "stream_route_distance", "stream_takeoffs_and_landings", "stream_tracking_sessions"],
-)
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_a_batch_opens_only_the_days_of_its_own_flights_in_a_month_of_history(spark, tmp_path, name):
     def sighting(number, day, seconds, on_ground):
         fields = {"registration": "R", "airline_icao": "AAA", "lat": 0.0, "lng": number / 10, "on_ground": on_ground}
@@ -142,7 +145,8 @@ def test_a_batch_opens_only_the_days_of_its_own_flights_in_a_month_of_history(sp
     history = [sighting(2 * day + step, day, 86000 + 60 * step, 1 - step) for day in range(30) for step in (0, 1)]
     data_dir, output = write_tables(tmp_path / "in", position_reports=history), tmp_path / "out"
     JOBS[name](spark, data_dir, str(output))
-    old = {file: file.read_bytes() for file in output.glob("**/day=*/**/*.parquet") if "day=2025-04-07" not in file.parts}
+    stored = output.glob("**/day=*/**/*.parquet")
+    old = {file: file.read_bytes() for file in stored if "day=2025-04-07" not in file.parts}
     make_unreadable(old)
     land(data_dir, "position_reports", [sighting(99, 29, 86500, 1)])
     result = JOBS[name](spark, data_dir, str(output))
