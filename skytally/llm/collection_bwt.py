@@ -161,7 +161,8 @@ class _Extension:
         """The suffixes that are one symbol longer, once all blocks have passed."""
         rows = len(self._symbols) + offsets_of(self._counts)[self._symbols] + self._ranks
         order = np.argsort(self._symbols, kind="stable")
-        return _Insertions(self._strings[order], rows[order], self._least_above[order] + 1, self._least_below[order] + 1)
+        columns = self._strings, rows, self._least_above + 1, self._least_below + 1
+        return _Insertions(*(column[order] for column in columns))
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

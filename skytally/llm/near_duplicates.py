@@ -65,7 +65,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents, unchanged, that :func:`near_duplicate_groups` kept. Of rows with the same id and text one stays."""
+    """The documents, unchanged, that :func:`near_duplicate_groups` kept. Of rows equal in id and text one stays."""
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
     kept = groups.where("kept").groupBy(key).agg(F.count("*").alias("n_rows"))
     rows = join_lookup(docs.select(key, whole_row()), kept, ["key"])
@@ -120,7 +120,8 @@ def _open_stars(members: DataFrame) -> DataFrame:
         .where(F.col("n_components") > 1)
     )
     roles = F.explode(F.array(F.lit(False), F.col("component") != F.col("star"))).alias("is_centre")
-    return join_lookup(members, largest, ["bucket"]).select("star", "doc_id", "n_shingles", "component", roles).distinct()
+    undecided = join_lookup(members, largest, ["bucket"])
+    return undecided.select("star", "doc_id", "n_shingles", "component", roles).distinct()
 
 
 def _confirm(stars: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:

@@ -138,7 +138,8 @@ def _pieces_from(data: np.ndarray, offsets: np.ndarray, first: int, min_bytes: i
     is_inside = first + starts + min_bytes <= offsets[document + 1]
     document, starts, n_windows = document[is_inside], starts[is_inside], n_windows[is_inside]
     anchors = least[starts].astype(np.uint32).astype(np.int64)
-    anchor, digest = hashes.of(anchors, anchors + min_bytes - slack), hashes.of(starts, starts + n_windows + min_bytes - 1)
+    anchor = hashes.of(anchors, anchors + min_bytes - slack)
+    digest = hashes.of(starts, starts + n_windows + min_bytes - 1)
     return document, first + starts - offsets[document], n_windows, anchors - starts, anchor, digest
 
 
@@ -178,10 +179,11 @@ def _index_strings(contested: DataFrame, texts: DataFrame, min_bytes: int) -> Da
     shifts = F.sequence(least_lead - least_lead % (slack + 1), lead, slack + 1)
     before, after = F.least(lead - shift, slack), slack - F.greatest(least_lead - shift, F.lit(0))
     anchor_start, anchor_length = lead - shift + 1, min_bytes - slack
-    flanks = F.substr("content", anchor_start - before, before), F.substr("content", anchor_start + anchor_length, after)
+    left = F.substr("content", anchor_start - before, before)
+    right = F.substr("content", anchor_start + anchor_length, after)
     parts = pieces.withColumn("shift", F.explode(shifts)).select(
         F.unhex(F.md5(F.substr("content", anchor_start, anchor_length))).alias("anchor"),
-        F.concat(*flanks).alias("flanks"),
+        F.concat(left, right).alias("flanks"),
         before.alias("lead"),
         "slack",
         "copies",

@@ -27,8 +27,9 @@ def test_only_conversations_that_none_continues_stay(spark, part_turns):
 
 def test_rendering_marks_what_the_assistant_wrote(spark):
     long = "ü" * 300_000
-    rows = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "😀<|im_end|>"), (2, 5000, "assistant", long)]
-    rows += [(3, None, None, None), (3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a"), (None, 0, "user", "x")]
+    rows = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "😀<|im_end|>")]
+    rows += [(2, 5000, "assistant", long), (None, 0, "user", "x")]
+    rows += [(3, None, None, None), (3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a")]
     found = {(row["conv_id"], row["part"]): row for row in records(format_chats(turns_of(spark, rows)))}
     assert {key: row["text"] for key, row in found.items()} == {
         (2, 0): "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n😀< |im_end|><|im_end|>\n",

@@ -31,8 +31,8 @@ def plain_overlap(doc_id, text, items):
 
 def test_hits_are_those_of_a_plain_search(spark, tmp_path):
     item, twenty = prose("item", 40).split(), prose("twenty", 20)
-    items = [(2, " ".join(item)), (10, " ".join(item[10:30])), (3, twenty), (3, twenty), (4, "Élan vital"), (5, "zero")]
-    items += [(6, None), (7, "?"), (None, "an item without any id")]
+    items = [(2, " ".join(item)), (10, " ".join(item[10:30])), (3, twenty), (3, twenty), (4, "Élan vital")]
+    items += [(5, "zero"), (6, None), (7, "?"), (None, "an item without any id")]
     rows = with_odd_rows(
         [f"{prose(n, 9)} {', '.join(item[n : n + size]).upper()}" for n in range(0, 28, 3) for size in (12, 13, 25)]
         + [f"{twenty} {prose(1, 380)}", f"{prose(1, 381)} {twenty}", f"{prose(2, 40_000)} {twenty} {twenty}"]

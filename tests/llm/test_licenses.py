@@ -11,12 +11,12 @@ from tests.llm.support import bag, documents, phrase_words, plan_of, prose, with
 
 
 def test_places_and_labels(spark, tmp_path):
-    wrapped = "Permission is hereby granted, free of charge, to any\nperson getting a copy of this software and associated"
+    wrapped = "Permission is hereby granted, free of charge, to any\nperson getting a copy of this software"
     cases = {
         "x CC-BY. All\nRIGHTS, reserved; cc by": (3, 1, 6, "cc-by,reserved", "cc-by,reserved", 1.0),
         "Licensed under CC BY-NC 4.0.": (1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1.0),
         f"{prose(0, 30_000)}.\nGeneral Public License": (1, 30_000, 30_000, "gpl", "gpl", 1.0),
-        f"{wrapped}\ndocumentation files": (0, None, None, "", "mit", 18 / 19),
+        f"{wrapped}\nand associated documentation files": (0, None, None, "", "mit", 18 / 19),
         "Released under the.\nMIT License\n\nacc by ccé by": (0, None, None, "", "", 0.0),
     }
     rows = with_odd_rows(list(cases))

@@ -13,6 +13,8 @@ from skytally.llm.minhash import Similarity, band_buckets, shingle_sets, signatu
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import bag, documents, prose, shingles, smallest_reachable, with_odd_rows
 
+TRICKY = ["a", "A", "é", "É", "\0", "b" * 17, *" \t\x0c\x1c"]
+
 
 def edited(text, seed, n_edits):
     words, chance = text.split(), random.Random(seed)
@@ -26,7 +28,7 @@ def expected_groups(rows):
     return Counter((doc_id, len(shingles(text)), label[doc_id], label[doc_id] == doc_id) for doc_id, text in rows)
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a", "A", "é", "É", "\0", "b" * 17, *" \t\x0c\x1c"])).map("".join)))
+@given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join)))
 def test_shingle_hashes_stand_for_the_shingles(texts):
     hashes, offsets = shingle_sets(pa.array(texts, pa.string()), 5)
     hashed, plain = [set(hashes[a:b]) for a, b in zip(offsets, offsets[1:])], [shingles(text) for text in texts]
@@ -44,7 +46,8 @@ def test_signatures_agree_as_often_as_the_sets_at_the_threshold(n_shingles):
 
 
 def test_groups_are_those_of_all_pairs_and_one_of_each_stays(spark):
-    base, passage, drift, long = prose("base", 120), prose("passage", 90), prose("drift", 400).split(), prose("long", 30_000)
+    base, passage, long = prose("base", 120), prose("passage", 90), prose("long", 30_000)
+    drift = prose("drift", 400).split()
     rows = with_odd_rows(
         [edited(base, seed, seed % 6) for seed in range(90)]
         + [f"{passage} {prose(seed, 8 + seed)}" for seed in range(60)]

@@ -31,7 +31,9 @@ def planned_sequences(lengths, capacity, n_groups=256):
     placed = [(p, rank - p.first_rank) for p in plan for rank in range(p.first_rank, p.stop_rank)]
     ranks = sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
     assert sorted((p.length, p.first_rank + n) for p, n in placed) == ranks
-    pieces = [(p.first_sequence + n // p.per_sequence, p.offset + n % p.per_sequence * p.length, p.length) for p, n in placed]
+    pieces = [
+        (p.first_sequence + n // p.per_sequence, p.offset + n % p.per_sequence * p.length, p.length) for p, n in placed
+    ]
     return count_sequences(pieces, capacity)
 
 
@@ -55,9 +57,9 @@ def test_the_configurations_beat_plain_best_fit():
     assert (planned_sequences(lengths, 100), best_fit_decreasing(lengths, 100)) == (301, 350)
 
 
-def test_typical_lengths_waste_under_half_a_percent():
+def test_typical_lengths_waste_under_a_thousandth():
     lengths = (np.random.default_rng(1).lognormal(6.5, 1.0, 30_000).astype(int) % 4096 + 1).tolist()
-    assert planned_sequences(lengths, 4096) < 1.005 * sum(lengths) / 4096
+    assert planned_sequences(lengths, 4096) < 1.001 * sum(lengths) / 4096
 
 
 def test_the_plan_does_not_grow_with_the_pieces():
@@ -66,7 +68,8 @@ def test_the_plan_does_not_grow_with_the_pieces():
 
 
 def test_pieces_hold_the_tokenizers_ids(spark, tmp_path):
-    rows = with_odd_rows([prose(seed, 20 * seed) for seed in range(60)] + [prose("long", 20_000), "a " * 4095, "a " * 4096])
+    long = [prose("long", 20_000), "a " * 4095, "a " * 4096]
+    rows = with_odd_rows([prose(seed, 20 * seed) for seed in range(60)] + long)
     found = records(packed_pieces(spark, write_corpus(tmp_path, documents=documents(rows))))
     expected = Counter()
     for doc_id, text in rows:

@@ -28,7 +28,8 @@ def plain_top_k(rows, queries, k):
 
 def test_results_are_exact_with_ties_and_odd_vectors(spark):
     rows = list(enumerate((np.random.default_rng(0).integers(-2, 3, (300, 4)) / 200).tolist()))
-    rows += [rows[7], rows[10], (310, []), (320, [0.5]), (330, [0.0] * 9), (340, [4e6 + 0.004, 1.0]), (341, [4e6 + 0.004])]
+    rows += [rows[7], rows[10], (310, []), (320, [0.5]), (330, [0.0] * 9)]
+    rows += [(340, [4e6 + 0.004, 1.0]), (341, [4e6 + 0.004])]
     unusable = [(350, None), (360, [1.0, None]), (370, [math.nan]), (380, [-math.inf]), (390, [1e30]), (None, [9.0])]
     vectors = quantize(spark.createDataFrame(embeddings(rows + unusable)))
     index = build_block_index(vectors, block_rows=7, segment_rows=100)
@@ -39,11 +40,13 @@ def test_results_are_exact_with_ties_and_odd_vectors(spark):
 
 def test_sparse_vectors_leave_most_blocks_unscored(spark):
     chance = np.random.default_rng(1)
-    matrix = np.eye(32)[chance.integers(0, 32, 2000)] * chance.uniform(0.5, 1, (2000, 1)) + chance.uniform(0, 0.02, (2000, 32))
+    matrix = np.eye(32)[chance.integers(0, 32, 2000)] * chance.uniform(0.5, 1, (2000, 1))
+    matrix += chance.uniform(0, 0.02, (2000, 32))
     rows = list(enumerate(matrix.tolist()))
     vectors = quantize(spark.createDataFrame(embeddings(rows)))
     blocks = build_block_index(vectors, block_rows=16).toArrow()
-    best, n_scored = search_segment(blocks, vectors.where("vec_id < 10").withColumn("query_hash", F.lit(0)).toArrow(), 3)
+    queries = vectors.where("vec_id < 10").withColumn("query_hash", F.lit(0)).toArrow()
+    best, n_scored = search_segment(blocks, queries, 3)
     assert n_scored < 0.1 * 10 * len(blocks)
     assert {(row["query_id"], row["vec_id"]) for row in best.to_pylist()} == {
         (query_id, vec_id) for query_id, _, vec_id, _ in plain_top_k(rows, rows[:10], 3)
