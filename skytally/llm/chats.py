@@ -4,8 +4,10 @@ A chat service logs the whole history again with every request, so most logged c
 longer one. They are collapsed before rendering, or early turns would be trained on many times.
 
 The input has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns count in the order of
-``turn``, a null first and ties by role and text, and the numbers themselves do not matter. A repeated row counts
-once, a null role is ``unknown``, a null text is empty, and a row without ``conv_id`` belongs to no conversation.
+``turn``, a null first, and the numbers themselves do not matter. Ties go to the system, then to the user, then by a
+hash of the content. A repeated row counts once, a null role is ``unknown``, a null text is empty, a row without
+``conv_id`` belongs to no conversation, and no rows give no rows.
+
 Conversations are handled in parts of ``part_turns`` turn numbers, so a runaway log is spread over many tasks.
 """
 
@@ -15,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.numbering import number_within
+from skytally.llm.spans import span
 from skytally.llm.tables import settle, text_or_empty
 from skytally.operators.joins import join_lookup
 from skytally.sources.folders import scratch_folder
 
+_ORDER = ["turn", "precedence", "digest"]
 _HASH = ["hash_high", "hash_low"]
 
 
@@ -44,21 +48,19 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
             value = F.replace(value, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
         return value
 
-    kept = join_lookup(_cleaned(turns, part_turns), maximal_conversations(turns, part_turns), ["conv_id"]).distinct()
-    header = F.concat(F.lit(template.start), defused(F.col("role")), F.lit("\n"))
-    body = F.concat(defused(F.col("text")), F.lit(template.end))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
-    stop = F.sum(F.length("rendered")).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    loss_span = F.struct((F.col("stop") - F.col("body_length")).alias("start"), "stop")
+    turn = F.struct(
+        *_ORDER,
+        F.concat(F.lit(template.start), defused(F.col("role")), F.lit("\n")).alias("header"),
+        F.concat(defused(F.col("text")), F.lit(template.end)).alias("body"),
+        (F.col("role") == template.trained_role).alias("is_trained"),
+    )
+    lines = F.transform("turns", lambda one: F.concat(one["header"], one["body"], F.lit("\n")))
     return (
-        kept.withColumns({"rendered": F.concat(header, body, F.lit("\n")), "body_length": F.length(body)})
-        .withColumn("stop", stop)
+        join_lookup(_cleaned(turns, part_turns), maximal_conversations(turns, part_turns), ["conv_id"])
         .groupBy("conv_id", "part", "n_copies")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("stop", "rendered")))["rendered"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, loss_span))).alias("loss_spans"),
-        )
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .withColumns({"n_turns": F.size("turns"), "text": F.array_join(lines, ""), "loss_spans": _loss_spans()})
+        .drop("turns")
     )
 
 
@@ -68,7 +70,7 @@ def maximal_conversations(turns: DataFrame, part_turns: int = 1024) -> DataFrame
     Of equal conversations the one with the smallest id stays.
     """
     with scratch_folder(turns.sparkSession) as scratch:
-        prefixes = settle(_prefix_hashes(_cleaned(turns, part_turns).distinct()), scratch)
+        prefixes = settle(_prefix_hashes(_cleaned(turns, part_turns)), scratch)
         whole = (
             prefixes.where("is_whole")
             .groupBy(*_HASH)
@@ -78,12 +80,29 @@ def maximal_conversations(turns: DataFrame, part_turns: int = 1024) -> DataFrame
         return settle(whole.join(continued, _HASH, "anti").drop(*_HASH))
 
 
+def _loss_spans() -> Column:
+    """Where the bodies of the trained ``turns`` lie in the rendered text."""
+
+    def add_turn(so_far: Column, turn: Column) -> Column:
+        start = so_far["length"] + F.length(turn["header"])
+        stop = start + F.length(turn["body"])
+        spans = F.when(turn["is_trained"], F.array_append(so_far["spans"], span(start, stop)))
+        return F.struct((stop + 1).alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, stop: int>>>")
+    return F.aggregate("turns", nothing, add_turn)["spans"]
+
+
 def _cleaned(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns without nulls, with their ``part``, what orders them, and a ``digest`` of role and text."""
+    role = F.coalesce("role", F.lit("unknown"))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.when(role == "system", 0).when(role == "user", 1).otherwise(2).alias("precedence"),
+        F.sha2(F.concat_ws(" ", F.length(role), role, text_or_empty()), 224).alias("digest"),
+        role.alias("role"),
         text_or_empty().alias("text"),
     )
 
@@ -92,11 +111,11 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each turn a 128-bit hash of its conversation up to there, and whether that ``is_whole``.
 
     The hash rolls by XOR with the hash of each turn's position, role and text. It rolls through every part on its
-    own and is then combined with what the earlier parts came to.
+    own and is then combined with what the earlier parts came to. No text is shuffled for this.
     """
-    placed = number_within(turns, "conv_id", "part", ["turn", "role", "text"], "position")
-    content = F.sha2(F.concat_ws(" ", "position", F.length("role"), "role", "text"), 256)
-    steps = placed.select("conv_id", "part", "position", *(F.xxhash64(F.lit(h), content).alias(h) for h in _HASH))
+    placed = number_within(turns.select("conv_id", "part", *_ORDER).distinct(), "conv_id", "part", _ORDER, "position")
+    own_hash = (F.xxhash64(F.lit(half), "position", "digest").alias(half) for half in _HASH)
+    steps = placed.select("conv_id", "part", "position", *own_hash)
 
     in_conversation = Window.partitionBy("conv_id").orderBy("part")
     earlier = in_conversation.rowsBetween(Window.unboundedPreceding, -1)

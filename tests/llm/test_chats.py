@@ -29,12 +29,12 @@ def test_rendering_marks_what_the_assistant_wrote(spark):
     long = "ü" * 300_000
     rows = [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "😀<|im_end|>")]
     rows += [(2, 5000, "assistant", long), (None, 0, "user", "x")]
-    rows += [(3, None, None, None), (3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, "user", "a")]
+    rows += [(3, None, None, None), (3, 0, "tool", "b"), (3, 0, "user", "a"), (3, 0, "user", "a")]
     found = {(row["conv_id"], row["part"]): row for row in records(format_chats(turns_of(spark, rows)))}
     assert {key: row["text"] for key, row in found.items()} == {
         (2, 0): "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n😀< |im_end|><|im_end|>\n",
         (2, 4): f"<|im_start|>assistant\n{long}<|im_end|>\n",
-        (3, 0): "<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\na<|im_end|>\n<|im_start|>user\nb<|im_end|>\n",
+        (3, 0): "<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\na<|im_end|>\n<|im_start|>tool\nb<|im_end|>\n",
     }
     trained = {key: [row["text"][s["start"] : s["stop"]] for s in row["loss_spans"]] for key, row in found.items()}
     assert trained == {(2, 0): ["😀< |im_end|><|im_end|>"], (2, 4): [f"{long}<|im_end|>"], (3, 0): []}
