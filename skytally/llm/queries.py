@@ -48,7 +48,8 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
         F.lit("key").alias("law"),
     )
     grown_shard = rendezvous_shard(F.col("doc_id"), equal_shards(n_shards + 1))
-    return assign_shards(records, equal_shards(n_shards)).withColumn("grown_shard", grown_shard)
+    sharded = assign_shards(records, equal_shards(n_shards), tie_breakers=["text_crc32"])
+    return sharded.withColumn("grown_shard", grown_shard)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -87,7 +88,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A fifth of the documents is held out of training, to measure accuracy."""
+    """Each document's predicted language. A fifth, and any without an id, is held out of training to test on."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     predicted = predict_language(spark, fit_language_model(docs.where(~held_out)), F.col("text"))

@@ -1,7 +1,7 @@
 """Stable sharding by weighted rendezvous hashing (Thaler and Ravishankar 1998; Schindelhauer and Schomaker 2005)."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +32,23 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     return F.array_min(F.array(*(bid(shard, weight) for shard, weight in weights.items())))["shard"]
 
 
-def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc_id", lanes: int = 1024) -> DataFrame:
+def assign_shards(
+    rows: DataFrame,
+    weights: Mapping[int, float],
+    key: str = "doc_id",
+    tie_breakers: Sequence[str] = (),
+    lanes: int = 1024,
+) -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, which runs from 0 without gaps.
 
     Slots follow the hash of the key, so every shard is also shuffled, in the same way on every run. A shard is
-    numbered in ``lanes`` parts at once. Rows that repeat a key, null included, share its shard and get a slot each.
-    No rows give no rows. Columns already named ``shard`` or ``slot`` are replaced, and all others are kept.
+    numbered in ``lanes`` parts at once. Rows that repeat a key, null included, share its shard and get a slot each;
+    if a key can be frequent, name columns as ``tie_breakers``, which spread its rows over the lanes. No rows give no
+    rows. Columns already named ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     rows = rows.select(
         rendezvous_shard(F.col(key), weights).alias("shard"),
-        F.xxhash64(key).alias("key_hash"),
+        F.xxhash64(key, *tie_breakers).alias("key_hash"),
         whole_row(),
     )
     rows = rows.withColumn("lane", F.pmod("key_hash", F.lit(lanes)))
