@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import byte_strings, offsets_of, portions
+from skytally.llm.tables import settle
 from skytally.llm.tokens import encode_documents
 from skytally.llm.wavelet import WaveletMatrix
 from skytally.llm.workers import Batches, map_batches
@@ -54,10 +55,10 @@ def write_token_shards(
 def open_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards in a folder, each with its ``start``: the number of tokens in all shards before it."""
     shards = spark.read.schema(_SHARD).parquet(path)
-    # There is one row for each task that wrote.
+    # There is one row for each task that wrote. They are stored, so Spark can tell by their size how to join them.
     runs = shards.groupBy("run").agg(F.sum("n_tokens").alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.orderBy("run")) - F.col("n_tokens")
-    starts = F.broadcast(runs.select("run", before.alias("start")))
+    starts = settle(runs.select("run", before.alias("start")))
     return shards.join(starts, "run").withColumn("start", F.col("start") + F.col("run_start")).drop("run", "run_start")
 
 
