@@ -1,8 +1,10 @@
 """Token ids from a ``tokenizers`` file, with each distinct word passed to the library only once."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +19,13 @@ from skytally.llm.workers import Batches
 
 _BATCH_BYTES = 8 << 20
 _REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_STEP = 1024
 
 # The first UTF-8 bytes of all Unicode white space.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-_PROBE = "It's a  test,\tof 12 345 words.\n\nThe end \n Déjà  vu !\r\nx = (y);\nz "
+# The Latin, Greek and Cyrillic letters, none of which combines with another.
+_ALPHABETS = [chr(code) for code in range(0x530) if chr(code).isalpha()]
+_PROBE = "It's a  test,\tof 12 345 words.\n\nThe end \n Déjà\u00a0 vu !\r\nx = (y);\nz "
 
 
 def share_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
@@ -42,38 +46,56 @@ def encode_documents(
 class WordEncoder:
     """Gives the ids that the library gives for whole texts, without special tokens added.
 
-    Byte-level and word-level BPE never merge across the space or line break before a word, so texts are cut there
-    and the ids of frequent words are remembered. A tokenizer that fails a probe of this gets its texts uncut.
+    Byte-level and word-level BPE never merge across the white space before a word or the punctuation after it, so
+    texts are cut there and the ids of frequent words are remembered. A word of plain letters goes straight to the
+    library's model, spelled as its normaliser and pre-tokeniser would. A tokenizer that fails a probe of all this
+    gets its texts uncut.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._divider = next(((number, token.content) for number, token in added.items()), None)
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
-        self._words = self._word_ids = pa.array([], pa.binary())
-        splitter = self._tokenizer.pre_tokenizer
-        splits_words = splitter is not None and len(splitter.pre_tokenize_str("a b\nc")) >= 3
-        if not splits_words or self.encode(pa.array([_PROBE]))[0].tolist() != self._ids(_PROBE).tolist():
-            self._begins_word[:], self._divider = False, None
         self._words = self._word_ids = pa.array([], pa.binary())
+        self._by_words = len(self._pre_tokens("a b\nc")) >= 3
+        if not self._by_words:
+            return
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._begins_word = np.ones(256, bool)
+        self._begins_word[[*_SPACE_LEADS, *(content.encode()[0] for content in added)]] = False
+        letters = {letter: spelled for letter in _ALPHABETS if (spelled := self._spelling_of(letter))}
+        self._spelling = str.maketrans(letters | {" ": self._pre_tokens(" a")[0].removesuffix("a")})
+        self._plain_word = re.compile(f" ?[a{''.join(letters)}]+")
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *lead, last in map(str.encode, letters):
+            self._ends_letter[lead or slice(None), last] = True
+        probe = " ".join([_PROBE, *added, ""])
+        self._by_words = self.encode(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin and the last one's end."""
         data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
-        is_cut[offsets - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        if not self._by_words:
+            return _laid_out(list(map(self._ids, _decoded(byte_strings(data, offsets)))))
+        cuts = self._cuts(data, offsets)
         words = byte_strings(data, cuts).dictionary_encode()
         id_bytes, id_offsets = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return id_bytes.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Before a space or around a line break ahead of a word, before punctuation after one, and between texts."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        marks = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(",")) | (data[2:] == ord("!"))) + 2
+        is_cut[marks] = self._ends_letter[data[marks - 2], data[marks - 1]]
+        for space, sides in ((" ", [0]), ("\n", [0, 1])):
+            places = np.flatnonzero(data[:-1] == ord(space))
+            places = places[self._begins_word[data[1:][places]]]
+            for side in sides:
+                is_cut[side:][places] = True
+        is_cut[offsets - 1] = False
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words as binary values. Words met first are remembered, as they tend to be frequent."""
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -81,26 +103,40 @@ class WordEncoder:
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_apart, calls)])
+        steps = (new_words[start : start + _WORDS_PER_STEP] for start in range(0, len(new_words), _WORDS_PER_STEP))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, steps)])
         if self._words.nbytes + new_words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
-    def _encode_apart(self, words: pa.Array) -> pa.Array:
-        """Encode each word on its own. A special token between them lets one call to the library do that."""
-        words = words.to_numpy(zero_copy_only=False)
-        if self._divider:
-            number, content = self._divider
-            ids = self._ids(content.encode().join([*words, b""]).decode(errors="replace"))
-            stops = np.flatnonzero(ids == number)
-            if len(stops) == len(words):
-                return byte_strings(ids[ids != number], np.append(0, stops - np.arange(len(stops))))
-        each = [self._ids(word.decode(errors="replace")) for word in words]
-        return byte_strings(np.concatenate(each), offsets_of(np.array([len(ids) for ids in each])))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        merge, is_plain = self._tokenizer.model.tokenize, self._plain_word.fullmatch
+        each = [
+            [token.id for token in merge(word.translate(self._spelling))] if is_plain(word) else self._ids(word)
+            for word in _decoded(words)
+        ]
+        return byte_strings(*_laid_out(each))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def _spelling_of(self, letter: str) -> str | None:
+        """How the model sees a letter, if that is the same at the start, in the middle and at the end of a word."""
+        alone = "".join(self._pre_tokens(letter))
+        return alone if self._pre_tokens("a".join([letter] * 3)) == ["a".join([alone] * 3)] else None
+
+
+def _decoded(values: pa.Array) -> list[str]:
+    return [value.decode(errors="replace") for value in values.to_numpy(zero_copy_only=False)]
+
+
+def _laid_out(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(np.fromiter(map(len, lists), np.int64))
 
 
 @lru_cache(maxsize=1)

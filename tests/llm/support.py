@@ -21,7 +21,8 @@ DOCUMENTS = pa.schema(
     [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string())]
     + [("n_chars", pa.int64()), *((name, pa.string()) for name in CLASHING)]
 )
-ODD_TEXTS = [None, "", " \t\n", "?!", "x", "Ünï ÇÖDÉ İK ΣΑΣ 漢字 😀   é", "a\x00b\x1fc\x7f", "one  two\r\n\r\nthree "]
+ODD_TEXTS = [None, "", " \t\n", "?!", "x", "Ünï ÇÖDÉ İK ΣΑΣ 漢字 😀\u00a0\u2003 e\u0301"]
+ODD_TEXTS += ["a\x00b\x1fc\x7f", "one  two\r\n\r\nthree "]
 
 _SYLLABLES = {
     "aa": "th er on an ing ed sh ly wh ou".split(),

@@ -17,15 +17,16 @@ from skytally.llm.wavelet import WaveletMatrix
 from tests.llm import support
 from tests.llm.support import bag, checksum, documents, prose, records, token_ids, with_odd_rows, write_corpus
 
-TRICKY = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", "　", "a", "The", "'s", "1", ".", "é", "́"]
+TRICKY = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "The", "'s", "1", "."]
+TRICKY += ["é", "\u0301", "Σ", "İ", "ß", "Я", "ʼ", ",", "!", "<", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     encoder = WordEncoder(support.tokenizer_definition(name))
-    tricky = st.lists(st.sampled_from([*TRICKY, "Σ", "<", "<|endoftext|>"]), max_size=12).map("".join)
+    tricky = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join)
 
-    @examples(max_examples=300, deadline=None)
+    @examples(max_examples=1000, deadline=None)
     @given(st.lists(tricky | st.text() | st.none(), max_size=6))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
