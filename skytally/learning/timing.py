@@ -34,6 +34,8 @@ from skytally.sources.tables import materialize, temporary_table, write_table
 _OVERHEAD_KM = 300.0
 # What may have a pace of its own. Each learns from what those before it leave unexplained.
 _TRAITS = ("manufacturer", "model", "airline")
+# Slow models fly the short routes, so the effects of distance and the paces are fitted in turns.
+_BACKFITTING_PASSES = 3
 # A pace is shrunk as if it had also been seen on this many ordinary flights.
 _PRIOR_FLIGHTS = 1.0
 # A duration that is off by more than this, as a logarithm, is taken to be garbled.
@@ -73,22 +75,21 @@ def _train_durations(training: DataFrame, folder: str) -> None:
     line = list(training.agg(intercept, F.zeroifnull(F.regr_slope(actual, "direct_km"))).first())
     training = _on_line(training, line).withColumn("is_held_out", F.xxhash64("flight_id") % 5 == 0)
 
-    log_ratio = F.log(actual / F.col("base"))
-    shape = _least_squares(training.where("NOT is_held_out"), _shape_features(), log_ratio)
-    is_usable = ~F.col("is_held_out") & (F.abs(log_ratio - _weighted(_shape_features(), shape)) < _PLAUSIBLE_ERROR)
-    shape = _least_squares(training.where(is_usable), _shape_features(), log_ratio)
-
-    training = training.withColumn("correction", _weighted(_shape_features(), shape))
-    error, in_cruise = clamp(log_ratio - F.col("correction"), -_PLAUSIBLE_ERROR, _PLAUSIBLE_ERROR), F.col("in_cruise")
-    pace = F.sum(in_cruise * error) / (F.sum(in_cruise**2) + _PRIOR_FLIGHTS)
-    for trait in _TRAITS:
-        paces = training.where("NOT is_held_out").groupBy(trait).agg(pace.alias("pace"))
-        training = _with_pace(training, write_table(paces, child(folder, trait)), trait)
+    error, in_cruise = F.log(actual / F.col("base")) - F.col("correction"), F.col("in_cruise")
+    pace = F.sum(in_cruise * clamp(error, -_PLAUSIBLE_ERROR, _PLAUSIBLE_ERROR)) / (F.sum(in_cruise**2) + _PRIOR_FLIGHTS)
+    shape, plausible = [0.0] * len(_shape_features()), training.withColumn("correction", F.lit(0.0))
+    for _ in range(_BACKFITTING_PASSES):
+        shape = np.add(shape, _least_squares(plausible.where("NOT is_held_out"), _shape_features(), error)).tolist()
+        fitted = training.withColumn("correction", _weighted(_shape_features(), shape))
+        for trait in _TRAITS:
+            paces = fitted.where("NOT is_held_out").groupBy(trait).agg(pace.alias("pace"))
+            fitted = _with_pace(fitted, write_table(paces, child(folder, trait)), trait)
+        plausible = fitted.where(F.abs(error) < _PLAUSIBLE_ERROR)
 
     trusts = [0.0, 0.25, 0.5, 0.75, 1.0]
     gains = [F.abs(F.col("base") - actual) - F.abs(_corrected(trust) - actual) for trust in trusts]
     sure_gains = (F.zeroifnull(F.avg(gain) - 2 * F.try_divide(F.stddev(gain), F.sqrt(F.count("*")))) for gain in gains)
-    trust = trusts[np.argmax(training.where("is_held_out").agg(*sure_gains).first())]
+    trust = trusts[np.argmax(fitted.where("is_held_out").agg(*sure_gains).first())]
     _store_coefficients(training.sparkSession, folder, line=line, shape=shape, trust=[trust])
 
 
