@@ -3,9 +3,10 @@
 1. Documents with equal sets are linked at once, and one of them stands for all from there on.
 2. The bands of its signature put each set into buckets. A linked pair shares several, so every set can leave out
    its few most crowded buckets, which are those of boilerplate, and still meet its partners.
-3. Each bucket becomes a star around its smallest id, so a bucket of n sets gives n - 1 candidates.
+3. Each bucket becomes a star around its smallest set, so a bucket of n sets gives n - 1 candidates.
 4. Two members of a bucket may be linked although neither is linked to its centre. Wherever a bucket still holds
    several components, those outside the largest become centres in turn, so no candidate is given up.
+   If those are many, an exact bound first rules out the pairs that have too many shingles of their own.
 
 Comparisons run in cells of bounded size, which emit a link only if it joins two components.
 """
@@ -57,7 +58,7 @@ def near_duplicate_groups(
         star_links = confirm(settle(_stars(members), child(scratch, "stars")))
         components = connected_components(star_links.union(copies.select("doc_id", "dst")))
         open_stars = settle(_open_stars(_labelled(members, "doc_id", components)), child(scratch, "open"))
-        mergers = connected_components(confirm(open_stars))
+        mergers = connected_components(confirm(_narrowed(open_stars, texts, similarity, tile_shingles, scratch)))
 
         labelled = _labelled(_labelled(signed, "doc_id", components), "component", mergers)
         kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
@@ -90,7 +91,9 @@ def _sign(batches: Batches, similarity: Similarity) -> Batches:
 def _bucket_members(sets: DataFrame, spare_bands: int) -> DataFrame:
     """``bucket``, ``centre``, ``doc_id`` and ``n_shingles`` of the members of all buckets, other than the centres."""
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre"))
+    # Among texts that share a template, the smallest adds least to it and so is linked with the most.
+    centre = F.min_by("doc_id", F.shiftleft("n_shingles", 32) + F.hash("doc_id"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), centre.alias("centre"))
     crowding = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "bucket"))
     return (
         join_lookup(members, buckets.where(F.col("size") > 1), ["bucket"])
@@ -124,6 +127,57 @@ def _open_stars(members: DataFrame) -> DataFrame:
     return undecided.select("star", "doc_id", "n_shingles", "component", roles).distinct()
 
 
+def _narrowed(stars: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int, folder: str) -> DataFrame:
+    """The same links from fewer comparisons, for stars whose centres fill several tiles.
+
+    A shingle is private if no other component in those stars has it. A text with n shingles, p of them private,
+    reaches at most (n - p) / (n + q) with one that has q private ones. It is weak if that is too little for q = p,
+    and so two weak texts are never linked. Weak centres therefore get a star of their own, with only the strong
+    members of the largest component, and drop out if even the best of those is out of their reach.
+    """
+    is_centre, private = F.col("is_centre"), F.col("private")
+    loads = stars.where(is_centre).groupBy("star").agg(F.sum("n_shingles").alias("load"))
+    loads = loads.select("star", (F.col("load") > tile_shingles).alias("is_crowded"))
+    stars = settle(join_lookup(stars, loads, ["star"]), child(folder, "weighed"))
+    crowded = stars.where("is_crowded")
+    counted = _private_shingles(texts.join(crowded.select("doc_id", "component").distinct(), "doc_id"), similarity)
+    reach = 100 * (F.col("size") - private) - similarity.min_percent * F.col("size")
+    bounds = counted.groupBy("doc_id").agg(F.max(reach).alias("reach"), F.min(private).alias("private"))
+    crowded = settle(crowded.join(bounds, "doc_id"), child(folder, "bounded"))
+
+    is_weak = F.col("reach") < similarity.min_percent * private
+    partners = crowded.where(~is_weak & (F.col("component") == F.col("star")))
+    best = partners.groupBy("star").agg(F.min(private).alias("least_private"))
+    in_reach = F.col("reach") >= similarity.min_percent * F.col("least_private")
+    weak = join_lookup(crowded.where(is_weak & is_centre), best, ["star"]).where(in_reach).drop("least_private")
+    own_stars = weak.unionByName(partners).withColumn("star", F.xxhash64("star"))
+    narrowed = crowded.where(~(is_weak & is_centre)).unionByName(own_stars).drop("reach", "private")
+    return settle(stars.where("NOT is_crowded").unionByName(narrowed).drop("is_crowded"), child(folder, "narrowed"))
+
+
+def _private_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``doc_id``, the ``size`` of its set, and how many shingles are ``private`` to its component."""
+    sets = map_batches(
+        texts.select("doc_id", "component", F.hash("text").alias("text_hash"), "text"),
+        partial(_list_shingles, width=similarity.shingle_words),
+        "doc_id bigint, component bigint, text_hash int, shingles array<bigint>",
+    )
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    kinds = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    return (
+        join_lookup(shingles, kinds.where("is_shared"), ["shingle"], "left")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.count("*").alias("size"), F.count_if(F.isnull("is_shared")).alias("private"))
+    )
+
+
+def _list_shingles(batches: Batches, width: int) -> Batches:
+    for batch in small_batches(batches, _BATCH_BYTES):
+        hashes, offsets = shingle_sets(batch["text"], width)
+        shingles = pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+        yield batch.drop_columns("text").append_column("shingles", shingles)
+
+
 def _confirm(stars: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Links (``src``, ``dst``) between the components of each star's centres and those of its other documents.
 
@@ -159,9 +213,10 @@ def _spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
         firsts, stops = np.searchsorted(terms, own), np.searchsorted(terms, own, "right")
         shared = np.bincount(owners[ranges(firsts, stops - firsts)], minlength=len(sizes))
         is_linked = 100 * shared >= similarity.min_percent * (sizes + sizes[centre] - shared)
-        reached = np.unique(labels[is_linked & (labels != labels[centre])])
-        links += [(labels[centre], label) for label in reached]
-        labels[np.isin(labels, reached, kind="sort")] = labels[centre]
+        reached = np.union1d(labels[is_linked], labels[centre])
+        # Linking to the smallest makes stars rather than chains, which the search for components settles sooner.
+        links += [(reached[0], label) for label in reached[1:]]
+        labels[np.isin(labels, reached, kind="sort")] = reached[0]
     return pa.table(dict(zip(["src", "dst"], np.array(links, np.int64).reshape(-1, 2).T)))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from skytally.llm import near_duplicates
 from skytally.llm.minhash import Similarity, band_buckets, shingle_sets, signatures
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import bag, documents, prose, shingles, smallest_reachable, with_odd_rows
@@ -71,3 +73,33 @@ def test_members_are_linked_although_their_centre_is_linked_with_neither(spark):
     similarity = Similarity(min_percent=99, n_bands=1, band_rows=1)
     groups = near_duplicate_groups(spark.createDataFrame(documents(rows)), similarity)
     assert bag(groups, "doc_id", "component_id") == Counter(enumerate([0, 1, 1, 3, 3, 5, 5, 7, 7]))
+
+
+def test_a_crowd_that_shares_only_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    template, compared, confirm = prose("template", 100), [], near_duplicates._confirm
+    tails = [[f"{number}-{word}" for word in range(20)] for number in range(1500)]
+    rows = list(enumerate(" ".join([template, *tail]) for tail in [*tails, [*tails[7], "more"]]))
+
+    def counting_confirm(stars, **options):
+        compared.append(stars.where("is_centre").count())
+        return confirm(stars, **options)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting_confirm)
+    groups = near_duplicate_groups(spark.createDataFrame(documents(rows)), tile_shingles=2000)
+    assert bag(groups.where("NOT kept"), "doc_id", "component_id") == {(1500, 7): 1}
+    assert sum(compared) < 200
+
+
+def test_narrowing_a_crowded_star_keeps_every_linked_pair(spark, tmp_path):
+    chance, template = random.Random(1), prose("template", 100).split()
+    texts = [" ".join([*template[chance.randrange(12) :], prose(n % 70, chance.randrange(30))]) for n in range(100)]
+    sets, components = [shingles(text) for text in texts], [0 if n < 30 else n for n in range(100)]
+    roles = [(0, n, len(sets[n]), components[n], role) for n in range(100) for role in {False, n >= 30}]
+    stars = spark.createDataFrame(roles, "star long, doc_id long, n_shingles long, component long, is_centre boolean")
+    docs = spark.createDataFrame(documents(enumerate(texts))).select("doc_id", "text")
+    narrowed = near_duplicates._narrowed(stars, docs, Similarity(), 500, str(tmp_path))
+    members = bag(narrowed, "star", "doc_id", "is_centre")
+    met = {frozenset((a, b)) for star, a, centre in members for b in range(100) if centre and members[star, b, False]}
+    pairs = {frozenset(pair) for pair in combinations(range(100), 2) if max(pair) >= 30}
+    linked = {frozenset((a, b)) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert linked and linked <= met & pairs < pairs
