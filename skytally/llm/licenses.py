@@ -2,6 +2,9 @@
 
 Key phrases are located word by word. Longer notices, which get reworded and rewrapped, are found by an exact
 containment join of text blocks with templates, using the prefix, length and positional filters of Xiao et al. (2008).
+
+The texts are read and split into words once. Counting and joining work on a stored outline of each document, which
+keeps of every block only the words that some template has.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import all_of, computed_here
-from skytally.llm.tables import ROW_KEY, row_key
+from skytally.llm.tables import ROW_KEY, row_key, settle, text_or_empty
 from skytally.llm.words import split_words, words_of
 from skytally.operators.joins import join_lookup
 
@@ -63,48 +66,68 @@ def scan_licenses(
     Null and empty texts have no words and no findings. Every row gets a row, also if it repeats another or has no
     id, and no other columns than ``doc_id`` and ``text`` are read.
     """
-    located = docs.select("doc_id", *row_key(), words_of(F.col("text")).alias("words")).select(
-        "doc_id", *ROW_KEY, F.size("words").cast("bigint").alias("n_words"), _places(phrases).alias("places")
-    )
+    word_sets = [set(split_words(template)) for template in templates]
+    if not word_sets or not all(word_sets) or not 0 < min_percent <= 100:
+        raise ValueError("There must be templates, each with a word, and min_percent must lie in 1 to 100.")
+    outlines = settle(outline_documents(docs, phrases, set().union(*word_sets)))
     matches = (
-        match_templates(docs, templates, min_percent)
+        _match_templates(outlines, word_sets, list(templates.values()), min_percent)
         .groupBy(*ROW_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("block", "template", "label", "containment"))).alias("matches"))
     )
     labels = F.sort_array(F.array_union("places.label", "matches.label"))
     score = F.greatest(F.array_max("matches.containment"), (F.size("places") > 0).cast("double"))
     return (
-        join_lookup(located, matches, ROW_KEY, "left")
+        join_lookup(outlines.drop("blocks"), matches, ROW_KEY, "left")
         .withColumn("matches", F.coalesce("matches", F.array()))
         .select("doc_id", "n_words", "places", "matches", labels.alias("labels"), score.alias("score"))
     )
 
 
-def match_templates(docs: DataFrame, templates: Mapping[str, str], min_percent: int) -> DataFrame:
+def outline_documents(docs: DataFrame, phrases: Mapping[str, str], vocabulary: set[str]) -> DataFrame:
+    """Each document's ``n_words``, ``places`` and ``blocks``: per block, its distinct words out of the vocabulary."""
+
+    def template_words(words: Column) -> Column:
+        return F.array_distinct(F.filter(words, lambda word: word.isin(sorted(vocabulary))))
+
+    blocks = F.transform(F.split(text_or_empty(), _BLOCK_END), words_of)
+    return (
+        docs.select(computed_here("doc_id", *row_key(), blocks.alias("blocks")))
+        .select("*", computed_here(F.flatten("blocks").alias("words")))
+        .select(
+            "doc_id",
+            *ROW_KEY,
+            F.size("words").cast("bigint").alias("n_words"),
+            _places(phrases).alias("places"),
+            F.transform("blocks", template_words).alias("blocks"),
+        )
+    )
+
+
+def _match_templates(
+    outlines: DataFrame, word_sets: Sequence[set[str]], labels: Sequence[str], min_percent: int
+) -> DataFrame:
     """Every ``block`` and ``template``, with ``label`` and ``containment``, for which that reaches ``min_percent``.
 
     Both sides are sets of words in the order of their frequency in all documents, rarest first. If two sets share
     ``needed`` words, the first shared word has that many left in either set, counting itself. So only the templates'
     prefixes are indexed, and a block is verified only against templates whose rare words it has early enough.
     """
-    word_sets = [set(split_words(template)) for template in templates]
-    if not word_sets or not all(word_sets) or not 0 < min_percent <= 100:
-        raise ValueError("There must be templates, each with a word, and min_percent must lie in 1 to 100.")
-    vocabulary = _rarest_first(docs, set().union(*word_sets))
+    vocabulary = _rarest_first(outlines, set().union(*word_sets))
     entries = []
-    for template, (word_set, label) in enumerate(zip(word_sets, templates.values())):
+    for template, (word_set, label) in enumerate(zip(word_sets, labels)):
         ordered = [word for word in vocabulary if word in word_set]
         needed = -(-min_percent * len(ordered) // 100)
         entries += [(word, template, label, ordered, needed) for word in ordered[: len(ordered) - needed + 1]]
-    index = _constant_table(docs, entries, ["token", "template", "label", "template_tokens", "needed"])
+    index = _constant_table(outlines, entries, ["token", "template", "label", "template_tokens", "needed"])
     least_needed = min(entry[-1] for entry in entries)
 
     # The intersection keeps the order of its first argument.
-    tokens = F.array_intersect(F.lit(vocabulary), words_of(F.col("text")))
+    tokens = F.array_intersect(F.lit(vocabulary), "words")
     blocks = (
-        docs.select(*row_key(), F.posexplode(F.split("text", _BLOCK_END)).alias("block", "text"))
+        outlines.select(*ROW_KEY, F.posexplode("blocks").alias("block", "words"))
+        .where(F.size("words") >= least_needed)
         .select(computed_here(*ROW_KEY, "block", tokens.alias("tokens")))
-        .where(F.size("tokens") >= least_needed)
     )
     prefix = F.slice("tokens", 1, F.size("tokens") - least_needed + 1)
     long_enough = F.size("tokens") >= F.col("needed")
@@ -120,11 +143,10 @@ def match_templates(docs: DataFrame, templates: Mapping[str, str], min_percent:
     )
 
 
-def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by their number of occurrences in all documents; no other word can be shared."""
-    wanted = _constant_table(docs, [(word,) for word in sorted(vocabulary)], ["token"])
-    occurrences = docs.select(F.explode(words_of(F.col("text"))).alias("token"))
-    counts = dict(occurrences.join(F.broadcast(wanted), "token", "semi").groupBy("token").count().collect())
+def _rarest_first(outlines: DataFrame, vocabulary: set[str]) -> list[str]:
+    """The templates' words by the number of blocks in all documents that have them; no other word can be shared."""
+    occurrences = outlines.select(F.explode(F.flatten("blocks")).alias("token"))
+    counts = dict(occurrences.groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 

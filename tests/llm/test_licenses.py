@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from skytally.llm.licenses import match_templates
+from skytally.llm.licenses import PHRASES, outline_documents, scan_licenses
 from skytally.llm.queries import license_labels
+from skytally.llm.tables import read_corpus_table
 from tests.llm.support import bag, documents, phrase_words, plan_of, prose, with_odd_rows, write_corpus
 
 
@@ -20,10 +21,13 @@ def test_places_and_labels(spark, tmp_path):
         "Released under the.\nMIT License\n\nacc by ccé by": (0, None, None, "", "", 0.0),
     }
     rows = with_odd_rows(list(cases))
-    found = license_labels(spark, write_corpus(tmp_path, documents=documents(rows + rows[:2])))
+    folder = write_corpus(tmp_path, documents=documents(rows + rows[:2]))
+    found = license_labels(spark, folder)
     nothing = (0, None, None, "", "", 0.0)
     assert bag(found) == Counter((n, len(phrase_words(text)), *cases.get(text, nothing)) for n, text in rows + rows[:2])
-    assert not any(node in plan_of(found) for node in ("Python", "Arrow", "ExistingRDD", "NestedLoop", "Cartesian"))
+    plans = plan_of(found) + plan_of(outline_documents(read_corpus_table(spark, folder, "documents"), PHRASES, {"cc"}))
+    assert not any(node in plans for node in ("Python", "Arrow", "ExistingRDD", "NestedLoop", "Cartesian"))
+    assert not any(folder in path for path in found.inputFiles())
 
 
 @pytest.mark.parametrize("min_percent", [50, 80, 100])
@@ -42,4 +46,11 @@ def test_the_filters_lose_no_match(spark, min_percent):
         for number, template in enumerate(set(text.split()) for text in templates)
         if 100 * len(template & set(block.split())) >= min_percent * len(template)
     )
-    assert expected and bag(match_templates(docs, templates, min_percent), "row_id", "block", "template") == expected
+    matches = scan_licenses(docs, {}, templates, min_percent).selectExpr("doc_id", "inline(matches)")
+    assert expected and bag(matches, "doc_id", "block", "template") == expected
+
+
+@pytest.mark.parametrize("templates, min_percent", [({}, 85), ({"?!": "label"}, 85), ({"some words": "label"}, 0)])
+def test_useless_templates_and_thresholds_are_refused(spark, templates, min_percent):
+    with pytest.raises(ValueError):
+        scan_licenses(spark.createDataFrame(documents([])), PHRASES, templates, min_percent)
