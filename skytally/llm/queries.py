@@ -48,7 +48,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
         F.lit("key").alias("law"),
     )
     grown_shard = rendezvous_shard(F.col("doc_id"), equal_shards(n_shards + 1))
-    sharded = assign_shards(records, equal_shards(n_shards), tie_breakers=["text_crc32"])
+    sharded = assign_shards(settle(records), equal_shards(n_shards), tie_breakers=["text_crc32"])
     return sharded.withColumn("grown_shard", grown_shard)
 
 

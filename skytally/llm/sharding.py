@@ -1,11 +1,13 @@
 """Stable sharding by weighted rendezvous hashing (Thaler and Ravishankar 1998; Schindelhauer and Schomaker 2005)."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import computed_here, evaluate_once
 from skytally.llm.numbering import number_within
 from skytally.llm.tables import whole_row
 
@@ -25,11 +27,18 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("There must be at least one shard, and every weight must be positive and finite.")
 
-    def bid(shard: int, weight: float) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / weight).alias("wait"), F.lit(shard).alias("shard"))
+    # Two array constants keep the plan and the generated code the same size for any number of shards.
+    shards = F.from_json(F.lit(json.dumps(sorted(weights))), "array<int>")
+    rates = F.from_json(F.lit(json.dumps([weights[shard] for shard in sorted(weights)])), "array<double>")
 
-    return F.array_min(F.array(*(bid(shard, weight) for shard, weight in weights.items())))["shard"]
+    def wait(shard: Column, rate: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, shard), 12) + 0.5) / 2.0**52
+        return -F.log(uniform) / rate
+
+    def earliest(waits: Column) -> Column:
+        return F.element_at(shards, F.array_position(waits, F.array_min(waits)).cast("int"))
+
+    return evaluate_once(F.zip_with(shards, rates, wait), earliest)
 
 
 def assign_shards(
@@ -47,7 +56,7 @@ def assign_shards(
     rows. Columns already named ``shard`` or ``slot`` are replaced, and all others are kept.
     """
     rows = rows.select(
-        rendezvous_shard(F.col(key), weights).alias("shard"),
+        computed_here(rendezvous_shard(F.col(key), weights).alias("shard")),
         F.xxhash64(key, *tie_breakers).alias("key_hash"),
         whole_row(),
     )

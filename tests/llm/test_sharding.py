@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.queries import document_shards
 from skytally.llm.sharding import assign_shards, equal_shards, rendezvous_shard, write_shards
-from tests.llm.support import bag, documents, prose, records, with_odd_rows, write_corpus
+from tests.llm.support import bag, documents, plan_of, prose, records, with_odd_rows, write_corpus
 
 
 def test_shares_follow_the_weights_and_a_change_moves_only_its_own_keys(spark):
@@ -23,6 +23,12 @@ def test_shares_follow_the_weights_and_a_change_moves_only_its_own_keys(spark):
         assert added in (before, 3) and (removed == before or before == 1) and raised in (before, 0)
 
 
+def test_thousands_of_shards_take_the_same_plan_as_two(spark):
+    few, many = (assign_shards(spark.range(300), equal_shards(count), key="id") for count in (2, 5000))
+    assert plan_of(many).count("xxhash64") == plan_of(few).count("xxhash64")
+    assert len(bag(many, "shard")) > 270
+
+
 def test_every_row_gets_a_slot_and_only_its_id_decides_its_shard(spark, tmp_path):
     rows = with_odd_rows(["copy"] * 500 + [prose(0, 30_000)])
     found = records(document_shards(spark, write_corpus(tmp_path, documents=documents(rows))))
