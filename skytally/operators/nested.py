@@ -47,6 +47,11 @@ def cast_leaves(
     )
 
 
+def quoted(name: str) -> str:
+    """A column's name, written so that Spark does not read a dot in it as a step into a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _leaves(value: Column, dtype: DataType, path: list[str]) -> Iterator[tuple[list[str], Column]]:
     if isinstance(dtype, StructType):
         for field in dtype:
@@ -81,4 +86,4 @@ def _chosen(rows: DataFrame, columns: Sequence[str] | None) -> list[str]:
 
 
 def _top_level(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))

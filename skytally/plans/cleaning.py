@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from skytally.functions.text import MISSING
-from skytally.operators.nested import cast_leaves, flatten_structs
+from skytally.operators.nested import cast_leaves, flatten_structs, quoted
 from skytally.operators.ranking import drop_copies
 from skytally.sources.folders import output_folder
 from skytally.sources.schemas import TRAIL_POINT
@@ -27,8 +27,10 @@ def clean_flights(raw: DataFrame, null_text: str = MISSING, unchanged: Sequence[
     all as long as the trail. Plain fields named in ``unchanged`` are passed on as they are.
     """
     flights = raw.drop(*AIRCRAFT_SECTIONS)
-    plain_fields = [name for name in flights.columns if name not in (*_NOT_TEXT, *unchanged)]
-    flights = cast_leaves(flights, StringType(), null_text, plain_fields)
+    plain_types = {name: dtype for name, dtype in flights.dtypes if name not in (*_NOT_TEXT, *unchanged)}
+    flights = flights.fillna(null_text, [quoted(name) for name, dtype in plain_types.items() if dtype == "string"])
+    if other_fields := [name for name, dtype in plain_types.items() if dtype != "string"]:
+        flights = cast_leaves(flights, StringType(), null_text, other_fields)
     if "time_details" in raw.columns:
         flights = flatten_structs(flights, ["time_details"])
         times = [name for name in flights.columns if name not in raw.columns]

@@ -206,7 +206,7 @@ def reported_flights(raw: DataFrame, null_text: str = MISSING) -> DataFrame:
 
     ``on_ground`` keeps its nulls. No report shows them, and a default would keep the filter on it from the scan.
     """
-    fields = raw.select(*(name for name in raw.columns if name in _REPORTED_FIELDS))
+    fields = raw.drop(*(name for name in raw.columns if name not in _REPORTED_FIELDS))
     as_text = fields.withColumn("on_ground", F.col("on_ground").cast("string"))
     return clean_flights(as_text, null_text, unchanged=["on_ground", "route_distance"])
 

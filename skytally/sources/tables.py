@@ -16,8 +16,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The files may lie in sub-folders. Folders named ``column=value`` supply that column; other names are ignored.
     """
     schema, path = TABLE_SCHEMAS[name], table_path(data_dir, name)
-    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=not _is_partitioned(spark, path, schema))
-    return rows.select(*schema.names)
+    reader = spark.read.schema(schema)
+    if _is_partitioned(spark, path, schema):
+        return reader.parquet(path).select(*schema.names)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def read_stream(
