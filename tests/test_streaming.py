@@ -172,3 +172,15 @@ def test_a_polling_run_takes_up_new_files_until_its_queries_are_stopped(spark, t
                 query.stop()
     assert tuples_of(run.result()) == while_running == [("f", at(60), "takeoff", None)]
     assert tuples_of(spark.read.parquet(str(tmp_path / "movements" / "late_reports")), "report_id") == [(3,)]
+
+
+def test_earlier_sightings_are_looked_up_by_hour_and_not_by_continent_alone(spark, awkward, monkeypatch):
+    keys, earlier = [], day_log.DayLog.earlier
+
+    def recording_lookup(log, batch_id, periods, schema):
+        keys.append(set(periods.columns) - {"since", "until"})
+        return earlier(log, batch_id, periods, schema)
+
+    monkeypatch.setattr(day_log.DayLog, "earlier", recording_lookup)
+    JOBS["stream_top_destinations"](spark, awkward)
+    assert {"continent", "hour"} in keys and {"continent"} not in keys
