@@ -2,14 +2,17 @@
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graphs import Graph, connected_components, is_own_state
+from skytally.operators.joins import join_lookup
 from skytally.operators.ranking import first_per_key
 from skytally.sources.tables import StepTable, materialize
 
 _STEPS_PER_PHASE = 6
+# A step reads the members twice, so the plan doubles with every step that is not stored.
+_STEPS_PER_STORE = 2
 # A smaller gain in modularity can come from the order of a floating-point sum alone.
 _NOISE = 1e-12
 
@@ -50,26 +53,31 @@ def modularity(graph: Graph, members: DataFrame) -> float:
 
 
 def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:
-    """Move nodes greedily. A changing quarter of them sits each step out, or pairs would swap for ever."""
-    community_degree = F.sum("degree").over(Window.partitionBy("community"))
+    """Move nodes greedily. A changing quarter of them sits each step out, or pairs would swap for ever.
+
+    Degrees are aggregated and joined back, so neither a large community nor a hub's options meet in one task.
+    """
+    degrees = members.select("node", "degree")
     ties = [
         F.zeroifnull(F.sum("weight")).alias("weight"),
         F.max("community_degree").alias("community_degree"),
         F.max(F.when(is_own_state(), F.col("degree")).otherwise(0)).alias("own_degree"),
         (F.max("step") + 1).alias("step"),
     ]
-    degree = F.max("own_degree").over(Window.partitionBy("node"))
     expected = F.col("degree") / total_weight * (F.col("community_degree") - F.col("own_degree"))
     is_own = F.col("own_degree") > 0
     may_move = F.pmod(F.xxhash64("node", "step"), F.lit(4)) != 0
     preference = [~(is_own | may_move), expected - F.col("weight"), ~is_own, F.col("community")]
 
     members = members.withColumn("step", F.lit(phase * _STEPS_PER_PHASE))
-    for _ in range(_STEPS_PER_PHASE):
-        heard = graph.spread(members.withColumn("community_degree", community_degree))
-        options = heard.groupBy("node", "community").agg(*ties).withColumn("degree", degree)
-        members = first_per_key(options, ["node"], preference).select("node", "degree", "community", "step")
-    return into.store(members.drop("step"))
+    for _ in range(_STEPS_PER_PHASE // _STEPS_PER_STORE):
+        for _ in range(_STEPS_PER_STORE):
+            totals = members.groupBy("community").agg(F.sum("degree").alias("community_degree"))
+            heard = graph.spread(join_lookup(members, totals, ["community"]))
+            options = join_lookup(heard.groupBy("node", "community").agg(*ties), degrees, ["node"])
+            members = first_per_key(options, ["node"], preference).select("node", "degree", "community", "step")
+        members = into.store(members)
+    return members.drop("step")
 
 
 def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:

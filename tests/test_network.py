@@ -1,6 +1,7 @@
 """Graph jobs on shapes that are hard to iterate over, and with the joins that large graphs get."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from skytally.catalog import JOBS
 from skytally.operators import graphs
+from skytally.operators.communities import find_communities
 from skytally.plans.flights_sql import LATEST, TWO_AIRPORTS
 from skytally.sources.folders import count_paths, shared_folder
+from skytally.sources.tables import StepTable
 from tests.support import START_TS, assert_matches_sql, leg, metrics_in, sql_rows, statement_of, tuples_of, write_tables
 
 EXACT = ["airport_hub_rank", "airline_network_components", "shortest_routes_from_hub", "earliest_arrival_from_hub"]
@@ -96,3 +99,17 @@ def test_communities_do_not_depend_on_partitioning(spark, settings, sample):
     first = tuples_of(JOBS["airport_communities"](spark, sample))
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert tuples_of(JOBS["airport_communities"](spark, sample)) == first
+
+
+def test_no_step_of_the_search_for_communities_sums_over_a_window(spark, monkeypatch):
+    plans, store = [], StepTable.store
+
+    def recording_store(table, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(table, rows)
+
+    monkeypatch.setattr(StepTable, "store", recording_store)
+    spokes = spark.range(2, 42).selectExpr("id AS src", "id % 2 AS dst", "1L AS weight")
+    members = find_communities(graphs.Graph(spokes.union(spokes.select("dst", "src", "weight"))))
+    assert tuples_of(members, "node", "community") == [(node, node % 2) for node in range(42)]
+    assert set(re.findall(r"Window \[(\w+)", " ".join(plans))) == {"row_number"}
