@@ -24,10 +24,11 @@ def text_or_empty() -> Column:
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns, by which findings get back to their document even if ids repeat or are null.
 
-    Rows that agree in both id and text share a key, and they also share every finding.
+    Rows that agree in both id and text share a key, and they also share every finding. The key is two independent
+    hashes, 96 bits in all, so that billions of different texts under one id are still told apart.
     """
-    row_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))
-    return [row_id.alias("row_id"), F.hash("doc_id", "text", F.isnull("text")).alias("row_version")]
+    content = ["doc_id", "text", F.isnull("doc_id"), F.isnull("text")]
+    return [F.xxhash64(*content).alias("row_id"), F.hash(*content).alias("row_version")]
 
 
 def whole_row() -> Column:
