@@ -50,16 +50,21 @@ def fit_language_model(
     n_landmarks: int = 256,
     max_ngram: int = 4,
     ridge: float = 0.05,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_rows_per_language`` distinct texts of each language.
 
     The sample and the landmarks are chosen by hash, so they do not depend on partitioning. Rows without a language
     or without a letter teach nothing; if there are no others, the model knows no language.
+
+    The model is broadcast and takes up to 256 KB per language, so more labels than ``max_languages`` are an error.
     """
     spark = labelled.sparkSession
     with scratch_folder(spark) as scratch:
         sample = settle(_sample(labelled, max_rows_per_language), scratch)
-        languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+        languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().take(max_languages + 1)))
+        if len(languages) > max_languages:
+            raise ValueError(f"The column lang has more than {max_languages} values; clean it or raise max_languages.")
         if not languages:
             return LanguageModel((), np.zeros(0, np.int64), np.zeros((0, 0), np.float32), max_ngram)
 

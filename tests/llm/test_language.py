@@ -62,3 +62,9 @@ def test_without_labels_nothing_is_identified_and_no_text_is_rejected(spark):
     model = fit_language_model(docs)
     assert bag(docs.select(predict_language(spark, model, F.col("text")).alias("p")), "p.*") == {("und", 0.0): 2}
     assert bag(keep_identified(docs, model), "doc_id") == {(1,): 1}
+
+
+def test_more_labels_than_the_model_may_hold_are_refused(spark):
+    docs = spark.createDataFrame(documents([(n, prose(n, 20), f"label {n}") for n in range(4)]))
+    with pytest.raises(ValueError, match="more than 3 values"):
+        fit_language_model(docs, max_languages=3)
