@@ -3,6 +3,9 @@
 A vector's components are its terms. The index cuts the documents into blocks and keeps each term's greatest and least
 value per block, beside a forward index of the block's vectors. Summed over a query's terms, these bound every score
 in a block. A query visits the blocks from the highest bound down and stops at the first that lies below its k-th score.
+
+The blocks lie in segments, which are searched side by side. A query first searches the one segment that holds the
+vectors most like it, and takes the k-th score found there to all others, so that they prune from their first block.
 Sparse or clustered vectors prune well; for dense vectors without structure nearly every block has to be scored.
 """
 
@@ -19,8 +22,9 @@ from skytally.functions.columns import computed_here
 from skytally.llm.arrays import begins_run, ranges
 from skytally.llm.tables import settle
 from skytally.llm.workers import Batches, map_batches, ship_package
+from skytally.operators.joins import join_lookup
 
-_BLOCK = "vec_ids array<bigint>, maxima array<bigint>, minima array<bigint>, forward array<bigint>"
+_BLOCK = "vec_ids array<bigint>, leads array<bigint>, maxima array<bigint>, minima array<bigint>, forward array<bigint>"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
 
@@ -43,14 +47,13 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 def build_block_index(vectors: DataFrame, block_rows: int = 128, segment_rows: int = 8192) -> DataFrame:
     """Store the result of :func:`quantize` as blocks, in segments of about ``segment_rows`` that one task can hold.
 
-    Documents are ranged by their strongest term and then by id, which keeps like ones together and the bounds tight.
+    Documents are ranged by their lead, which is their strongest term and its sign, and then by id. That keeps like
+    ones together and the bounds tight.
     """
-    strength = F.transform("terms", lambda x, term: F.struct(F.abs(x).alias("size"), term.alias("term"), x > 0))
-    strongest = F.array_max(strength).dropFields("size")
-    rows = vectors.select(computed_here("vec_id", "terms", strongest.alias("strongest")))
+    rows = vectors.select(computed_here("vec_id", "terms", _lead()))
     n_segments = max(1, math.ceil(vectors.count() / segment_rows))
-    ordered = rows.repartitionByRange(n_segments, "strongest", "vec_id").sortWithinPartitions("strongest", "vec_id")
-    blocks = map_batches(ordered.drop("strongest"), partial(_build_blocks, block_rows=block_rows), _BLOCK)
+    ordered = rows.repartitionByRange(n_segments, "lead", "vec_id").sortWithinPartitions("lead", "vec_id")
+    blocks = map_batches(ordered, partial(_build_blocks, block_rows=block_rows), _BLOCK)
     return settle(blocks.withColumn("segment", F.spark_partition_id()))
 
 
@@ -62,28 +65,36 @@ def search_top_k(index: DataFrame, queries: DataFrame, k: int, batch_queries: in
     the missing terms of a shorter vector are zero. A repeated document is found once per row. A repeated query is
     answered once, but different vectors with one id each get their ranking. An empty side gives no rows.
     """
-    ship_package(index.sparkSession)
-    queries = queries.select("vec_id", "terms").distinct().withColumn("query_hash", F.xxhash64("vec_id", "terms"))
-    n_batches = max(1, math.ceil(queries.count() / batch_queries))
-    last_segment = index.agg(F.max("segment")).first()[0] or 0
-    blocks = index.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-    asked = queries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(last_segment))))
-    asked = asked.withColumn("batch", F.pmod("query_hash", F.lit(n_batches)).cast("int"))
+    found = find_candidates(index, queries, k, batch_queries)
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def search(segment: pa.Table, batch: pa.Table) -> pa.Table:
-        return search_segment(segment, batch, k)[0]
 
-    found = (
-        blocks.groupBy("segment", "batch")
-        .cogroup(asked.groupBy("segment", "batch"))
-        .applyInArrow(search, "query_id bigint, query_hash bigint, vec_id bigint, score bigint")
+def find_candidates(index: DataFrame, queries: DataFrame, k: int, batch_queries: int) -> DataFrame:
+    """Each query's best ``k`` in its first segment, and those of every other segment that score no less."""
+    last_segment = index.agg(F.max("segment")).first()[0] or 0
+    queries = settle(_with_first_segment(queries, index, last_segment))
+    loads = queries.groupBy("segment").agg(F.ceil(F.count("*") / batch_queries).alias("n_batches"))
+    blocks, asked = (join_lookup(side, loads, ["segment"]) for side in (index, queries))
+    first_found = settle(_search_segments(blocks, asked.withColumn("to_beat", F.lit(_NO_SCORE)), k))
+
+    # An equal score can still win by its id.
+    to_beat = F.when(F.count("*") == k, F.min("score") - 1).alias("to_beat")
+    marks = first_found.groupBy(F.col("query_id").alias("vec_id"), "query_hash").agg(to_beat)
+    other_segments = F.array_remove(F.sequence(F.lit(0), F.lit(last_segment)), F.col("segment"))
+    n_batches = F.lit(max(1, math.ceil(queries.count() / batch_queries)))
+    asked = (
+        queries.join(marks, ["vec_id", "query_hash"], "left")
+        .withColumns({"to_beat": F.coalesce("to_beat", F.lit(_NO_SCORE)), "n_batches": n_batches})
+        .withColumn("segment", F.explode(other_segments))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return first_found.union(_search_segments(index.withColumn("n_batches", n_batches), asked, k))
 
 
-def search_segment(blocks: pa.Table, queries: pa.Table, k: int) -> tuple[pa.Table, int]:
-    """The queries' best ``k`` in some blocks, and how many times a block was scored for a query.
+def search_segment(
+    blocks: pa.Table, queries: pa.Table, k: int, to_beat: np.ndarray | int = _NO_SCORE
+) -> tuple[pa.Table, int]:
+    """The queries' best ``k`` above ``to_beat`` in some blocks, and how many times a block was scored for a query.
 
     The queries go down their own orders of the blocks together, in waves of doubling length, so that all that reach
     the same block in a wave share one matrix product.
@@ -96,7 +107,8 @@ def search_segment(blocks: pa.Table, queries: pa.Table, k: int) -> tuple[pa.Tabl
     reach = (np.abs(weights) @ np.maximum(maxima, -minima).max(axis=0, initial=0)).max(initial=0)
     terms, bounds = (weights, bounds) if reach < 2**52 else (terms, bounds + reach * width * 2.0**-50)
 
-    best_scores, best_ids = np.full((len(terms), k), _NO_SCORE), np.zeros((len(terms), k), np.int64)
+    to_beat = np.reshape(to_beat, (-1, 1))
+    best_scores, best_ids = np.full((len(terms), k), to_beat), np.zeros((len(terms), k), np.int64)
     order, active, depth, n_scored = np.argsort(-bounds, axis=1), np.arange(len(terms)), 0, 0
     while depth < len(blocks) and len(active):
         wave = order[active, depth : 2 * depth + 1]
@@ -114,11 +126,48 @@ def search_segment(blocks: pa.Table, queries: pa.Table, k: int) -> tuple[pa.Tabl
         active = active[bounds[active, wave[:, -1]] >= best_scores[active, -1]]
         depth = 2 * depth + 1
 
-    rows, places = np.nonzero(best_scores > _NO_SCORE)
+    rows, places = np.nonzero(best_scores > to_beat)
     asked = {"query_id": query_ids[rows], "query_hash": queries["query_hash"].to_numpy()[rows]}
     return pa.table(asked | {"vec_id": best_ids[rows, places], "score": best_scores[rows, places]}), n_scored
 
 
+def _lead() -> Column:
+    """A number for the strongest of the ``terms`` and its sign; -1 for an empty vector."""
+
+    def strength(x: Column, term: Column) -> Column:
+        return F.struct(F.abs(x).alias("size"), (2 * term + (x > 0).cast("bigint")).alias("lead"))
+
+    return F.coalesce(F.array_max(F.transform("terms", strength))["lead"], F.lit(-1)).alias("lead")
+
+
+def _with_first_segment(queries: DataFrame, index: DataFrame, last_segment: int) -> DataFrame:
+    """The distinct queries, spread over the segments that have their lead, or over all if none has."""
+    ranged = (
+        index.select(F.explode("leads").alias("lead"), "segment")
+        .groupBy("lead")
+        .agg(F.min("segment").alias("first"), F.max("segment").alias("last"))
+    )
+    first, last = F.zeroifnull("first"), F.coalesce("last", F.lit(last_segment))
+    segment = (first + F.pmod(F.hash("vec_id", "terms"), last - first + 1)).alias("segment")
+    queries = queries.select("vec_id", "terms").distinct().select("*", computed_here(_lead()))
+    query_hash = F.xxhash64("vec_id", "terms").alias("query_hash")
+    return join_lookup(queries, ranged, ["lead"], "left").select("vec_id", "terms", query_hash, segment)
+
+
+def _search_segments(blocks: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Search each ``segment`` for the queries that name it, in as many tasks as both sides say in ``n_batches``."""
+    ship_package(blocks.sparkSession)
+    n_batches = F.col("n_batches").cast("bigint")
+    blocks = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+    asked = asked.withColumn("batch", F.pmod("query_hash", n_batches))
+
+    def search(segment: pa.Table, batch: pa.Table) -> pa.Table:
+        return search_segment(segment, batch, k, batch["to_beat"].to_numpy())[0]
+
+    blocks, asked = (side.drop("n_batches").groupBy("segment", "batch") for side in (blocks, asked))
+    return blocks.cogroup(asked).applyInArrow(search, "query_id bigint, query_hash bigint, vec_id bigint, score bigint")
+
+
 def _keep_best(
     best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> None:
@@ -140,6 +189,7 @@ def _build_blocks(batches: Batches, block_rows: int) -> Batches:
         matrices = [_matrix(block["terms"], int(_lengths(block["terms"]).max())) for block in blocks]
         columns = {
             "vec_ids": [block["vec_id"].to_numpy() for block in blocks],
+            "leads": [np.unique(block["lead"].to_numpy()) for block in blocks],
             "maxima": [matrix.max(axis=0) for matrix in matrices],
             "minima": [matrix.min(axis=0) for matrix in matrices],
             "forward": [matrix.ravel() for matrix in matrices],

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from skytally.llm.search import build_block_index, quantize, search_segment, search_top_k
+from skytally.llm.search import build_block_index, find_candidates, quantize, search_segment, search_top_k
 from tests.llm.support import bag
 
 
@@ -38,11 +38,15 @@ def test_results_are_exact_with_ties_and_odd_vectors(spark):
     assert search_top_k(index, vectors.where("vec_id = 0"), 1000).count() == len(rows) - 1
 
 
-def test_sparse_vectors_leave_most_blocks_unscored(spark):
+def sparse_rows():
     chance = np.random.default_rng(1)
     matrix = np.eye(32)[chance.integers(0, 32, 2000)] * chance.uniform(0.5, 1, (2000, 1))
     matrix += chance.uniform(0, 0.02, (2000, 32))
-    rows = list(enumerate(matrix.tolist()))
+    return list(enumerate(matrix.tolist()))
+
+
+def test_sparse_vectors_leave_most_blocks_unscored(spark):
+    rows = sparse_rows()
     vectors = quantize(spark.createDataFrame(embeddings(rows)))
     blocks = build_block_index(vectors, block_rows=16).toArrow()
     queries = vectors.where("vec_id < 10").withColumn("query_hash", F.lit(0)).toArrow()
@@ -51,3 +55,21 @@ def test_sparse_vectors_leave_most_blocks_unscored(spark):
     assert {(row["query_id"], row["vec_id"]) for row in best.to_pylist()} == {
         (query_id, vec_id) for query_id, _, vec_id, _ in plain_top_k(rows, rows[:10], 3)
     }
+    assert search_segment(blocks, queries, 3, to_beat=2 * 256**2)[1] == 0
+
+
+def test_the_score_from_the_first_segment_prunes_the_others(spark):
+    rows = sparse_rows()
+    vectors = quantize(spark.createDataFrame(embeddings(rows)))
+    index = build_block_index(vectors, block_rows=16, segment_rows=100)
+    found = bag(find_candidates(index, vectors.where("vec_id < 50"), 3, batch_queries=20), "query_id", "vec_id")
+    assert {(query_id, vec_id) for query_id, _, vec_id, _ in plain_top_k(rows, rows[:50], 3)} <= set(found)
+    # Each of the 20 segments on its own would return three per query.
+    assert found.total() < 0.2 * 20 * 50 * 3
+
+
+def test_a_tie_in_a_later_segment_wins_by_its_id(spark):
+    rows = [(vec_id, [0.5, -0.25]) for vec_id in range(200)]
+    vectors = quantize(spark.createDataFrame(embeddings(rows)))
+    index = build_block_index(vectors, block_rows=8, segment_rows=40)
+    assert bag(search_top_k(index, vectors.where("vec_id % 9 = 0"), 2)) == Counter(plain_top_k(rows, rows[::9], 2))
