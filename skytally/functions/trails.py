@@ -99,9 +99,16 @@ def route_km(lats: ColumnOrName = "trail.lat", lngs: ColumnOrName = "trail.lng")
 
     A point that lacks a coordinate is skipped and its neighbours are joined directly.
     """
+
+    def fly_on(reached: Column, point: Column) -> Column:
+        lat, lng = point["lat"], point["lng"]
+        km = F.coalesce(reached["km"] + step_km(reached, point), F.lit(0.0))
+        moved = F.struct(lat.alias("lat"), lng.alias("lng"), km.alias("km"))
+        return F.when(lat.isNull() | lng.isNull(), reached).otherwise(moved)
+
     points = F.arrays_zip(as_column(lats).alias("lat"), as_column(lngs).alias("lng"))
-    located = F.filter(points, lambda point: point["lat"].isNotNull() & point["lng"].isNotNull())
-    return F.coalesce(path_km(located), F.lit(0.0))
+    nowhere = F.lit(None).cast("struct<lat: double, lng: double, km: double>")
+    return F.coalesce(F.aggregate(points, nowhere, fly_on)["km"], F.lit(0.0))
 
 
 def array_median(values: Column) -> Column:
