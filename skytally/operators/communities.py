@@ -1,20 +1,16 @@
 """Community detection by modularity, on undirected graphs given as weighted edges in both directions."""
 
-from itertools import cycle
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graphs import Graph, connected_components, is_own_state
 from skytally.operators.joins import join_lookup
-from skytally.operators.ranking import first_per_key
 from skytally.sources.tables import StepTable, materialize
 
-_STEPS_PER_PHASE = 6
-# A step reads the members twice, so the plan doubles with every step that is not stored.
-_STEPS_PER_STORE = 2
-# A smaller gain in modularity can come from the order of a floating-point sum alone.
-_NOISE = 1e-12
+# After so many steps, moves of nodes and moves of communities change turns even if more is to be gained.
+_STEPS_PER_PHASE = 7
 
 
 def find_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
@@ -25,18 +21,15 @@ def find_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
     choice is decided by whole-number weights and hashes, so the result does not depend on partitioning.
     """
     degrees = graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    total_weight = graph.edges.agg(F.sum("weight")).first()[0] or 1
-    best, best_score = degrees.withColumn("community", F.col("node")), -1.0
-    with StepTable() as trials, StepTable() as leaders:
-        for phase, improve in enumerate(cycle([_move_nodes, _merge_communities])):
-            members = improve(graph, best, total_weight, phase, trials)
-            gain = modularity(graph, members) - best_score
-            if gain > _NOISE:
-                best, best_score, leaders, trials = members, best_score + gain, trials, leaders
-            if improve is _merge_communities and gain < min_gain:
+    with StepTable() as steps:
+        members, [total_weight] = steps.store_measured(degrees.withColumn("community", F.col("node")), F.sum("degree"))
+        for phase in count(step=2):
+            members, _ = _move_nodes(graph, members, total_weight or 1, min_gain, phase, steps)
+            members, gain = _merge_communities(graph, members, total_weight or 1, min_gain, phase + 1, steps)
+            if not gain or gain < min_gain:
                 break
-        inside = _with_end_communities(graph, best).where(F.col("src_community") == F.col("dst_community"))
-        parts = best.join(connected_components(inside), "node", "left")
+        inside = _with_end_communities(graph, members).where(F.col("src_community") == F.col("dst_community"))
+        parts = members.join(connected_components(inside), "node", "left")
         return materialize(parts.select("node", "degree", F.coalesce("component", "node").alias("community")))
 
 
@@ -52,35 +45,47 @@ def modularity(graph: Graph, members: DataFrame) -> float:
     return inside / total - squares / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:
-    """Move nodes greedily. A changing quarter of them sits each step out, or pairs would swap for ever.
+def _move_nodes(
+    graph: Graph, members: DataFrame, total_weight: int, min_gain: float, phase: int, into: StepTable
+) -> tuple[DataFrame, float]:
+    """Move nodes greedily until that promises less than ``min_gain``; return the best division and what it gained.
 
-    Degrees are aggregated and joined back, so neither a large community nor a hub's options meet in one task.
+    A changing quarter of the nodes sits each step out, or pairs would swap for ever. A node's ``fit`` in a community
+    is its weight to the members beyond chance. Up to a constant, the nodes' fits in their own communities add up to
+    the modularity, so the job that stores the next moves also scores the last ones. Degrees and options are
+    aggregated, so neither a large community nor a hub's options meet in one task.
     """
-    degrees = members.select("node", "degree")
-    ties = [
-        F.zeroifnull(F.sum("weight")).alias("weight"),
-        F.max("community_degree").alias("community_degree"),
-        F.max(F.when(is_own_state(), F.col("degree")).otherwise(0)).alias("own_degree"),
-        (F.max("step") + 1).alias("step"),
-    ]
-    expected = F.col("degree") / total_weight * (F.col("community_degree") - F.col("own_degree"))
-    is_own = F.col("own_degree") > 0
+    is_own = F.col("choice") == F.col("community")
+    others_degree = F.col("community_degree") - F.when(is_own, F.col("degree")).otherwise(0)
+    fit = F.zeroifnull("weight") - F.col("degree") / total_weight * others_degree
     may_move = F.pmod(F.xxhash64("node", "step"), F.lit(4)) != 0
-    preference = [~(is_own | may_move), expected - F.col("weight"), ~is_own, F.col("community")]
-
-    members = members.withColumn("step", F.lit(phase * _STEPS_PER_PHASE))
-    for _ in range(_STEPS_PER_PHASE // _STEPS_PER_STORE):
-        for _ in range(_STEPS_PER_STORE):
-            totals = members.groupBy("community").agg(F.sum("degree").alias("community_degree"))
-            heard = graph.spread(join_lookup(members, totals, ["community"]))
-            options = join_lookup(heard.groupBy("node", "community").agg(*ties), degrees, ["node"])
-            members = first_per_key(options, ["node"], preference).select("node", "degree", "community", "step")
-        members = into.store(members)
-    return members.drop("step")
-
-
-def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phase: int, into: StepTable) -> DataFrame:
+    verdicts = [
+        F.min_by("choice", F.struct(~(is_own | may_move), -fit, ~is_own, "choice")).alias("choice"),
+        F.max(F.when(is_own, fit)).alias("own_fit"),
+        F.max(fit).alias("best_fit"),
+    ]
+    measures = [_exact_sum(F.col("own_fit")), _exact_sum(2 * (F.col("best_fit") - F.col("own_fit")))]
+    weight, community_degree = F.sum("weight").alias("weight"), F.sum("degree").alias("community_degree")
+
+    members = members.withColumns({"best": F.col("community"), "step": F.lit(phase * _STEPS_PER_PHASE)})
+    scores = []
+    for _ in range(_STEPS_PER_PHASE):
+        ties = graph.spread(members.select("node", "community")).groupBy("node", "community").agg(weight)
+        ties = join_lookup(ties, members.groupBy("community").agg(community_degree), ["community"])
+        options = join_lookup(ties.withColumnRenamed("community", "choice"), members, ["node"])
+        judged, sums = into.store_measured(options.groupBy(members.columns).agg(*verdicts), *measures)
+        score, promised = (float(value) / total_weight for value in sums)
+        best = "community" if all(score > earlier for earlier in scores) else "best"
+        members = judged.selectExpr("node", "degree", "choice AS community", f"{best} AS best", "step + 1 AS step")
+        scores.append(score)
+        if not promised or promised < min_gain:
+            break
+    return members.selectExpr("node", "degree", "best AS community"), max(scores) - scores[0]
+
+
+def _merge_communities(
+    graph: Graph, members: DataFrame, total_weight: int, min_gain: float, phase: int, into: StepTable
+) -> tuple[DataFrame, float]:
     """Move whole communities, as the nodes of the graph that they form."""
     between = (
         _with_end_communities(graph, members)
@@ -90,9 +95,16 @@ def _merge_communities(graph: Graph, members: DataFrame, total_weight: int, phas
     )
     alone = members.groupBy("community").agg(F.sum("degree").alias("degree")).withColumn("node", F.col("community"))
     with StepTable() as coarse_edges, StepTable() as coarse_members:
-        moved = _move_nodes(Graph(between, coarse_edges.store), alone, total_weight, phase, coarse_members)
-        merged = members.join(moved.select("node", "community").toDF("community", "joins"), "community", "left")
-        return into.store(merged.select("node", "degree", F.coalesce("joins", "community").alias("community")))
+        coarse = Graph(between, coarse_edges.store)
+        moved, gain = _move_nodes(coarse, coarse_members.store(alone), total_weight, min_gain, phase, coarse_members)
+        mergers = moved.select("node", "community").toDF("community", "joins")
+        merged = join_lookup(members, mergers, ["community"], "left")
+        return into.store(merged.select("node", "degree", F.coalesce("joins", "community").alias("community"))), gain
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum that, unlike one of doubles, does not depend on the order of the rows."""
+    return F.zeroifnull(F.sum(value.cast("decimal(28, 9)")))
 
 
 def _with_end_communities(graph: Graph, members: DataFrame) -> DataFrame:

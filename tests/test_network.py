@@ -1,7 +1,6 @@
 """Graph jobs on shapes that are hard to iterate over, and with the joins that large graphs get."""
 
 import random
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -101,7 +100,7 @@ def test_communities_do_not_depend_on_partitioning(spark, settings, sample):
     assert tuples_of(JOBS["airport_communities"](spark, sample)) == first
 
 
-def test_no_step_of_the_search_for_communities_sums_over_a_window(spark, monkeypatch):
+def test_no_step_of_the_search_for_communities_uses_a_window(spark, monkeypatch):
     plans, store = [], StepTable.store
 
     def recording_store(table, rows):
@@ -112,4 +111,4 @@ def test_no_step_of_the_search_for_communities_sums_over_a_window(spark, monkeyp
     spokes = spark.range(2, 42).selectExpr("id AS src", "id % 2 AS dst", "1L AS weight")
     members = find_communities(graphs.Graph(spokes.union(spokes.select("dst", "src", "weight"))))
     assert tuples_of(members, "node", "community") == [(node, node % 2) for node in range(42)]
-    assert set(re.findall(r"Window \[(\w+)", " ".join(plans))) == {"row_number"}
+    assert plans and not any("Window" in plan for plan in plans)
