merge_flight_trails: shuffle each capture once

Symptom: merge_flight_trails wrote and read 203 MB of shuffle for 80 MB of input.
Evidence: Points were shuffled one by one with their record's keys to pick one per time (114 MB), then again to gather each flight (84 MB); a separate record count was joined on.
Fix: Shuffle whole captures once by flight and pick, gather and count in that task. A first pass weighs the partitions; those that a hot flight would overload keep the two shuffles that thin it out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 379 s, shuffle 2.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.67 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 369 -> 105 MB; at 6 GB of input CPU 1909 -> 1073 s, shuffle 13.19 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 4.02 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 143 MB; with hot keys, at 1 GB of input CPU 483 -> 382 s, shuffle 2.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.67 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 369 -> 105 MB.

@@ -7,7 +7,7 @@ needs, one per time, oldest first.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import evaluate_once
+from skytally.functions.columns import all_of, evaluate_once
 from skytally.functions.geo import wrap_degrees
 from skytally.functions.simplify import kept_times
 from skytally.functions.times import HOUR, ceil_to, to_epoch
@@ -20,11 +20,13 @@ from skytally.functions.trails import (
     step_seconds,
     track,
 )
+from skytally.operators.grouping import summarize_per_key
 from skytally.operators.ranking import first_per_key, newest_numbers
 from skytally.plans.flights import DESTINATION, latest_flights, newest_capture_first
 from skytally.sources.schemas import TRAIL_POINT
 from skytally.sources.tables import read_table
 
+_MERGED_FIELDS = ("ts", "lat", "lng")
 _PHASES = ("ground", "climb", "level", "descent")
 
 
@@ -49,28 +51,43 @@ def merge_flight_trails(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where captures disagree about a moment, the latest capture is believed.
     """
-    fields = ("ts", "lat", "lng")
     records = read_table(spark, data_dir, "flight_records")
-    trail = F.arrays_zip(*(F.col(f"trail.{name}").alias(name) for name in fields))
-    offered = (
-        records.select("flight_id", "captured_at", "record_id", F.posexplode(trail).alias("place", "point"))
-        .select("flight_id", "captured_at", "record_id", "place", "point.*")
-        .dropna(subset=fields)
-    )
-    points = first_per_key(offered, ["ts", "flight_id"], [*newest_capture_first(), "place"])
-    captures = records.groupBy("flight_id").agg(F.count_distinct("record_id").alias("records"))
-    trail = F.coalesce("trail", F.array())
-    return captures.join(_gather_trails(points, "lat", "lng"), "flight_id", "left").select(
+    arrays = (F.col(f"trail.{name}").alias(name) for name in _MERGED_FIELDS)
+    captures = records.select("flight_id", "captured_at", "record_id", *arrays)
+    merged = summarize_per_key(captures, "flight_id", _merge_captures, weight=1 + F.zeroifnull(F.array_size("ts")))
+    return merged.select(
         "flight_id",
         "records",
-        *(trail[name].alias(f"trail_{name}") for name in fields),
-        path_km(trail).alias("route_distance"),
+        *(F.col(f"trail.{name}").alias(f"trail_{name}") for name in _MERGED_FIELDS),
+        path_km("trail").alias("route_distance"),
+    )
+
+
+def _merge_captures(captures: DataFrame) -> DataFrame:
+    """Each flight's merged ``trail`` and its number of ``records``. Captures without a flight id get no trail.
+
+    An empty point ahead of each trail stands for the record itself. The steps that pick and gather the points so
+    count the distinct records as well, with or without a trail, and no join is needed.
+    """
+    trail = F.array_prepend(F.coalesce(F.arrays_zip(*_MERGED_FIELDS), F.array()), F.lit(None))
+    is_record = F.col("place") == 0
+    is_usable = F.isnotnull("flight_id") & all_of(F.isnotnull(name) & ~F.isnan(name) for name in _MERGED_FIELDS)
+    offered = (
+        captures.select("flight_id", "captured_at", "record_id", F.posexplode(trail).alias("place", "point"))
+        .select("flight_id", "captured_at", "record_id", "place", "point.*")
+        .where(is_record | is_usable)
+        .withColumn("counted_id", F.when(is_record, F.col("record_id")))
     )
+    points = first_per_key(offered, ["flight_id", "ts", "counted_id"], [*newest_capture_first(), "place"])
+    return _gather_trails(points, "lat", "lng", where=~is_record, records=F.count("counted_id"))
 
 
-def _gather_trails(points: DataFrame, *measures: str) -> DataFrame:
-    trail = F.sort_array(F.collect_list(F.struct("ts", *measures)), asc=False)
-    return points.groupBy("flight_id").agg(trail.alias("trail"))
+def _gather_trails(points: DataFrame, *measures: str, where: Column | None = None, **totals: Column) -> DataFrame:
+    """A row per flight: the ``trail`` of its points that pass ``where``, newest first, and the named aggregates."""
+    point = F.struct("ts", *measures)
+    trail = F.sort_array(F.collect_list(point if where is None else F.when(where, point)), asc=False)
+    named = (total.alias(name) for name, total in totals.items())
+    return points.groupBy("flight_id").agg(trail.alias("trail"), *named)
 
 
 def trail_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import great_circle_km
+from skytally.operators.grouping import summarize_per_key
 from skytally.operators.joins import join_as_of, join_lookup
 from skytally.operators.proximity import join_neighbours, space_axes
 from skytally.operators.ranking import top_ranks
@@ -21,6 +22,41 @@ def test_top_ranks_keep_ties(spark):
     assert tuples_of(top_ranks(counts, ["key"], "n", ranks=3), "n", "rank") == [(3, 3), (3, 3), (4, 2), (5, 1)]
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_summaries_per_key_are_whole_for_hot_null_and_ordinary_keys(spark, hot):
+    def count_times(rows):
+        return rows.distinct().groupBy("key").count()
+
+    rows = [(key, t % 3) for key in [None, *range(400)] for t in range(10)] + [(hot, t % 50) for t in range(1000)]
+    counts = summarize_per_key(spark.createDataFrame(rows, "key int, t int"), "key", count_times)
+    assert_same_rows(tuples_of(counts), list(Counter(key for key, _ in set(rows)).items()))
+
+
+@pytest.mark.parametrize("every, weight", [(5, 1), (500, 125)])
+def test_a_key_with_a_fifth_of_the_weight_is_not_brought_to_one_task(spark, every, weight):
+    def count_tasks(rows):
+        return rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+
+    is_hot = F.col("id") % every == 0
+    rows = spark.range(8000, numPartitions=4).withColumn("key", F.when(is_hot, -1).otherwise(F.col("id") % 999))
+    tasks = dict(tuples_of(summarize_per_key(rows, "key", count_tasks, F.when(is_hot, weight).otherwise(1))))
+    assert tasks.pop(-1) == 4
+    assert Counter(tasks.values())[1] > 0.9 * len(tasks)
+
+
+def test_the_tasks_that_summarize_keys_follow_the_data_and_the_session(spark):
+    session = spark.newSession()
+
+    def tasks(size):
+        counts = summarize_per_key(session.range(size), "id", lambda rows: rows.groupBy("id").count())
+        return counts.rdd.getNumPartitions()
+
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    assert [tasks(size) for size in (1000, 50_000, 1_000_000)] == [1, 3, 8]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "10")
+    assert tasks(1_000_000) == 20
+
+
 def test_previous_row_is_found_across_blocks_and_gaps(spark):
     rng = random.Random(1)
     series = {key: sorted(rng.sample(range(-2000, 2000), size)) for key, size in enumerate([1, 2, 30, 600])}

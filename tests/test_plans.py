@@ -68,6 +68,14 @@ def test_a_large_archive_sends_each_flights_length_and_not_its_trail_through_the
     assert "row_number(), 1, Partial" in plan_of(means)
 
 
+def test_merging_trails_shuffles_each_capture_once_and_not_point_by_point(spark, tmp_path):
+    records = [record(number, trail=[{"ts": 0, "lat": 0.0, "lng": 0.0}]) for number in range(1000)]
+    merged = JOBS["merge_flight_trails"](spark, write_tables(tmp_path, flight_records=records))
+    needed = {"flight_id", "captured_at", "record_id", "ts", "lat", "lng"}
+    assert columns_shuffled(merged) == [needed]
+    assert fields_read(merged) == needed | {"trail"}
+
+
 def test_rows_and_plan_are_the_same_for_one_row_group_and_for_many(spark, tmp_path):
     extreme = [{"alt": 0.0, "ts": ts} for ts in (-(2**62) - 9, 0, 2**62 + 9)]
     records = [record(1, "f", trail=extreme), record(2, "f", 60, trail=[{"alt": 0.0, "ts": ts} for ts in (30, 0)])]

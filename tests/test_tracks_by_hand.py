@@ -129,3 +129,33 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, name):
     records, reports = ([row for row in rows if key in row] for key in ("record_id", "report_id"))
     data_dir = write_tables(tmp_path, flight_records=records, position_reports=reports, airports=AIRPORTS)
     assert_same_rows(tuples_of(JOBS[name](spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_odd_records_merge_alike_whether_they_are_rare_or_crowd_the_table(spark, tmp_path, copies):
+    # The damaged points and the missing ids are made up for the test.
+    damaged = [None, {"lat": 0.0, "lng": 5.0}, {"ts": 0, "lng": 5.0}, {"ts": 3600, "lat": float("nan"), "lng": 5.0}]
+    odd = [
+        record(1, "mixed", 60, trail=on_equator((1, 9), (0, 0), (0, 9))),
+        record(2, "mixed", 60, trail=on_equator((1, 1))),
+        record(3, "mixed", 120, trail=damaged),
+        record(4, "mixed", trail=on_equator((2, 3), (1, 8))) | {"captured_at": None},
+        record(5, "bare"),
+        record(6, "bare", trail=[]),
+        record(7, "bare", trail=damaged),
+        record(7, "bare", 60),
+        record(7, "shares an id"),
+        record(None, "unnumbered", trail=on_equator((0, 4))),
+        record(8, trail=on_equator((1, 1), (0, 0))) | {"flight_id": None},
+    ]
+    ordinary = [record(number, trail=on_equator((0, 0))) for number in range(100, 1100)]
+    merged = JOBS["merge_flight_trails"](spark, write_tables(tmp_path, flight_records=odd * copies + ordinary))
+    expected = [
+        ("mixed", 4, [7200, 3600, 0], [0.0] * 3, [3.0, 1.0, 0.0], 3 * KM),
+        ("bare", 3, [], [], [], 0.0),
+        ("shares an id", 1, [], [], [], 0.0),
+        ("unnumbered", 0, [0], [0.0], [4.0], 0.0),
+        (None, 1, [], [], [], 0.0),
+        *((row["flight_id"], 1, [0], [0.0], [0.0], 0.0) for row in ordinary),
+    ]
+    assert_same_rows(tuples_of(merged), expected)
