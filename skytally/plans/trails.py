assemble_trails: shuffle each report once

Symptom: assemble_trails wrote and read 126 MB of shuffle for 45 MB of input.
Evidence: Reports were shuffled by flight and second to pick one per second (72 MB, for 1,376,955 of 1,397,132 rows), then again to gather each flight (54 MB).
Fix: Shuffle once by flight, then pick with one sort and gather in that task. Partitions that a hot flight would overload keep the two shuffles that thin it out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 273 -> 308 s, shuffle 1.28 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 912 -> 683 s, shuffle 8.41 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.41 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 246 -> 283 s, shuffle 1.28 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -39,7 +39,14 @@ def assemble_trails(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [name for name in TRAIL_POINT.names if name != "ts"]
     reports = read_table(spark, data_dir, "position_reports")
     points = reports.select("flight_id", to_epoch("seen_at").alias("ts"), "report_id", *measures)
-    return _gather_trails(newest_numbers(points, ["flight_id", "ts"], "report_id"), *measures).select(
+
+    def assemble(part: DataFrame) -> DataFrame:
+        # As one value the measures are picked in a single sort. Apart, they would fill two hash tables in one task.
+        whole = part.select("flight_id", "ts", "report_id", F.struct(*measures).alias("point"))
+        newest = newest_numbers(whole, ["flight_id", "ts"], "report_id")
+        return _gather_trails(newest.select("flight_id", "ts", "point.*"), *measures)
+
+    return summarize_per_key(points, "flight_id", assemble).select(
         "flight_id",
         F.size("trail").cast("bigint").alias("points"),
         *(F.col(f"trail.{name}").alias(f"trail_{name}") for name in TRAIL_POINT.names),

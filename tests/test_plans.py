@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skytally.catalog import JOBS
 from skytally.plans.reports import archived_flights, leading_airline, longest_route, mean_routes
 from skytally.sources.schemas import FLIGHT_RECORDS
-from tests.support import plan_of, record, tuples_of, write_tables
+from tests.support import plan_of, record, report, tuples_of, write_tables
 
 
 def fields_read(frame):
@@ -76,6 +76,13 @@ def test_merging_trails_shuffles_each_capture_once_and_not_point_by_point(spark,
     assert fields_read(merged) == needed | {"trail"}
 
 
+def test_assembling_trails_shuffles_each_report_once_and_builds_no_hash_table_of_reports(spark, tmp_path):
+    reports = [report(number, f"f{number // 2}", number) for number in range(2000)]
+    trails = JOBS["assemble_trails"](spark, write_tables(tmp_path, position_reports=reports))
+    assert columns_shuffled(trails) == [{"flight_id", "ts", "report_id", "alt", "hd", "lat", "lng", "spd"}]
+    assert not re.search(r"\bHashAggregate", plan_of(trails))
+
+
 def test_rows_and_plan_are_the_same_for_one_row_group_and_for_many(spark, tmp_path):
     extreme = [{"alt": 0.0, "ts": ts} for ts in (-(2**62) - 9, 0, 2**62 + 9)]
     records = [record(1, "f", trail=extreme), record(2, "f", 60, trail=[{"alt": 0.0, "ts": ts} for ts in (30, 0)])]

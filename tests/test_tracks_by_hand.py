@@ -159,3 +159,34 @@ def test_odd_records_merge_alike_whether_they_are_rare_or_crowd_the_table(spark,
         *((row["flight_id"], 1, [0], [0.0], [0.0], 0.0) for row in ordinary),
     ]
     assert_same_rows(tuples_of(merged), expected)
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_odd_reports_assemble_alike_whether_they_are_rare_or_crowd_the_feed(spark, tmp_path, copies):
+    def trail(flight_id, seconds, alts, lngs):
+        unknown = [None] * len(seconds)
+        return flight_id, len(seconds), alts, unknown, unknown, lngs, unknown, seconds
+
+    # The missing ids and times are made up for the test.
+    odd = [
+        report(2, "mixed", 0, lng=2.0),
+        report(1, "mixed", 0.5, alt=100.0, lng=1.0),
+        report(None, "mixed", 0, alt=900.0, lng=9.0),
+        report(2, "mixed", 60, alt=300.0),
+        report(4, "mixed", 0, lng=4.0) | {"seen_at": None},
+        report(3, "mixed", 0, lng=3.0) | {"seen_at": None},
+        report(2, "shares an id", 0),
+        report(None, "unnumbered", 0, alt=500.0, lng=5.0),
+        report(6, None, 0, lng=6.0),
+        report(7, None, 60, lng=7.0),
+    ]
+    ordinary = [report(number, f"f{number}", 0, lng=0.0) for number in range(100, 1100)]
+    trails = JOBS["assemble_trails"](spark, write_tables(tmp_path, position_reports=odd * copies + ordinary))
+    expected = [
+        trail("mixed", [START_TS + 60, START_TS, None], [300.0, None, None], [None, 2.0, 4.0]),
+        trail("shares an id", [START_TS], [None], [None]),
+        trail("unnumbered", [START_TS], [None], [None]),
+        trail(None, [START_TS + 60, START_TS], [None, None], [7.0, 6.0]),
+        *(trail(row["flight_id"], [START_TS], [None], [0.0]) for row in ordinary),
+    ]
+    assert_same_rows(tuples_of(trails), expected)
